@@ -57,14 +57,30 @@ def concat_fields(*columns, sep: str = ",") -> Column:
     return F.concat_ws(sep, *[F.coalesce(_col(c).cast("string"), F.lit("")) for c in columns])
 
 
-def plain_decimal_text(c, scale: int = 10) -> Column:
-    """A decimal written in plain notation with exactly ``scale`` decimals.
+def fixed_decimals_text(c, decimals: int) -> Column:
+    """A number rounded half up and written with exactly ``decimals`` decimals.
 
-    ``format_string('%.Nf')`` on a Java BigDecimal never uses an exponent and
-    keeps every digit (a cast to string would write zero as ``0E-10``).
+    Plain notation, no exponent and no thousands separators; built from the
+    integer and fraction digits, since a decimal cast to string may use an
+    exponent (zero at scale ten reads ``0E-10``).
     """
-    c = _col(c)
-    return F.when(c.isNotNull(), F.format_string(f"%.{scale}f", c))
+    r = F.round(_col(c).cast(DecimalType(38, 10)), decimals)
+    a = F.abs(r)
+    whole = F.floor(a)
+    digits = F.concat(
+        F.when(r < 0, F.lit("-")).otherwise(F.lit("")),
+        whole.cast(DecimalType(38, 0)).cast("string"),
+    )
+    if decimals == 0:
+        return F.when(r.isNotNull(), digits)
+    scale = F.lit(10**decimals).cast(DecimalType(38, 0))
+    fraction = ((a - whole) * scale).cast(DecimalType(38, 0)).cast("string")
+    return F.when(r.isNotNull(), F.concat(digits, F.lit("."), F.lpad(fraction, decimals, "0")))
+
+
+def plain_decimal_text(c, scale: int = 10) -> Column:
+    """A decimal written in plain notation with exactly ``scale`` decimals."""
+    return fixed_decimals_text(c, scale)
 
 
 def parse_decimal(text, precision: int = 20, scale: int = 10) -> Column:
@@ -92,7 +108,7 @@ def parse_long(text) -> Column:
 def parse_date(text) -> Column:
     """``yyyy-MM-dd`` text to a date; null for other layouts and impossible days."""
     text = _col(text)
-    return F.when(text.rlike(_DATE_PATTERN), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(_DATE_PATTERN), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def parse_timestamp_ntz(text) -> Column:
@@ -184,9 +200,7 @@ def format_amount(c, decimals: int = 2) -> Column:
     The value is rounded as a decimal (2.675 gives 2.68, where a binary float
     would give 2.67).
     """
-    c = _col(c)
-    rounded = F.round(c.cast(DecimalType(38, 10)), decimals)
-    return F.format_string(f"%.{decimals}f", rounded)
+    return fixed_decimals_text(c, decimals)
 
 
 def glob_to_regex(glob: str) -> str:
@@ -227,6 +241,7 @@ __all__ = [
     "field",
     "trimmed_fields",
     "concat_fields",
+    "fixed_decimals_text",
     "plain_decimal_text",
     "parse_decimal",
     "parse_int",

@@ -11,12 +11,22 @@ Run one from the command line with ``python -m creditlens.jobs NAME DATA_DIR [OU
 
 from __future__ import annotations
 
+import logging
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, LongType
 
-from creditlens.plans import activation, per_user, segments, timeseries
-from creditlens.sources.tables import load
+from creditlens.functions.columns import truncate_amount
+from creditlens.plans import activation, dashboard, per_user, segments, timeseries
+from creditlens.session import new_work_dir
+from creditlens.sinks import results
+from creditlens.sources import catalog, jdbc, text
+from creditlens.sources.tables import load, table_path
+from creditlens.streaming import codec, consumers, counters, running
+
+log = logging.getLogger("creditlens.jobs")
 
 
 def _load(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -135,6 +145,294 @@ def loans_by_sex_day_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeseries.loans_by_sex_day_label(users, loans)
 
 
+# ---- file ingest -------------------------------------------------------------------
+
+
+def _ingest(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
+    (lines,) = _load(spark, data_dir, "csv_lines")
+    work = new_work_dir(spark, f"ingest-{entity}")
+    report = text.ingest_export(text.export_lines(lines, entity), entity, f"{work}/{entity}", f"{work}/{entity}_rejected")
+    log.info("ingested %s: %d rows stored, %d lines rejected", entity, report.rows, report.rejected)
+    return spark.read.parquet(report.target)
+
+
+def ingest_user_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "users")
+
+
+def ingest_order_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "purchases")
+
+
+def ingest_loan_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _ingest(spark, data_dir, "loans")
+
+
+def _text_inputs(spark: SparkSession, data_dir: str, needed: tuple[str, ...]):
+    (lines,) = _load(spark, data_dir, "csv_lines")
+    orders = text.order_lines(text.export_lines(lines, "purchases"), needed)
+    loans = text.loan_lines(text.export_lines(lines, "loans"))
+    return orders, loans
+
+
+def _per_user_text(spark: SparkSession, data_dir: str, needed, analysis, amount: str, purpose: str) -> DataFrame:
+    orders, loans = _text_inputs(spark, data_dir, needed)
+    seen_orders = F.count_if(~F.col("_ok")).alias("rejected")
+    orders = orders.observe(f"{purpose}_orders", seen_orders)
+    loans = loans.observe(f"{purpose}_loans", F.count_if(~F.col("_ok")).alias("rejected"))
+    result = analysis(orders.where(F.col("_ok")), loans.where(F.col("_ok")))
+    target = f"{new_work_dir(spark, purpose)}/user_results"
+    results.append_user_results(result, target, amount)
+    return results.read_user_results(spark, target).withColumnRenamed("price_sum", amount)
+
+
+def borrowers_outspending_loans_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _per_user_text(
+        spark, data_dir, ("price", "qty"), per_user.borrowers_outspending_loans, "price_sum", "outspending-text"
+    )
+
+
+def zero_discount_zero_loan_users_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _per_user_text(
+        spark, data_dir, ("discount",), per_user.zero_discount_zero_loan_users, "discount_sum", "zero-discount-text"
+    ).select(
+        "uid",
+        F.col("discount_sum").cast(DecimalType(30, 10)).alias("discount_sum"),
+        "loan_amount_sum",
+    )
+
+
+# ---- catalog and database ------------------------------------------------------------
+
+
+def load_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ["users", "purchases", "loans", "page_clicks", "loan_sums"]
+    inputs = {n: spark.read.parquet(table_path(data_dir, n)) for n in names}
+    return catalog.load_warehouse(spark, inputs, new_work_dir(spark, "warehouse"), database="creditlens")
+
+
+def _embedded_database(spark: SparkSession, purpose: str) -> str:
+    """URL of a new in-memory embedded database, visible only inside this Spark process."""
+    name = new_work_dir(spark, purpose).rsplit("/", 1)[-1].replace("-", "_")
+    return f"jdbc:derby:memory:{name};create=true"
+
+
+def export_users_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    (users,) = _load(spark, data_dir, "users")
+    url = _embedded_database(spark, "users-db")
+    jdbc.export_users(users, url, "T_USER")
+    return jdbc.read_users(spark, url, "T_USER")
+
+
+# ---- result tables ------------------------------------------------------------------
+
+
+def per_user_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    purchases, loans = _load(spark, data_dir, "purchases", "loans")
+    target = f"{new_work_dir(spark, 'user-results')}/user_results"
+    results.append_user_results(per_user.borrowers_outspending_loans(purchases, loans), target)
+    results.append_user_results(per_user.zero_discount_zero_loan_users(purchases, loans), target, "discount_sum")
+    return results.read_user_results(spark, target)
+
+
+def _write_tagged(spark: SparkSession, data_dir: str, tags: tuple[str, ...]) -> str:
+    users, purchases, loans = _load(spark, data_dir, "users", "purchases", "loans")
+    target = f"{new_work_dir(spark, 'tagged-results')}/tagged_results"
+    if "1" in tags:
+        stats = segments.loan_stats_by_age_sex(users, loans, exact_mean=True)
+        results.write_tagged_results(results.loan_stats_rows(stats), "1", target)
+    if "2" in tags:
+        horizons = activation.borrowers_after_activation(users, loans)
+        results.write_tagged_results(results.activation_rows(horizons), "2", target)
+    if "3" in tags:
+        counts = segments.no_discount_no_loan_by_age_sex(users, purchases, loans)
+        results.write_tagged_results(results.no_discount_no_loan_rows(counts), "3", target)
+    return target
+
+
+def tagged_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = _write_tagged(spark, data_dir, ("1", "2", "3"))
+    return results.read_tagged_results(spark, target)
+
+
+# ---- dashboard ------------------------------------------------------------------------
+
+
+def spend_series_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.spend_series_by_age(daily_spend_by_age(spark, data_dir))
+
+
+def loan_series_by_sex_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.loan_series_by_sex(daily_loans_by_sex(spark, data_dir))
+
+
+def loan_series_by_sex_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.loan_series_by_sex(weekly_loans_by_sex(spark, data_dir))
+
+
+def loan_series_by_sex_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.loan_series_by_sex(monthly_loans_by_sex(spark, data_dir))
+
+
+def loan_stat_chart_by_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = _write_tagged(spark, data_dir, ("1",))
+    return dashboard.loan_stat_chart(results.read_tagged_results(spark, target, "1"))
+
+
+def no_loan_chart_by_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = _write_tagged(spark, data_dir, ("3",))
+    return dashboard.no_loan_chart(results.read_tagged_results(spark, target, "3"))
+
+
+def activation_horizon_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = _write_tagged(spark, data_dir, ("2",))
+    return dashboard.activation_arrays(results.read_tagged_results(spark, target, "2"))
+
+
+# ---- messages -------------------------------------------------------------------------
+
+
+def publish_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    (clicks,) = _load(spark, data_dir, "page_clicks")
+    topic = f"{new_work_dir(spark, 'topic-click')}/t_click"
+    codec.click_messages(clicks).write.mode("errorifexists").parquet(topic)
+    return spark.read.parquet(topic)
+
+
+def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    (purchases,) = _load(spark, data_dir, "purchases")
+    topic = f"{new_work_dir(spark, 'topic-order')}/t_order"
+    codec.order_messages(purchases).write.mode("errorifexists").parquet(topic)
+    return spark.read.parquet(topic)
+
+
+def _decode(spark: SparkSession, data_dir: str, table: str, decoder, columns, purpose: str) -> DataFrame:
+    (messages,) = _load(spark, data_dir, table)
+    events = decoder(codec.unique_messages(messages))
+    aside = f"{new_work_dir(spark, purpose)}/undecodable"
+    codec.undecodable(events).write.mode("errorifexists").parquet(aside)
+    log.info("%s: %d undecodable messages set aside in %s", table, spark.read.parquet(aside).count(), aside)
+    return codec.decoded(events, columns)
+
+
+def decode_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _decode(spark, data_dir, "click_messages", codec.decode_clicks, codec.CLICK_COLUMNS, "decode-click")
+
+
+def decode_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _decode(spark, data_dir, "order_messages", codec.decode_orders, codec.ORDER_COLUMNS, "decode-order")
+
+
+def page_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    (clicks,) = _load(spark, data_dir, "page_clicks")
+    return (
+        clicks.where(F.col("pid").isNotNull())
+        .groupBy(F.concat(F.lit("click"), F.col("pid")).alias("key"))
+        .agg(F.count(F.lit(1)).alias("clicks"))
+    )
+
+
+def _topic_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return consumers.read_topic(spark, data_dir, file_glob=f"{table}.parquet")
+
+
+def _drain_counters(spark, totals: DataFrame, key: str, value: str, purpose: str, transform=None) -> str:
+    work = new_work_dir(spark, purpose)
+    store = f"{work}/counters"
+    query = consumers.start_counter_stream(
+        totals, key, value, store, f"{work}/checkpoint", trigger={"availableNow": True}, transform=transform
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return store
+
+
+def stream_page_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    totals = consumers.page_click_totals(_topic_stream(spark, data_dir, "click_messages"))
+    store = _drain_counters(spark, totals, "key", "clicks", "stream-page-clicks")
+    return counters.read_counters(spark, store).select("key", F.col("value").cast(LongType()).alias("clicks"))
+
+
+def stream_user_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    totals = consumers.user_discount_totals(_topic_stream(spark, data_dir, "order_messages"))
+    store = _drain_counters(spark, totals, "uid", "total_discount", "stream-user-discount")
+    return counters.read_counters(spark, store).select(
+        F.col("key").alias("uid"), F.col("value").cast(DecimalType(30, 10)).alias("total_discount")
+    )
+
+
+def truncated_discount_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    totals = consumers.user_discount_totals(_topic_stream(spark, data_dir, "order_messages"))
+    store = _drain_counters(spark, totals, "uid", "total_discount", "truncated-discount", transform=truncate_amount)
+    return counters.read_counters(spark, store).select(
+        F.col("key").alias("uid"), F.col("value").cast(LongType()).alias("total")
+    )
+
+
+def stream_spend_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    (users,) = _load(spark, data_dir, "users")
+    totals = consumers.spend_by_age_totals(_topic_stream(spark, data_dir, "order_messages"), users)
+    store = _drain_counters(spark, totals, "key", "total", "stream-spend-by-age")
+    return counters.read_counters(spark, store).select(
+        "key", F.col("value").cast(DecimalType(38, 10)).alias("total")
+    )
+
+
+def page_click_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    totals = consumers.page_click_totals(_topic_stream(spark, data_dir, "click_messages"))
+    store = _drain_counters(spark, totals, "key", "clicks", "page-click-arrays")
+    current = counters.read_counters(spark, store, "click[0-9]*")
+    return dashboard.counter_arrays(current.select("key", F.col("value").cast(LongType()).alias("value")))
+
+
+def spend_by_age_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
+    (users,) = _load(spark, data_dir, "users")
+    totals = consumers.spend_by_age_totals(_topic_stream(spark, data_dir, "order_messages"), users)
+    store = _drain_counters(spark, totals, "key", "total", "spend-by-age-arrays")
+    current = counters.read_counters(spark, store, "buy[0-9]*")
+    return dashboard.counter_arrays(current.select("key", F.col("value").cast(DecimalType(38, 10)).alias("value")))
+
+
+def _drain_running(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+    work = new_work_dir(spark, purpose)
+    query = (
+        rows.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{work}/totals")
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return spark.read.schema(rows.schema).parquet(f"{work}/totals")
+
+
+def stream_running_page_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = codec.decode_clicks(codec.unique_messages(_topic_stream(spark, data_dir, "click_messages")))
+    clicks = events.where(F.col("_ok")).withColumn("key", F.concat(F.lit("click"), F.col("pid")))
+    rows = running.running_totals_stream(
+        clicks, "key", F.lit(1), ["msg_time", "partition", "offset"], ["partition", "offset"], LongType()
+    )
+    return _drain_running(spark, rows, "running-page-clicks").select("partition", "offset", "key", "total")
+
+
+def stream_running_user_discount(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = codec.decode_orders(codec.unique_messages(_topic_stream(spark, data_dir, "order_messages")))
+    orders = events.where(F.col("_ok"))
+    rows = running.running_totals_stream(
+        orders,
+        "uid",
+        F.col("discount"),
+        ["msg_time", "partition", "offset"],
+        ["partition", "offset"],
+        DecimalType(30, 10),
+    )
+    return _drain_running(spark, rows, "running-user-discount").select("partition", "offset", "uid", "total")
+
+
 def main(argv: list[str] | None = None) -> int:
     """``python -m creditlens.jobs NAME DATA_DIR [OUT]``: run a job, show or save its result."""
     from creditlens.session import build_session
