@@ -64,7 +64,8 @@ def fixed_decimals_text(c, decimals: int) -> Column:
     integer and fraction digits, since a decimal cast to string may use an
     exponent (zero at scale ten reads ``0E-10``).
     """
-    r = F.round(_col(c).cast(DecimalType(38, 10)), decimals)
+    # 18 integer digits and ten decimals keep every step below exact.
+    r = F.round(_col(c).cast(DecimalType(28, 10)), decimals)
     a = F.abs(r)
     whole = F.floor(a)
     digits = F.concat(
@@ -73,8 +74,9 @@ def fixed_decimals_text(c, decimals: int) -> Column:
     )
     if decimals == 0:
         return F.when(r.isNotNull(), digits)
-    scale = F.lit(10**decimals).cast(DecimalType(38, 0))
-    fraction = ((a - whole) * scale).cast(DecimalType(38, 0)).cast("string")
+    # Narrow types keep the product exact: (decimals+1, decimals) x (decimals+1, 0).
+    scale = F.lit(10**decimals).cast(DecimalType(decimals + 1, 0))
+    fraction = ((a - whole).cast(DecimalType(decimals + 1, decimals)) * scale).cast(DecimalType(38, 0)).cast("string")
     return F.when(r.isNotNull(), F.concat(digits, F.lit("."), F.lpad(fraction, decimals, "0")))
 
 

@@ -28,24 +28,25 @@ def series_grid(
     axis_name: str | None = None,
     axis_label: Column | None = None,
     with_pos: bool = False,
+    series_needs_axis: bool = True,
 ) -> DataFrame:
     """One row per (series value, axis value) over the values present, gaps as ``-``.
 
-    Rows with a null series or axis value give no series, axis point or cell.
-    ``cell`` is a string column; when several rows fall on one cell the
-    largest text wins. ``axis_label`` formats the axis value for output.
+    The axis holds every non-null axis value of ``df``. The series are the
+    non-null series values -- of rows that also have an axis value when
+    ``series_needs_axis``. Only rows with both values give a cell. ``cell`` is
+    a string column; when several rows fall on one cell the largest text wins.
+    ``axis_label`` formats the axis value (column ``a``) for output.
     """
     series_name = series_name or series
     axis_name = axis_name or axis
-    cells = (
-        df.where(F.col(series).isNotNull() & F.col(axis).isNotNull())
-        .groupBy(F.col(series).alias("s"), F.col(axis).alias("a"))
-        .agg(F.max(cell).alias("c"))
-    )
-    one = cells.agg(F.collect_list(F.struct("s", "a", "c")).alias("e")).select(
-        F.array_sort(F.array_distinct(F.transform("e", lambda x: x["a"]))).alias("axis"),
-        F.array_sort(F.array_distinct(F.transform("e", lambda x: x["s"]))).alias("series"),
-        F.map_from_entries(F.transform("e", lambda x: F.struct(F.struct(x["s"], x["a"]), x["c"]))).alias("cells"),
+    cells = df.groupBy(F.col(series).alias("s"), F.col(axis).alias("a")).agg(F.max(cell).alias("c"))
+    both = F.col("s").isNotNull() & F.col("a").isNotNull()
+    series_rows = both if series_needs_axis else F.col("s").isNotNull()
+    one = cells.agg(
+        F.array_sort(F.collect_set("a")).alias("axis"),
+        F.array_sort(F.collect_set(F.when(series_rows, F.col("s")))).alias("series"),
+        F.map_from_entries(F.collect_list(F.when(both, F.struct(F.struct("s", "a"), F.col("c"))))).alias("cells"),
     )
     grid = one.select("cells", F.explode("series").alias("s"), F.posexplode("axis").alias("i", "a"))
     label = axis_label if axis_label is not None else F.col("a")
@@ -84,7 +85,7 @@ def category_matrix(df: DataFrame, axis: str, series: str, value: str, kind: str
         cell = F.col(value).cast("bigint").cast("string")
     else:
         raise ValueError(f"unknown cell kind {kind!r}")
-    return series_grid(df, series, axis, cell).select(axis, series, "cell")
+    return series_grid(df, series, axis, cell, series_needs_axis=False).select(axis, series, "cell")
 
 
 def aligned_arrays(df: DataFrame, key: str, value: str, key_name: str = "keys", value_name: str = "values") -> DataFrame:

@@ -64,24 +64,28 @@ def split_read(
     ``MIN``/``MAX`` query run in the database.
     """
     props = properties or {}
+    column = f'"{split_column}"'  # quoted, as Spark created the column
     bounds = (
         spark.read.format("jdbc")
         .option("url", url)
-        .option("query", f"SELECT MIN({split_column}) AS lo, MAX({split_column}) AS hi FROM {table}")
+        .option("query", f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}")
         .options(**props)
         .load()
         .collect()[0]
     )
+    bounds = {k.lower(): v for k, v in bounds.asDict().items()}
     if bounds["lo"] is None or num_partitions <= 1 or bounds["lo"] == bounds["hi"]:
         return spark.read.jdbc(url, table, properties=props)
-    return spark.read.jdbc(
-        url,
-        table,
-        column=split_column,
-        lowerBound=_bound_text(bounds["lo"]),
-        upperBound=_bound_text(bounds["hi"]),
-        numPartitions=num_partitions,
-        properties=props,
+    return (
+        spark.read.format("jdbc")
+        .option("url", url)
+        .option("dbtable", table)
+        .option("partitionColumn", split_column)
+        .option("lowerBound", _bound_text(bounds["lo"]))
+        .option("upperBound", _bound_text(bounds["hi"]))
+        .option("numPartitions", num_partitions)
+        .options(**props)
+        .load()
     )
 
 

@@ -1,4 +1,4 @@
-"""Each batch analysis agrees with its plain SQL statement run by DuckDB."""
+"""Each job agrees with its plain SQL statement run by DuckDB over the same tables."""
 
 import pytest
 
