@@ -295,14 +295,14 @@ def activation_horizon_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     (clicks,) = _load(spark, data_dir, "page_clicks")
     topic = f"{new_work_dir(spark, 'topic-click')}/t_click"
-    codec.click_messages(clicks).write.mode("errorifexists").parquet(topic)
+    codec.write_topic(codec.click_messages(clicks), topic)
     return spark.read.parquet(topic)
 
 
 def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     (purchases,) = _load(spark, data_dir, "purchases")
     topic = f"{new_work_dir(spark, 'topic-order')}/t_order"
-    codec.order_messages(purchases).write.mode("errorifexists").parquet(topic)
+    codec.write_topic(codec.order_messages(purchases), topic)
     return spark.read.parquet(topic)
 
 

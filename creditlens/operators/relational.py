@@ -85,3 +85,13 @@ def union_labelled(frames: dict[str, DataFrame], label: str = "label") -> DataFr
     for df in tagged[1:]:
         out = out.unionByName(df, allowMissingColumns=True)
     return out.distinct()
+
+
+def preview_rows(df: DataFrame, n: int = 10) -> DataFrame:
+    """``n`` rows for a look at a result, in a fixed order so the preview is repeatable."""
+    return df.orderBy(*order_nulls_last(df.columns)).limit(n)
+
+
+def sorted_axis(df: DataFrame, column: str) -> DataFrame:
+    """Sorted distinct non-null values of a report axis."""
+    return df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)

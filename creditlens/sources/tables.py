@@ -39,9 +39,37 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+# File schemas already read, by (path, modification time): reading a Parquet
+# footer runs a small Spark job, which the jobs of one session need only once
+# per unchanged input.
+_FILE_SCHEMAS: dict[tuple[str, int], StructType] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int | None:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        return int(fs.getFileStatus(hpath).getModificationTime())
+    except Exception:
+        return None
+
+
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """``spark.read.parquet(path)``, reusing the file schema read earlier for an unchanged path."""
+    stamp = _modified(spark, path)
+    key = (path, stamp) if stamp is not None else None
+    if key is not None and key in _FILE_SCHEMAS:
+        return spark.read.schema(_FILE_SCHEMAS[key]).parquet(path)
+    df = spark.read.parquet(path)
+    if key is not None:
+        _FILE_SCHEMAS[key] = df.schema
+    return df
+
+
 def scan_parquet(spark: SparkSession, path: str, entity: str) -> DataFrame:
     """Read a Parquet table of an entity with its declared schema."""
-    return conform(spark.read.parquet(path), schemas.ENTITIES[entity])
+    return conform(read_parquet(spark, path), schemas.ENTITIES[entity])
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

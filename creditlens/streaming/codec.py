@@ -133,3 +133,22 @@ def undecodable(events: DataFrame) -> DataFrame:
 
 CLICK_COLUMNS = ["partition", "offset", "uid", "click_time", "pid", "msg_time"]
 ORDER_COLUMNS = ["partition", "offset", "uid", "price", "discount", "qty", "msg_time"]
+
+
+def write_topic(messages: DataFrame, path: str | None = None, bootstrap_servers: str | None = None, topic: str | None = None) -> None:
+    """Write ``(key, value)`` messages as a bulk export: a Parquet folder, or a Kafka topic.
+
+    The folder must not exist yet. Kafka needs the Spark Kafka connector.
+    """
+    if bootstrap_servers:
+        (
+            messages.select("key", "value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", topic)
+            .save()
+        )
+    elif path:
+        messages.select("key", "value").write.mode("errorifexists").parquet(path)
+    else:
+        raise ValueError("give a folder path or Kafka servers and a topic")

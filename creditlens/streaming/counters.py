@@ -64,3 +64,23 @@ def read_counters(spark: SparkSession, store: str, glob: str | None = None) -> D
     if glob is not None:
         stored = stored.where(matches_glob(F.col("key"), glob))
     return stored.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+
+
+def key_value_writer(client_factory: Callable[[], object], namespace: str, key: str, value: str):
+    """A ``foreachBatch`` function publishing absolute totals to a key-value store.
+
+    ``client_factory`` is called once per partition on the executors and must
+    return an object with ``hset(namespace, field, value)`` (a Redis client, for
+    example). Values are set, never incremented, so a replayed batch changes
+    nothing. Errors propagate and fail the batch.
+    """
+
+    def publish(rows) -> None:
+        client = client_factory()
+        for row in rows:
+            client.hset(namespace, row[0], str(row[1]))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.select(F.col(key).cast("string"), F.col(value)).foreachPartition(publish)
+
+    return write
