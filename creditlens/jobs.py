@@ -94,6 +94,16 @@ def no_discount_no_loan_by_age_sex(spark: SparkSession, data_dir: str) -> DataFr
     return segments.no_discount_no_loan_by_age_sex(users, purchases, loans)
 
 
+def plannum_mix_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    users, loans = _load(spark, data_dir, "users", "loans")
+    return segments.plannum_mix_by_age(users, loans)
+
+
+def ledger_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    (loan_sums,) = _load(spark, data_dir, "loan_sums")
+    return per_user.ledger_month_totals(loan_sums)
+
+
 # ---- activation --------------------------------------------------------------------
 
 
@@ -370,10 +380,25 @@ def truncated_discount_counters(spark: SparkSession, data_dir: str) -> DataFrame
     )
 
 
-def stream_spend_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+def _drain_spend_by_age(spark: SparkSession, data_dir: str, purpose: str) -> str:
     (users,) = _load(spark, data_dir, "users")
-    totals = consumers.spend_by_age_totals(_topic_stream(spark, data_dir, "order_messages"), users)
-    store = _drain_counters(spark, totals, "key", "total", "stream-spend-by-age")
+    work = new_work_dir(spark, purpose)
+    store = f"{work}/counters"
+    query = consumers.start_spend_by_age_stream(
+        _topic_stream(spark, data_dir, "order_messages"),
+        users,
+        store,
+        f"{work}/checkpoint",
+        trigger={"availableNow": True},
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    return store
+
+
+def stream_spend_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    store = _drain_spend_by_age(spark, data_dir, "stream-spend-by-age")
     return counters.read_counters(spark, store).select(
         "key", F.col("value").cast(DecimalType(38, 10)).alias("total")
     )
@@ -387,9 +412,7 @@ def page_click_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spend_by_age_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
-    (users,) = _load(spark, data_dir, "users")
-    totals = consumers.spend_by_age_totals(_topic_stream(spark, data_dir, "order_messages"), users)
-    store = _drain_counters(spark, totals, "key", "total", "spend-by-age-arrays")
+    store = _drain_spend_by_age(spark, data_dir, "spend-by-age-arrays")
     current = counters.read_counters(spark, store, "buy[0-9]*")
     return dashboard.counter_arrays(current.select("key", F.col("value").cast(DecimalType(38, 10)).alias("value")))
 

@@ -9,7 +9,7 @@ raw rows first would multiply one side's sums by the other side's row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditlens.functions.columns import day_label, line_amount
@@ -74,3 +74,27 @@ def zero_discount_zero_loan_users(purchases: DataFrame, loans: DataFrame) -> Dat
         loans.groupBy("uid").agg(F.sum("loan_amount").alias("loan_amount_sum")).where(F.col("loan_amount_sum") == 0)
     )
     return discounts.join(loan_totals, "uid").select("uid", "discount_sum", "loan_amount_sum")
+
+
+# Ledger month text: four-digit year, an optional '-' or '/', two-digit month.
+LEDGER_MONTH = r"^([0-9]{4})[-/]?([0-9]{2})$"
+
+
+def ledger_month(text) -> Column:
+    """Ledger month text ('2023-09', '2023/09', '202309', padded) as 'yyyy-MM'; null otherwise."""
+    t = F.btrim(F.col(text) if isinstance(text, str) else text, F.lit(" \t\r\n"))
+    ok = t.rlike(LEDGER_MONTH) & F.regexp_extract(t, LEDGER_MONTH, 2).cast("int").between(1, 12)
+    return F.when(ok, F.concat(F.regexp_extract(t, LEDGER_MONTH, 1), F.lit("-"), F.regexp_extract(t, LEDGER_MONTH, 2)))
+
+
+def ledger_month_totals(loan_sums: DataFrame) -> DataFrame:
+    """Ledger rows and their total per uid and normalised month.
+
+    Every ledger row counts (repeated rows too); a month text that is not a
+    month gives a null month, its own group; null amounts add nothing.
+    """
+    return (
+        loan_sums.withColumn("month", ledger_month("month"))
+        .groupBy("uid", "month")
+        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("loan_sum").alias("loan_sum"))
+    )

@@ -73,3 +73,19 @@ def no_discount_no_loan_by_age_sex(users: DataFrame, purchases: DataFrame, loans
     borrowed = loans.where(F.col("loan_amount") > 0)
     qualifying = exclude_users(users.where(F.col("uid").isNotNull()), discounted, borrowed)
     return qualifying.groupBy("age", "sex").agg(F.count(F.lit(1)).alias("count_value"))
+
+
+def plannum_mix_by_age(users: DataFrame, loans: DataFrame) -> DataFrame:
+    """Loans and loan total per (age band, instalment count), over loan-user pairs.
+
+    Shows how repayment plans (1, 3, 6, 12, 24 instalments) spread across age
+    bands. A null age or plannum forms its own group.
+    """
+    per_user = loans.groupBy("uid", "plannum").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("loan_amount").alias("s")
+    )
+    return (
+        join_users(per_user, users, ["age"])
+        .groupBy("age", "plannum")
+        .agg(F.sum("n").alias("n_loans"), F.sum("s").cast(DecimalType(30, 10)).alias("loan_amount_sum"))
+    )

@@ -182,6 +182,11 @@ def ingest_export(lines: DataFrame, entity: str, target: str, quarantine: str) -
     return IngestReport(target, quarantine, int(metrics["rows"]), int(metrics["rejected"]))
 
 
+def ingest_files(spark: SparkSession, path: str, entity: str, target: str, quarantine: str) -> IngestReport:
+    """Read export files under ``path`` as numbered lines and ingest them strictly."""
+    return ingest_export(read_lines(spark, path), entity, target, quarantine)
+
+
 def _lenient_amount(text: Column, kind: str) -> Column:
     """An empty field counts as 0; otherwise it must parse (null marks a reject)."""
     parsed = parse_int(text) if kind == "int" else parse_decimal(text)

@@ -89,9 +89,7 @@ def spend_by_age_totals(messages: DataFrame, users: DataFrame) -> DataFrame:
     join; users without an age add nothing).
     """
     events = _observed(decode_orders(unique_messages(messages)), "order_decoding")
-    orders = events.where(F.col("_ok")).select(
-        "uid", "price", F.coalesce(F.col("qty"), F.lit(1)).alias("qty")
-    ).where(F.col("qty") > 0)
+    orders = _positive_orders(events)
     ages = users.where(F.col("age").isNotNull() & F.col("uid").isNotNull()).select("uid", "age")
     return (
         orders.join(ages, "uid")
@@ -100,6 +98,69 @@ def spend_by_age_totals(messages: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def _positive_orders(events: DataFrame) -> DataFrame:
+    return events.where(F.col("_ok")).select(
+        "uid", "price", F.coalesce(F.col("qty"), F.lit(1)).alias("qty")
+    ).where(F.col("qty") > 0)
+
+
+def spend_by_age_batch(batch: DataFrame, users: DataFrame) -> DataFrame:
+    """One micro-batch's spend per age band, ``(key, delta)``, from decoded order events.
+
+    The batch is summed per uid before it meets the users table, so a hot
+    account is one row and the join input is the batch's distinct buyers;
+    adaptive execution can then broadcast that small side instead of
+    shuffling the users table for every micro-batch.
+    """
+    per_uid = _positive_orders(batch).groupBy("uid").agg(F.sum(F.col("price") * F.col("qty")).alias("amount"))
+    ages = users.where(F.col("age").isNotNull() & F.col("uid").isNotNull()).select("uid", "age")
+    return (
+        per_uid.join(ages, "uid")
+        .groupBy(F.concat(F.lit("buy"), F.col("age").cast("string")).alias("key"))
+        .agg(F.sum("amount").alias("delta"))
+    )
+
+
+def start_spend_by_age_stream(
+    messages: DataFrame,
+    users: DataFrame,
+    store: str,
+    checkpoint: str,
+    trigger: dict | None = None,
+    query_name: str | None = None,
+) -> StreamingQuery:
+    """All-time spend per age band as counters, updated by each micro-batch.
+
+    Copies of a message are dropped by the stream's deduplication state. Each
+    micro-batch adds its spend per age band to the totals of the batches before
+    it, read from the counter store, and appends the new absolute totals under
+    its own batch id. A replayed batch reads the same earlier totals and writes
+    the same values again, so restarts neither lose nor double anything.
+    """
+    from creditlens.streaming.counters import read_counters_before, write_counters
+
+    events = _observed(decode_orders(unique_messages(messages)), "order_decoding")
+    spark = messages.sparkSession
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        delta = spend_by_age_batch(batch, users)
+        previous = read_counters_before(spark, store, batch_id).withColumnRenamed("value", "before")
+        totals = delta.join(previous, "key", "left").select(
+            "key", (F.coalesce(F.col("before").cast("decimal(38,10)"), F.lit(0)) + F.col("delta")).cast("decimal(38,10)").alias("total")
+        )
+        write_counters(totals, batch_id, store, "key", "total")
+
+    writer = (
+        events.writeStream.outputMode("append")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(process)
+        .trigger(**(trigger or DEFAULT_TRIGGER))
+    )
+    if query_name:
+        writer = writer.queryName(query_name)
+    return writer.start()
+
+
 def start_counter_stream(
     totals: DataFrame,
     key: str,

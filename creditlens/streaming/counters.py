@@ -19,7 +19,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DecimalType, LongType, StringType, StructField, StructType
 
 from creditlens.functions.columns import matches_glob
 
@@ -66,6 +66,15 @@ def read_counters(spark: SparkSession, store: str, glob: str | None = None) -> D
     return stored.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
 
 
+def read_counters_before(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
+    """Values of every counter as they stood after the batches before ``batch_id``."""
+    if not path_exists(spark, store):
+        empty = StructType([StructField("key", StringType()), StructField("value", DecimalType(38, 10))])
+        return spark.createDataFrame([], empty)
+    stored = spark.read.parquet(store).where(F.col("batch_id") < F.lit(batch_id))
+    return stored.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
+
+
 def key_value_writer(client_factory: Callable[[], object], namespace: str, key: str, value: str):
     """A ``foreachBatch`` function publishing absolute totals to a key-value store.
 

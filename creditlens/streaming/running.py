@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from decimal import Decimal
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -59,7 +60,8 @@ def running_totals(
 
 def _cumulate(kind: str):
     def update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True)
+        chunks = list(pdfs)
+        pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
         if pdf.empty:
             return
         pdf = pdf.sort_values(["_o1", "_o2", "_o3"], kind="stable")
@@ -69,23 +71,15 @@ def _cumulate(kind: str):
             seed = pdf["_seed"].iloc[0]
             base = None if seed is None or (isinstance(seed, float) and pd.isna(seed)) else str(seed)
         if kind == "count":
-            start = int(base) if base is not None else 0
-            totals = pdf["_v"].astype("int64").cumsum() + start
+            totals = pdf["_v"].astype("int64").cumsum() + (int(base) if base is not None else 0)
             last = str(int(totals.iloc[-1]))
+            values = totals.to_numpy()
         else:
             start = Decimal(base) if base is not None else Decimal(0)
-            running = []
-            acc = start
-            for v in pdf["_v"]:
-                acc = acc + (v if v is not None else Decimal(0))
-                running.append(acc)
-            totals = pd.Series(running, index=pdf.index, dtype=object)
-            last = str(acc)
+            values = list(accumulate((Decimal(0) if v is None else v for v in pdf["_v"]), initial=start))[1:]
+            last = str(values[-1])
         state.update((last,))
-        out = pdf[["_id1", "_id2"]].copy()
-        out["_key"] = pdf["_k"].values
-        out["total"] = totals.values
-        yield out
+        yield pd.DataFrame({"_id1": pdf["_id1"].to_numpy(), "_id2": pdf["_id2"].to_numpy(), "_key": key[0], "total": values})
 
     return update
 

@@ -145,9 +145,18 @@ def test_spend_by_age_stream(spark, work):
 
     users, _, _ = frames(spark)
     topic = f"{work}/topic"
-    write_topic(spark, topic, ORDER_BATCHES)
-    store = f"{work}/store"
-    drain(consumers.spend_by_age_totals(topic_files(spark, topic), users), "key", "total", store, f"{work}/c")
+    write_topic(spark, topic, ORDER_BATCHES[:2])
+    store, checkpoint = f"{work}/store", f"{work}/c"
+
+    def run():
+        q = consumers.start_spend_by_age_stream(topic_files(spark, topic), users, store, checkpoint, {"availableNow": True})
+        q.awaitTermination()
+        assert q.exception() is None
+
+    run()
+    # More messages arrive; the stream restarts from its checkpoint.
+    write_topic(spark, topic, [ORDER_BATCHES[2]], first=2)
+    run()
     got = {k: D(v) for k, v in as_dict(counters.read_counters(spark, store)).items()}
     # u1: 3.0 (no qty, one unit) + 1.5, its qty -1 message dropped; u2: 5 x 10; u3: 2.675; u5 does not decode.
     assert got == {"buy20": D("54.5"), "buy30": D("2.675")}
