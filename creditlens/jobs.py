@@ -198,7 +198,12 @@ def _per_user_text(spark: SparkSession, data_dir: str, needed, analysis, amount:
 
 def borrowers_outspending_loans_text(spark: SparkSession, data_dir: str) -> DataFrame:
     return _per_user_text(
-        spark, data_dir, ("price", "qty"), per_user.borrowers_outspending_loans, "price_sum", "outspending-text"
+        spark,
+        data_dir,
+        ("price", "qty", "discount"),
+        per_user.borrowers_outspending_loans,
+        "price_sum",
+        "outspending-text",
     )
 
 

@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from creditlens import schemas
 from creditlens.sources.tables import conform
 
-# Declared database types of the user table's columns. Nullable text columns
-# keep the connector's default text type.
-USER_COLUMN_TYPES = "uid VARCHAR(64)"
+# Declared database types of the user table's columns. The nullable text
+# column ``sex`` keeps the connector's default text type: some databases
+# reject a typed null bound to a VARCHAR column of another text type.
+USER_COLUMN_TYPES = "uid VARCHAR(64), age INT, active_date DATE, limit_amt DECIMAL(20,10)"
 
 
 def export_table(

@@ -197,9 +197,9 @@ def _lenient_amount(text: Column, kind: str) -> Column:
 def order_lines(lines: DataFrame, needed: tuple[str, ...] = ("price", "qty", "discount")) -> DataFrame:
     """Leniently parse order export lines into ``uid, price, qty, discount`` plus ``_ok``.
 
-    A line needs at least six fields and a non-empty uid; the ``needed``
-    amounts must be empty (read as 0) or parse, and the others are read the
-    same way when they parse and as 0 otherwise.
+    A line needs at least six fields and a non-empty uid; each ``needed``
+    amount must be empty (read as 0) or parse. Amounts not needed are read the
+    same way but do not reject the line (null when they do not parse).
     """
     frame = _frame(lines, schemas.CSV_HEADERS["purchases"]).where(~F.col("_blank") & ~F.col("_header"))
     f = F.col("_f")
