@@ -14,7 +14,7 @@ from __future__ import annotations
 import logging
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
@@ -187,12 +187,18 @@ def _text_inputs(spark: SparkSession, data_dir: str, needed: tuple[str, ...]):
 
 def _per_user_text(spark: SparkSession, data_dir: str, needed, analysis, amount: str, purpose: str) -> DataFrame:
     orders, loans = _text_inputs(spark, data_dir, needed)
-    seen_orders = F.count_if(~F.col("_ok")).alias("rejected")
-    orders = orders.observe(f"{purpose}_orders", seen_orders)
-    loans = loans.observe(f"{purpose}_loans", F.count_if(~F.col("_ok")).alias("rejected"))
+    seen_orders, seen_loans = Observation(f"{purpose}-orders"), Observation(f"{purpose}-loans")
+    orders = orders.observe(seen_orders, F.count_if(~F.col("_ok")).alias("rejected"))
+    loans = loans.observe(seen_loans, F.count_if(~F.col("_ok")).alias("rejected"))
     result = analysis(orders.where(F.col("_ok")), loans.where(F.col("_ok")))
     target = f"{new_work_dir(spark, purpose)}/user_results"
     results.append_user_results(result, target, amount)
+    log.info(
+        "%s: %d order lines and %d loan lines rejected",
+        purpose,
+        seen_orders.get["rejected"],
+        seen_loans.get["rejected"],
+    )
     return results.read_user_results(spark, target).withColumnRenamed("price_sum", amount)
 
 

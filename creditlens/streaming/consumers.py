@@ -11,6 +11,11 @@ The streaming run adds only the source, the checkpoint and the sink:
   shuffle, and its state lives in the state store under the checkpoint;
 * after each micro-batch the changed totals go to a counter store
   (:mod:`creditlens.streaming.counters`) as absolute values.
+
+Spend per age band needs the users table beside the stream. Rather than a
+stream-static join of every message, each micro-batch is summed per buyer
+first and joined as an ordinary batch query, where adaptive execution sees the
+real batch size; the few per-age totals are carried in the counter store.
 """
 
 from __future__ import annotations
@@ -23,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditlens import schemas
 from creditlens.streaming.codec import decode_clicks, decode_orders, unique_messages
-from creditlens.streaming.counters import counter_writer
+from creditlens.streaming.counters import counter_writer, read_counters_before, write_counters
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -121,6 +126,23 @@ def spend_by_age_batch(batch: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
+def spend_by_age_writer(spark: SparkSession, users: DataFrame, store: str):
+    """A ``foreachBatch`` function adding a micro-batch's spend per age band to the stored totals."""
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        delta = spend_by_age_batch(batch, users)
+        previous = read_counters_before(spark, store, batch_id).withColumnRenamed("value", "before")
+        totals = delta.join(previous, "key", "left").select(
+            "key",
+            (F.coalesce(F.col("before").cast("decimal(38,10)"), F.lit(0)) + F.col("delta"))
+            .cast("decimal(38,10)")
+            .alias("total"),
+        )
+        write_counters(totals, batch_id, store, "key", "total")
+
+    return process
+
+
 def start_spend_by_age_stream(
     messages: DataFrame,
     users: DataFrame,
@@ -137,19 +159,8 @@ def start_spend_by_age_stream(
     its own batch id. A replayed batch reads the same earlier totals and writes
     the same values again, so restarts neither lose nor double anything.
     """
-    from creditlens.streaming.counters import read_counters_before, write_counters
-
     events = _observed(decode_orders(unique_messages(messages)), "order_decoding")
-    spark = messages.sparkSession
-
-    def process(batch: DataFrame, batch_id: int) -> None:
-        delta = spend_by_age_batch(batch, users)
-        previous = read_counters_before(spark, store, batch_id).withColumnRenamed("value", "before")
-        totals = delta.join(previous, "key", "left").select(
-            "key", (F.coalesce(F.col("before").cast("decimal(38,10)"), F.lit(0)) + F.col("delta")).cast("decimal(38,10)").alias("total")
-        )
-        write_counters(totals, batch_id, store, "key", "total")
-
+    process = spend_by_age_writer(messages.sparkSession, users, store)
     writer = (
         events.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)

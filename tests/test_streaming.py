@@ -229,3 +229,21 @@ def test_running_totals_batch_with_seed_and_hot_key(spark):
         acc += i
         assert result[i] == acc
     assert result[1000] == D(1000)
+
+
+def test_spend_by_age_replayed_batches_change_nothing(spark, work):
+    from tests.fixtures import frames
+
+    users, _, _ = frames(spark)
+    store = f"{work}/store"
+    process = consumers.spend_by_age_writer(spark, users, store)
+    # The second batch's first message is a copy of one in the first batch; the stream's dedup drops it.
+    parts = [ORDER_BATCHES[0], ORDER_BATCHES[1][1:], ORDER_BATCHES[2]]
+    batches = [codec.decode_orders(all_messages(spark, [b])) for b in parts]
+    for i, b in enumerate(batches):
+        process(b, i)
+    settled = as_dict(counters.read_counters(spark, store))
+    process(batches[1], 1)
+    process(batches[2], 2)
+    assert as_dict(counters.read_counters(spark, store)) == settled
+    assert {k: D(v) for k, v in settled.items()} == {"buy20": D("54.5"), "buy30": D("2.675")}
