@@ -354,6 +354,10 @@ def page_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _topic_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """The message table as a stream: a folder of part files, or one file picked out of its folder."""
+    path = table_path(data_dir, table)
+    if counters.is_directory(spark, path):
+        return consumers.read_topic(spark, path)
     return consumers.read_topic(spark, data_dir, file_glob=f"{table}.parquet")
 
 

@@ -31,6 +31,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def write_counters(batch: DataFrame, batch_id: int, store: str, key: str, value: str, transform: Callable[[Column], Column] | None = None) -> None:
     """Append one micro-batch's changed totals as absolute values."""
     v = F.col(value) if transform is None else transform(F.col(value))

@@ -247,3 +247,13 @@ def test_spend_by_age_replayed_batches_change_nothing(spark, work):
     process(batches[2], 2)
     assert as_dict(counters.read_counters(spark, store)) == settled
     assert {k: D(v) for k, v in settled.items()} == {"buy20": D("54.5"), "buy30": D("2.675")}
+
+
+def test_stream_job_reads_a_table_folder(spark, work):
+    from creditlens import jobs
+
+    data_dir = f"{work}/tables"
+    all_messages(spark, CLICK_BATCHES).repartition(3).write.parquet(f"{data_dir}/click_messages.parquet")
+    got = as_dict(jobs.stream_page_clicks(spark, data_dir))
+    assert got == as_dict(consumers.page_click_totals(all_messages(spark, CLICK_BATCHES)))
+    assert got == {"click1": 3, "click6": 1, "click10": 1}
