@@ -116,3 +116,10 @@ def import_users(
     rows = conform(split_read(spark, url, table, split_column, num_partitions, properties), schemas.USERS)
     qualified = load_catalog_table(spark, rows, target_table, location_root, database)
     return spark.table(qualified)
+
+
+def csv_to_jdbc(spark: SparkSession, path: str, url: str, table: str, properties: dict | None = None) -> None:
+    """Bulk-load a user CSV export (header line skipped) into a new database table."""
+    from creditlens.sources.tables import scan_csv
+
+    export_users(scan_csv(spark, path, "users", header=True), url, table, properties)

@@ -102,3 +102,12 @@ def sql_over_views(spark: SparkSession, tables: dict[str, DataFrame], sql: str)
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     return spark.sql(sql)
+
+
+def csv_to_parquet(spark: SparkSession, src: str, dst: str, entity: str, header: bool = True) -> None:
+    """Convert CSV files of an entity to Parquet with the declared schema; fails if ``dst`` exists.
+
+    For validated conversion with a quarantine of bad lines use
+    :func:`creditlens.sources.text.ingest_files`.
+    """
+    scan_csv(spark, src, entity, header).write.mode("errorifexists").parquet(dst)

@@ -61,3 +61,23 @@ def test_tagged_rerun_replaces_its_own_tag(spark, tmp_path):
     only = results.read_tagged_results(spark, target, "2")
     assert only.schema["type"].dataType.simpleString() == "string"
     assert only.where(F.col("type") == "2").count() == 1
+
+
+def test_csv_to_parquet_and_database(spark, tmp_path):
+    import uuid
+
+    from creditlens.sources import jdbc
+    from creditlens.sources.tables import csv_to_parquet
+
+    path = tmp_path / "users.csv"
+    path.write_text("uid,age,sex,active_date,limit\nu1,20,01,2020-01-31,5.5\nu2,,02,,\n")
+    dst = str(tmp_path / "users.parquet")
+    csv_to_parquet(spark, str(path), dst, "users")
+    assert spark.read.parquet(dst).count() == 2
+    with pytest.raises(Exception):
+        csv_to_parquet(spark, str(path), dst, "users")
+    # An in-memory embedded database that lives only inside this test's JVM.
+    url = f"jdbc:derby:memory:csv_{uuid.uuid4().hex};create=true"
+    jdbc.csv_to_jdbc(spark, str(path), url, "T_USER")
+    back = sorted(tuple(r) for r in jdbc.read_users(spark, url, "T_USER").collect())
+    assert back == [("u1", 20, "01", dt.date(2020, 1, 31), D("5.5")), ("u2", None, "02", None, None)]
