@@ -328,12 +328,25 @@ def publish_order_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _decode(spark: SparkSession, data_dir: str, table: str, decoder, columns, purpose: str) -> DataFrame:
+    """Decode a topic in one pass: every message is written once, decoded or set aside.
+
+    The events land in one table partitioned by ``decoded``; the undecodable
+    ones (partition, offset, raw value) are the ``decoded=false`` part, and
+    their count is observed during the same write.
+    """
     (messages,) = _load(spark, data_dir, table)
     events = decoder(codec.unique_messages(messages))
-    aside = f"{new_work_dir(spark, purpose)}/undecodable"
-    codec.undecodable(events).write.mode("errorifexists").parquet(aside)
-    log.info("%s: %d undecodable messages set aside in %s", table, spark.read.parquet(aside).count(), aside)
-    return codec.decoded(events, columns)
+    seen = Observation(f"{purpose}-undecodable")
+    target = f"{new_work_dir(spark, purpose)}/events"
+    (
+        events.observe(seen, F.count_if(~F.col("_ok")).alias("undecodable"))
+        .withColumnRenamed("_ok", "decoded")
+        .write.mode("errorifexists")
+        .partitionBy("decoded")
+        .parquet(target)
+    )
+    log.info("%s: %d undecodable messages set aside in %s/decoded=false", table, seen.get["undecodable"], target)
+    return spark.read.parquet(target).where(F.col("decoded") == F.lit("true")).select(*columns)
 
 
 def decode_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
