@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from creditlens.functions.columns import truncate_amount
-from creditlens.plans import activation, dashboard, per_user, segments, timeseries
+from creditlens.plans import activation, conversion, dashboard, per_user, segments, timeseries
 from creditlens.session import new_work_dir
 from creditlens.sinks import results
 from creditlens.sources import catalog, jdbc, text
@@ -122,6 +122,11 @@ def days_to_first_loan(spark: SparkSession, data_dir: str) -> DataFrame:
     return activation.days_to_first_loan(users, loans)
 
 
+def click_to_loan_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    clicks, loans = _load(spark, data_dir, "page_clicks", "loans")
+    return conversion.click_to_loan_conversion(clicks, loans)
+
+
 # ---- dashboard time series ---------------------------------------------------------
 
 
