@@ -257,3 +257,26 @@ def test_stream_job_reads_a_table_folder(spark, work):
     got = as_dict(jobs.stream_page_clicks(spark, data_dir))
     assert got == as_dict(consumers.page_click_totals(all_messages(spark, CLICK_BATCHES)))
     assert got == {"click1": 3, "click6": 1, "click10": 1}
+
+
+def test_running_totals_stream_with_initial_totals(spark, work):
+    topic = f"{work}/topic"
+    write_topic(spark, topic, CLICK_BATCHES)
+    events = codec.decode_clicks(codec.unique_messages(topic_files(spark, topic)))
+    clicks = events.where(F.col("_ok")).withColumn("key", F.concat(F.lit("click"), F.col("pid")))
+    seeds = spark.createDataFrame([("click1", 100)], "key string, total bigint")
+    rows = running.running_totals_stream(
+        clicks, "key", F.lit(1), ["msg_time", "partition", "offset"], ["partition", "offset"], LongType(), initial=seeds
+    )
+    q = (
+        rows.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", f"{work}/out")
+        .option("checkpointLocation", f"{work}/c")
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    assert q.exception() is None
+    got = sorted((r.key, r.total) for r in spark.read.parquet(f"{work}/out").collect())
+    assert got == [("click1", 101), ("click1", 102), ("click1", 103), ("click10", 1), ("click6", 1)]
