@@ -48,7 +48,9 @@ def series_grid(
         F.array_sort(F.collect_set(F.when(series_rows, F.col("s")))).alias("series"),
         F.map_from_entries(F.collect_list(F.when(both, F.struct(F.struct("s", "a"), F.col("c"))))).alias("cells"),
     )
-    grid = one.select("cells", F.explode("series").alias("s"), F.posexplode("axis").alias("i", "a"))
+    grid = one.select("cells", "axis", F.explode("series").alias("s")).select(
+        "cells", "s", F.posexplode("axis").alias("i", "a")
+    )
     label = axis_label if axis_label is not None else F.col("a")
     out = [
         F.col("s").alias(series_name),
