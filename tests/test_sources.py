@@ -15,6 +15,7 @@ from tests.fixtures import LOANS, USERS, frames
 
 def test_scan_csv_keeps_codes_and_types(spark, tmp_path):
     path = tmp_path / "users.csv"
+    # A made-up user export with one complete and one sparse row.
     path.write_text("uid,age,sex,active_date,limit\nu1,20,01,2020-01-31,5.5\nu2,,02,,\n")
     got = sorted(tuple(r) for r in scan_csv(spark, str(path), "users").collect())
     assert got == [("u1", 20, "01", dt.date(2020, 1, 31), D("5.5")), ("u2", None, "02", None, None)]
@@ -70,6 +71,7 @@ def test_csv_to_parquet_and_database(spark, tmp_path):
     from creditlens.sources.tables import csv_to_parquet
 
     path = tmp_path / "users.csv"
+    # A made-up user export with one complete and one sparse row.
     path.write_text("uid,age,sex,active_date,limit\nu1,20,01,2020-01-31,5.5\nu2,,02,,\n")
     dst = str(tmp_path / "users.parquet")
     csv_to_parquet(spark, str(path), dst, "users")
