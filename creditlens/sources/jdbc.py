@@ -99,25 +99,43 @@ def read_users(spark: SparkSession, url: str, table: str, properties: dict | Non
     return conform(read_table(spark, url, table, properties), schemas.USERS)
 
 
-def import_users(
+def import_jdbc_table(
     spark: SparkSession,
     url: str,
     table: str,
     target_table: str,
     location_root: str,
-    split_column: str = "active_date",
+    entity: str,
+    split_column: str,
     num_partitions: int = 8,
     properties: dict | None = None,
     database: str = "default",
 ) -> DataFrame:
-    """Copy the database's user table into a warehouse table with a split read; returns the warehouse table."""
+    """Copy a database table of an entity into a warehouse table with a split read; returns the warehouse table."""
     from creditlens.sources.catalog import load_catalog_table
 
-    rows = conform(split_read(spark, url, table, split_column, num_partitions, properties), schemas.USERS)
+    rows = conform(split_read(spark, url, table, split_column, num_partitions, properties), schemas.ENTITIES[entity])
     qualified = load_catalog_table(spark, rows, target_table, location_root, database)
     return spark.table(qualified)
 
 
+def import_users(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    target_table: str,
+    location_root: str,
+    split_column: str = "active_date",
+    num_partitions: int = 8,
+    properties: dict | None = None,
+    database: str = "default",
+) -> DataFrame:
+    """Copy the database's user table into a warehouse table, split by activation date."""
+    return import_jdbc_table(
+        spark, url, table, target_table, location_root, "users", split_column, num_partitions, properties, database
+    )
+
+
 def csv_to_jdbc(spark: SparkSession, path: str, url: str, table: str, properties: dict | None = None) -> None:
     """Bulk-load a user CSV export (header line skipped) into a new database table."""
     from creditlens.sources.tables import scan_csv

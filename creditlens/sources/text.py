@@ -182,6 +182,19 @@ def ingest_export(lines: DataFrame, entity: str, target: str, quarantine: str) -
     return IngestReport(target, quarantine, int(metrics["rows"]), int(metrics["rejected"]))
 
 
+def scan_text(spark: SparkSession, path: str, entity: str, typed: bool = True) -> DataFrame:
+    """Export files as rows of an entity: typed (strict parse, bad lines left out) or as trimmed text fields.
+
+    Header lines and blank lines are dropped either way; no quoting.
+    """
+    lines = read_lines(spark, path)
+    if typed:
+        return typed_rows(parse_export_lines(lines, entity), entity)
+    frame = _frame(lines, schemas.CSV_HEADERS[entity]).where(~F.col("_blank") & ~F.col("_header"))
+    names = [name for name, _, _ in FIELDS[entity]]
+    return frame.select("path", "line_no", *[F.get(F.col("_f"), i).alias(n) for i, n in enumerate(names)])
+
+
 def ingest_files(spark: SparkSession, path: str, entity: str, target: str, quarantine: str) -> IngestReport:
     """Read export files under ``path`` as numbered lines and ingest them strictly."""
     return ingest_export(read_lines(spark, path), entity, target, quarantine)

@@ -84,3 +84,16 @@ def test_lenient_order_and_loan_lines(spark):
     assert sorted(r.uid for r in parsed.where("not _ok").collect()) == ["u2", "u3"]
     loans = text.loan_lines(lines_frame(spark, "t_loan/a.csv", ["u1,2020-02-03 00:00:00,15,1", "u2,,,1", "u3,x"]))
     assert sorted((r.uid, r._ok) for r in loans.collect()) == [("u1", True), ("u2", False), ("u3", False)]
+
+
+def test_scan_text_typed_and_raw(spark, tmp_path):
+    folder = tmp_path / uuid.uuid4().hex
+    os.makedirs(folder)
+    # A made-up loan export with a repeated header, padding and a bad amount.
+    (folder / "part-0.csv").write_text(
+        "uid,loan_time,loan_amount,plannum\n u1 ,2020-02-03 23:59:59,15,1\nuid,loan_time,loan_amount,plannum\nu2,,x,3\n\n"
+    )
+    typed = [tuple(r)[2:] for r in text.scan_text(spark, str(folder), "loans").collect()]
+    assert typed == [("u1", dt.datetime(2020, 2, 3, 23, 59, 59), Decimal("15"), 1)]
+    raw = sorted(tuple(r)[1:] for r in text.scan_text(spark, str(folder), "loans", typed=False).collect())
+    assert raw == [(2, "u1", "2020-02-03 23:59:59", "15", "1"), (4, "u2", "", "x", "3")]
