@@ -450,43 +450,52 @@ def spend_by_age_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.counter_arrays(current.select("key", F.col("value").cast(DecimalType(38, 10)).alias("value")))
 
 
-def _drain_running(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+_EVENT_ORDER = ["msg_time", "partition", "offset"]
+_EVENT_ID = ["partition", "offset"]
+
+
+def _drain_running(spark: SparkSession, events: DataFrame, key: str, value, total_type, purpose: str) -> DataFrame:
+    """Per-event running totals over a whole topic, micro-batch by micro-batch, read back."""
     work = new_work_dir(spark, purpose)
+    out, store = f"{work}/totals", f"{work}/counters"
+    process = running.running_totals_writer(
+        spark,
+        key,
+        value,
+        _EVENT_ORDER,
+        _EVENT_ID,
+        F.date_trunc("hour", F.col("msg_time")),
+        total_type,
+        out,
+        store,
+    )
     query = (
-        rows.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", f"{work}/totals")
+        events.writeStream.outputMode("append")
         .option("checkpointLocation", f"{work}/checkpoint")
+        .foreachBatch(process)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.schema(rows.schema).parquet(f"{work}/totals")
+    if not counters.path_exists(spark, out):
+        return spark.createDataFrame([], f"partition int, offset bigint, {key} string, total {total_type.simpleString()}")
+    return running.read_running_totals(spark, out, _EVENT_ID, key).select(
+        "partition", "offset", key, F.col("total").cast(total_type).alias("total")
+    )
 
 
 def stream_running_page_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     events = codec.decode_clicks(codec.unique_messages(_topic_stream(spark, data_dir, "click_messages")))
     clicks = events.where(F.col("_ok")).withColumn("key", F.concat(F.lit("click"), F.col("pid")))
-    rows = running.running_totals_stream(
-        clicks, "key", F.lit(1), ["msg_time", "partition", "offset"], ["partition", "offset"], LongType()
-    )
-    return _drain_running(spark, rows, "running-page-clicks").select("partition", "offset", "key", "total")
+    return _drain_running(spark, clicks, "key", F.lit(1), LongType(), "running-page-clicks")
 
 
 def stream_running_user_discount(spark: SparkSession, data_dir: str) -> DataFrame:
     events = codec.decode_orders(codec.unique_messages(_topic_stream(spark, data_dir, "order_messages")))
     orders = events.where(F.col("_ok"))
-    rows = running.running_totals_stream(
-        orders,
-        "uid",
-        F.col("discount"),
-        ["msg_time", "partition", "offset"],
-        ["partition", "offset"],
-        DecimalType(30, 10),
-    )
-    return _drain_running(spark, rows, "running-user-discount").select("partition", "offset", "uid", "total")
+    return _drain_running(spark, orders, "uid", F.col("discount"), DecimalType(30, 10), "running-user-discount")
 
 
 def main(argv: list[str] | None = None) -> int:

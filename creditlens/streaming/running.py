@@ -12,6 +12,12 @@ key is not one task. Events are cut into coarse buckets that follow the order
 (for example the hour of the event time); running sums are taken within each
 (key, bucket), and each bucket is shifted by the total of the key's earlier
 buckets, computed on the small table of per-bucket totals.
+
+Micro-batch form (:func:`running_totals_writer`): the batch form run on each
+micro-batch of a stream, with the totals each key has reached carried in a
+counter store. It suits large batches and backfills (all work stays in the
+JVM and hot keys are split); the state-store form suits small, frequent
+batches over many keys, since it reads only the keys a batch touches.
 """
 
 from __future__ import annotations
@@ -50,11 +56,13 @@ def running_totals(
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     shifts = per_bucket.select(key, "_b", F.coalesce(F.sum("_bt").over(earlier), F.lit(0)).alias("_shift"))
     out = local.join(shifts, [key, "_b"])
-    total = F.col("_local") + F.col("_shift")
+    # Each part is cast to the total's type first: adding wide decimals would
+    # otherwise cost scale (38 digits of precision are all Spark keeps).
+    total = F.col("_local").cast(total_type) + F.col("_shift").cast(total_type)
     if initial is not None:
         seeds = initial.select(F.col(initial.columns[0]).alias(key), F.col(initial.columns[1]).alias("_seed"))
         out = out.join(seeds, key, "left")
-        total = total + F.coalesce(F.col("_seed"), F.lit(0))
+        total = total + F.coalesce(F.col("_seed").cast(total_type), F.lit(0).cast(total_type))
     return out.withColumn("total", total.cast(total_type)).drop("_v", "_b", "_local", "_shift", "_seed")
 
 
@@ -128,3 +136,62 @@ def running_totals_stream(
         F.col("_key").alias(key),
         "total",
     )
+
+
+def running_totals_writer(
+    spark,
+    key: str,
+    value: Column,
+    order: Sequence[str],
+    ids: Sequence[str],
+    bucket: Column,
+    total_type: DataType,
+    out_path: str,
+    store: str,
+    initial: DataFrame | None = None,
+):
+    """A ``foreachBatch`` function computing per-event running totals with window functions.
+
+    For micro-batch ``n``: the totals each key reached in the batches before it
+    come from the counter store (or ``initial`` for keys not seen yet); the
+    batch's events get their running totals from :func:`running_totals` (hot
+    keys split by ``bucket``); the rows go to ``out_path`` under
+    ``batch_id=n`` and each key's last total to the store under batch ``n``.
+    A replayed batch reads the same earlier totals and writes the same rows
+    and totals again; :func:`read_running_totals` drops the repeats.
+    """
+    from creditlens.streaming.counters import read_counters_before, write_counters
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        before = read_counters_before(spark, store, batch_id).select(
+            F.col("key").alias(key), F.col("value").cast(total_type).alias("_before")
+        )
+        if initial is not None:
+            seeds = initial.select(
+                F.col(initial.columns[0]).alias(key), F.col(initial.columns[1]).cast(total_type).alias("_seed")
+            )
+            start = seeds.join(before, key, "full").select(
+                key, F.coalesce(F.col("_before"), F.col("_seed")).alias("_start")
+            )
+        else:
+            start = before.withColumnRenamed("_before", "_start")
+        rows = running_totals(batch, key, value, order, bucket, total_type, initial=start).persist()
+        try:
+            (
+                rows.select(*ids, key, "total")
+                .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                .write.mode("append")
+                .partitionBy("batch_id")
+                .parquet(out_path)
+            )
+            last = rows.groupBy(key).agg(F.max_by("total", F.struct(*order)).alias("total"))
+            write_counters(last, batch_id, store, key, "total")
+        finally:
+            rows.unpersist()
+
+    return process
+
+
+def read_running_totals(spark, out_path: str, ids: Sequence[str], key: str) -> DataFrame:
+    """Rows written by :func:`running_totals_writer`, one per event."""
+    return spark.read.parquet(out_path).dropDuplicates(list(ids)).select(*ids, key, "total")

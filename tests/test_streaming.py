@@ -280,3 +280,46 @@ def test_running_totals_stream_with_initial_totals(spark, work):
     assert q.exception() is None
     got = sorted((r.key, r.total) for r in spark.read.parquet(f"{work}/out").collect())
     assert got == [("click1", 101), ("click1", 102), ("click1", 103), ("click10", 1), ("click6", 1)]
+
+
+def test_running_totals_in_micro_batches_survive_restart_and_replay(spark, work):
+    topic = f"{work}/topic"
+    write_topic(spark, topic, ORDER_BATCHES[:2])
+    out, store, checkpoint = f"{work}/out", f"{work}/store", f"{work}/c"
+    seeds = spark.createDataFrame([("u2", D("1.5"))], "uid string, total decimal(30,10)")
+    process = running.running_totals_writer(
+        spark,
+        "uid",
+        F.col("discount"),
+        ["msg_time", "partition", "offset"],
+        ["partition", "offset"],
+        F.date_trunc("hour", F.col("msg_time")),
+        DecimalType(30, 10),
+        out,
+        store,
+        initial=seeds,
+    )
+
+    def run():
+        events = codec.decode_orders(codec.unique_messages(topic_files(spark, topic))).where(F.col("_ok"))
+        q = events.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint).trigger(
+            availableNow=True
+        ).start()
+        q.awaitTermination()
+        assert q.exception() is None
+
+    run()
+    write_topic(spark, topic, [ORDER_BATCHES[2]], first=2)
+    run()
+    got = {(r.partition, r.offset): (r.uid, r.total) for r in running.read_running_totals(spark, out, ["partition", "offset"], "uid").collect()}
+    decoded = codec.decode_orders(codec.unique_messages(all_messages(spark, ORDER_BATCHES))).where(F.col("_ok"))
+    expected = brute_force_running([r.asDict() for r in decoded.collect()], "uid", "discount")
+    expected = {k: (u, t + (D("1.5") if u == "u2" else 0)) for k, (u, t) in expected.items()}
+    assert got == expected
+    # Replaying the last micro-batch writes the same rows and totals again.
+    last = codec.decode_orders(all_messages(spark, [ORDER_BATCHES[2]])).where(F.col("_ok"))
+    before = as_dict(counters.read_counters(spark, store))
+    process(last, 2)
+    assert as_dict(counters.read_counters(spark, store)) == before
+    again = {(r.partition, r.offset): (r.uid, r.total) for r in running.read_running_totals(spark, out, ["partition", "offset"], "uid").collect()}
+    assert again == got
