@@ -10,7 +10,8 @@ a qualifying click: an equi-join on (account, day). Every click on the days
 strictly between the loan's day and ``days`` days before qualifies; on the
 loan's own day the first click must not be later than the loan, and on the
 earliest day the last click must not be earlier than the loan minus ``days``.
-The join emits at most ``(days + 1) x pages`` rows per loan.
+The left join from the per-day clicks emits one row per visitor-page-day plus
+at most ``(days + 1) x pages`` rows per loan, and scans each table once.
 """
 
 from __future__ import annotations
@@ -25,7 +26,6 @@ def click_to_loan_conversion(clicks: DataFrame, loans: DataFrame, days: int = 7)
     per_day = visits.groupBy("uid", "pid", F.to_date("click_time").alias("day")).agg(
         F.min("click_time").alias("first_click"), F.max("click_time").alias("last_click")
     )
-    visitors = per_day.groupBy("pid").agg(F.count_distinct("uid").alias("n_clickers"))
     borrowed = (
         loans.where(F.col("uid").isNotNull() & F.col("loan_time").isNotNull())
         .select("uid", "loan_time")
@@ -39,20 +39,15 @@ def click_to_loan_conversion(clicks: DataFrame, loans: DataFrame, days: int = 7)
         .when(F.col("back") == days, F.col("last_click") >= window_start)
         .otherwise(F.lit(True))
     )
-    converted = (
-        borrowed.join(per_day, ["uid", "day"])
-        .where(qualifies)
-        .select("pid", "uid")
-        .distinct()
-        .groupBy("pid")
-        .agg(F.count(F.lit(1)).alias("n_converted"))
+    # Each visitor-page-day meets the loans that can reach back to it; a
+    # left join keeps visitors without loans, so one pass over the per-day
+    # clicks gives both counts.
+    hits = per_day.join(borrowed, ["uid", "day"], "left").select(
+        "uid", "pid", (F.col("loan_time").isNotNull() & qualifies).cast("int").alias("hit")
     )
+    per_visitor = hits.groupBy("uid", "pid").agg(F.max("hit").alias("hit"))
     return (
-        visitors.join(converted, "pid", "left")
-        .select(
-            "pid",
-            "n_clickers",
-            F.coalesce(F.col("n_converted"), F.lit(0)).cast("bigint").alias("n_converted"),
-        )
+        per_visitor.groupBy("pid")
+        .agg(F.count(F.lit(1)).alias("n_clickers"), F.sum("hit").cast("bigint").alias("n_converted"))
         .withColumn("conversion", F.col("n_converted").cast("double") / F.col("n_clickers"))
     )
