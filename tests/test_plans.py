@@ -1,6 +1,7 @@
 """Physical plans: no Python in batch analyses, no cartesian or nested-loop joins, pruned and pushed-down scans."""
 
 import contextlib
+import re
 import io
 
 import pytest
@@ -69,3 +70,12 @@ def test_facts_are_aggregated_before_the_users_join(spark, sf001):
     join = next(i for i, line in enumerate(lines) if "Join" in line)
     below = "\n".join(lines[join:])
     assert "keys=[uid" in below and "partial_max(loan_amount" in below
+
+
+@pytest.mark.parametrize("name", BATCH + ["plannum_mix_by_age", "ledger_month_totals", "click_to_loan_conversion"])
+def test_each_table_is_scanned_once(spark, sf001, name):
+    simple = io.StringIO()
+    with contextlib.redirect_stdout(simple):
+        getattr(jobs, name)(spark, sf001).explain()
+    scans = re.findall(r"/(\w+)\.parquet\]", simple.getvalue())
+    assert scans and len(scans) == len(set(scans)), f"{name} scans {scans}"
