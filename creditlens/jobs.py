@@ -256,8 +256,7 @@ def export_users_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_user_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
     purchases, loans = _load(spark, data_dir, "purchases", "loans")
     target = f"{new_work_dir(spark, 'user-results')}/user_results"
-    results.append_user_results(per_user.borrowers_outspending_loans(purchases, loans), target)
-    results.append_user_results(per_user.zero_discount_zero_loan_users(purchases, loans), target, "discount_sum")
+    results.append_user_results(per_user.per_user_lists(purchases, loans), target)
     return results.read_user_results(spark, target)
 
 

@@ -98,3 +98,25 @@ def ledger_month_totals(loan_sums: DataFrame) -> DataFrame:
         .groupBy("uid", "month")
         .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("loan_sum").alias("loan_sum"))
     )
+
+
+def per_user_lists(purchases: DataFrame, loans: DataFrame, min_loan=20) -> DataFrame:
+    """Both per-user lists in the per-user table layout, from one pass over each table.
+
+    ``uid, price_sum, loan_amount_sum``: users whose loans exceed ``min_loan``
+    and whose spend exceeds their loans (``price_sum`` is the spend), and users
+    whose discounts and loans both total zero (``price_sum`` holds the discount
+    total). One aggregate per table feeds both lists; a uid cannot be in both.
+    """
+    spend = purchases.groupBy("uid").agg(
+        F.sum(line_amount()).alias("spend"), F.sum("discount").alias("discount_sum")
+    )
+    loan_totals = loans.groupBy("uid").agg(F.sum("loan_amount").alias("loan_amount_sum"))
+    both = spend.join(loan_totals, "uid")
+    outspending = (F.col("loan_amount_sum") > F.lit(min_loan)) & (F.col("spend") > F.col("loan_amount_sum"))
+    zero = (F.col("discount_sum") == 0) & (F.col("loan_amount_sum") == 0)
+    return both.where(outspending | zero).select(
+        "uid",
+        F.when(outspending, F.col("spend")).otherwise(F.col("discount_sum")).cast("decimal(38,10)").alias("price_sum"),
+        "loan_amount_sum",
+    )

@@ -151,3 +151,12 @@ def test_user_totals(data):
         ("u3", d(3, 10), d(3, 1), -9),
         ("u6", d(3, 10), d(3, 17), 7),
     ]
+
+
+def test_per_user_lists_is_the_union_of_both_lists(data):
+    _, purchases, loans = data
+    assert rows(per_user.per_user_lists(purchases, loans)) == [
+        ("u1", D(28), D(25)),
+        ("u3", D(0), D(0)),
+        ("u9", D(27), D(25)),
+    ]
