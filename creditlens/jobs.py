@@ -263,15 +263,14 @@ def per_user_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def _write_tagged(spark: SparkSession, data_dir: str, tags: tuple[str, ...]) -> str:
     users, purchases, loans = _load(spark, data_dir, "users", "purchases", "loans")
     target = f"{new_work_dir(spark, 'tagged-results')}/tagged_results"
+    frames = {}
     if "1" in tags:
-        stats = segments.loan_stats_by_age_sex(users, loans, exact_mean=True)
-        results.write_tagged_results(results.loan_stats_rows(stats), "1", target)
+        frames["1"] = results.loan_stats_rows(segments.loan_stats_by_age_sex(users, loans, exact_mean=True))
     if "2" in tags:
-        horizons = activation.borrowers_after_activation(users, loans)
-        results.write_tagged_results(results.activation_rows(horizons), "2", target)
+        frames["2"] = results.activation_rows(activation.borrowers_after_activation(users, loans))
     if "3" in tags:
-        counts = segments.no_discount_no_loan_by_age_sex(users, purchases, loans)
-        results.write_tagged_results(results.no_discount_no_loan_rows(counts), "3", target)
+        frames["3"] = results.no_discount_no_loan_rows(segments.no_discount_no_loan_by_age_sex(users, purchases, loans))
+    results.write_tagged_results_together(frames, target)
     return target
 
 

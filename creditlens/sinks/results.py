@@ -92,6 +92,17 @@ def write_tagged_results(df: DataFrame, tag: str, target: str) -> str:
     return run
 
 
+def write_tagged_results_together(frames: dict[str, DataFrame], target: str) -> str:
+    """Store several analyses, each under its tag, in one job with one run id; returns the run id."""
+    run = _run_id()
+    tagged = [to_tagged(df, tag) for tag, df in frames.items()]
+    rows = tagged[0]
+    for t in tagged[1:]:
+        rows = rows.unionByName(t)
+    rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy("type", "run").parquet(target)
+    return run
+
+
 def read_tagged_results(spark: SparkSession, target: str, tag: str | None = None) -> DataFrame:
     """The latest run of each tag (or of one tag) from the tagged table."""
     stored = spark.read.schema(_TAGGED_ON_DISK).parquet(target)

@@ -83,3 +83,15 @@ def test_csv_to_parquet_and_database(spark, tmp_path):
     jdbc.csv_to_jdbc(spark, str(path), url, "T_USER")
     back = sorted(tuple(r) for r in jdbc.read_users(spark, url, "T_USER").collect())
     assert back == [("u1", 20, "01", dt.date(2020, 1, 31), D("5.5")), ("u2", None, "02", None, None)]
+
+
+def test_tags_written_together_read_like_separate_writes(spark, tmp_path):
+    target = str(tmp_path / "tagged")
+    counts = spark.createDataFrame([(20, "01", 3)], "age int, sex string, count_value bigint")
+    horizons = spark.createDataFrame([("3day", 2)], "after string, n_user bigint")
+    results.write_tagged_results_together(
+        {"3": results.no_discount_no_loan_rows(counts), "2": results.activation_rows(horizons)}, target
+    )
+    results.write_tagged_results(results.no_discount_no_loan_rows(counts.withColumn("count_value", F.lit(9))), "3", target)
+    rows = sorted((r.type, r.age, r.loan_start, r.count_value) for r in results.read_tagged_results(spark, target).collect())
+    assert rows == [("2", None, "3day", 2), ("3", 20, None, 9)]
