@@ -11,6 +11,11 @@ micro-batch the totals that changed are appended under that batch's id as
   store, so nothing is lost or counted twice.
 
 Keep one store per stream checkpoint: batch ids restart with a new checkpoint.
+
+Compaction (:func:`compact_counters`) never deletes: it writes the current
+values up to some batch as a snapshot beside the store
+(``<store>_snapshots/upto=<n>``), and readers then combine the newest snapshot
+with only the batch folders after it, which partition pruning skips to.
 """
 
 from __future__ import annotations
@@ -59,26 +64,79 @@ def counter_writer(store: str, key: str, value: str, transform: Callable[[Column
     return write
 
 
+def _latest_snapshot(spark: SparkSession, store: str) -> tuple[int, str] | None:
+    root = f"{store.rstrip('/')}_snapshots"
+    if not path_exists(spark, root):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    best = None
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("upto=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+            upto = int(name[len("upto="):])
+            if best is None or upto > best[0]:
+                best = (upto, f"{root}/{name}")
+    return best
+
+
+def _stored(spark: SparkSession, store: str, before: int | None = None) -> DataFrame | None:
+    """Stored ``(key, value, batch_id)`` rows: the newest snapshot plus the batches after it."""
+    parts = []
+    snapshot = _latest_snapshot(spark, store)
+    if snapshot is not None and (before is None or snapshot[0] < before):
+        parts.append(spark.read.parquet(snapshot[1]).select("key", "value", "batch_id"))
+    if path_exists(spark, store):
+        rows = spark.read.parquet(store)
+        if snapshot is not None and (before is None or snapshot[0] < before):
+            rows = rows.where(F.col("batch_id") > F.lit(snapshot[0]))
+        if before is not None:
+            rows = rows.where(F.col("batch_id") < F.lit(before))
+        parts.append(rows.select("key", "value", F.col("batch_id").cast(LongType()).alias("batch_id")))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def read_counters(spark: SparkSession, store: str, glob: str | None = None) -> DataFrame:
     """Current ``(key, value)`` of every counter, optionally of keys matching a glob.
 
     A key's current value is the one written by the highest batch id.
     """
-    if not path_exists(spark, store):
+    stored = _stored(spark, store)
+    if stored is None:
         empty = StructType([StructField("key", StringType()), StructField("value", LongType())])
         return spark.createDataFrame([], empty)
-    stored = spark.read.parquet(store)
     if glob is not None:
         stored = stored.where(matches_glob(F.col("key"), glob))
     return stored.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
 
 
+def compact_counters(spark: SparkSession, store: str, upto: int) -> str:
+    """Snapshot the values as of batch ``upto`` (inclusive) beside the store; returns its path.
+
+    Only batches that the stream has finished should be included. Nothing is
+    deleted; readers use the newest complete snapshot.
+    """
+    stored = _stored(spark, store, before=upto + 1)
+    target = f"{store.rstrip('/')}_snapshots/upto={upto}"
+    latest = stored.groupBy("key").agg(
+        F.max_by("value", "batch_id").alias("value"), F.max("batch_id").alias("batch_id")
+    )
+    latest.write.mode("errorifexists").parquet(target)
+    return target
+
+
 def read_counters_before(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
     """Values of every counter as they stood after the batches before ``batch_id``."""
-    if not path_exists(spark, store):
+    stored = _stored(spark, store, before=batch_id)
+    if stored is None:
         empty = StructType([StructField("key", StringType()), StructField("value", DecimalType(38, 10))])
         return spark.createDataFrame([], empty)
-    stored = spark.read.parquet(store).where(F.col("batch_id") < F.lit(batch_id))
     return stored.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
 
 

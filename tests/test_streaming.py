@@ -323,3 +323,22 @@ def test_running_totals_in_micro_batches_survive_restart_and_replay(spark, work)
     assert as_dict(counters.read_counters(spark, store)) == before
     again = {(r.partition, r.offset): (r.uid, r.total) for r in running.read_running_totals(spark, out, ["partition", "offset"], "uid").collect()}
     assert again == got
+
+
+def test_compacted_store_reads_the_same(spark, work):
+    store = f"{work}/store"
+    frames = [
+        [("click1", 2), ("click6", 1)],
+        [("click1", 3)],
+        [("click6", 4), ("click2", 1)],
+        [("click1", 5)],
+    ]
+    for i, rows in enumerate(frames):
+        counters.write_counters(spark.createDataFrame(rows, "key string, clicks bigint"), i, store, "key", "clicks")
+    before = as_dict(counters.read_counters(spark, store))
+    before_2 = as_dict(counters.read_counters_before(spark, store, 2))
+    counters.compact_counters(spark, store, 2)
+    assert as_dict(counters.read_counters(spark, store)) == before == {"click1": 5, "click6": 4, "click2": 1}
+    assert as_dict(counters.read_counters_before(spark, store, 2)) == before_2 == {"click1": 3, "click6": 1}
+    assert as_dict(counters.read_counters_before(spark, store, 4)) == before
+    assert as_dict(counters.read_counters(spark, store, "click[0-9]*")) == before
