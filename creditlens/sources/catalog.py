@@ -30,7 +30,8 @@ WAREHOUSE_TABLES = {
 def load_catalog_table(spark: SparkSession, df: DataFrame, table: str, location_root: str, database: str = "default") -> str:
     """Drop, create and load ``database.table`` from ``df``; returns the qualified name."""
     qualified = f"{database}.{table}"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if not spark.catalog.databaseExists(database):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location_root.rstrip('/')}/{database}.db'")
     spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     location = f"{location_root.rstrip('/')}/{table}-{uuid.uuid4().hex}"
     df.write.mode("errorifexists").format("parquet").option("path", location).saveAsTable(qualified)
