@@ -175,6 +175,9 @@ def running_totals_writer(
             )
         else:
             start = before.withColumnRenamed("_before", "_start")
+        # The batch feeds two branches of one plan (per-bucket runs and bucket
+        # totals): keep it so the stream's own operators run once per batch.
+        batch = batch.persist()
         rows = running_totals(batch, key, value, order, bucket, total_type, initial=start).persist()
         try:
             (
@@ -188,6 +191,7 @@ def running_totals_writer(
             write_counters(last, batch_id, store, key, "total")
         finally:
             rows.unpersist()
+            batch.unpersist()
 
     return process
 
