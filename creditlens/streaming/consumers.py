@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditlens import schemas
 from creditlens.streaming.codec import decode_clicks, decode_orders, unique_messages
-from creditlens.streaming.counters import counter_writer, read_counters_before, write_counters
+from creditlens.streaming.counters import compact_every, counter_writer, read_counters_before, write_counters
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -126,8 +126,12 @@ def spend_by_age_batch(batch: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def spend_by_age_writer(spark: SparkSession, users: DataFrame, store: str):
-    """A ``foreachBatch`` function adding a micro-batch's spend per age band to the stored totals."""
+def spend_by_age_writer(spark: SparkSession, users: DataFrame, store: str, compact: int | None = 100):
+    """A ``foreachBatch`` function adding a micro-batch's spend per age band to the stored totals.
+
+    The store is snapshotted every ``compact`` batches, so reading the earlier
+    totals stays a small read.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         delta = spend_by_age_batch(batch, users)
@@ -139,6 +143,7 @@ def spend_by_age_writer(spark: SparkSession, users: DataFrame, store: str):
             .alias("total"),
         )
         write_counters(totals, batch_id, store, "key", "total")
+        compact_every(spark, store, batch_id, compact)
 
     return process
 
@@ -181,6 +186,7 @@ def start_counter_stream(
     trigger: dict | None = None,
     transform: Callable[[Column], Column] | None = None,
     query_name: str | None = None,
+    compact: int | None = 100,
 ) -> StreamingQuery:
     """Run a streaming total in update mode, publishing changed totals after each batch.
 
@@ -190,7 +196,7 @@ def start_counter_stream(
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(counter_writer(store, key, value, transform))
+        .foreachBatch(counter_writer(store, key, value, transform, compact))
         .trigger(**(trigger or DEFAULT_TRIGGER))
     )
     if query_name:

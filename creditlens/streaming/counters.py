@@ -14,12 +14,13 @@ Keep one store per stream checkpoint: batch ids restart with a new checkpoint.
 
 Compaction (:func:`compact_counters`) never deletes: it writes the current
 values up to some batch as a snapshot beside the store
-(``<store>_snapshots/upto=<n>``), and readers then combine the newest snapshot
+(``<store>_snapshots/upto=<n>.<attempt>``), and readers then combine the newest snapshot
 with only the batch folders after it, which partition pruning skips to.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,11 +56,18 @@ def write_counters(batch: DataFrame, batch_id: int, store: str, key: str, value:
     )
 
 
-def counter_writer(store: str, key: str, value: str, transform: Callable[[Column], Column] | None = None):
-    """A ``foreachBatch`` function writing to ``store``."""
+def counter_writer(
+    store: str,
+    key: str,
+    value: str,
+    transform: Callable[[Column], Column] | None = None,
+    compact: int | None = None,
+):
+    """A ``foreachBatch`` function writing to ``store``, snapshotting it every ``compact`` batches."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         write_counters(batch, batch_id, store, key, value, transform)
+        compact_every(batch.sparkSession, store, batch_id, compact)
 
     return write
 
@@ -75,7 +83,7 @@ def _latest_snapshot(spark: SparkSession, store: str) -> tuple[int, str] | None:
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith("upto=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
-            upto = int(name[len("upto="):])
+            upto = int(name[len("upto="):].split(".")[0])
             if best is None or upto > best[0]:
                 best = (upto, f"{root}/{name}")
     return best
@@ -116,6 +124,12 @@ def read_counters(spark: SparkSession, store: str, glob: str | None = None) -> D
     return stored.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
 
 
+def compact_every(spark: SparkSession, store: str, batch_id: int, every: int | None) -> None:
+    """After batch ``batch_id`` is stored, snapshot the store every ``every`` batches."""
+    if every and batch_id > 0 and batch_id % every == 0:
+        compact_counters(spark, store, batch_id)
+
+
 def compact_counters(spark: SparkSession, store: str, upto: int) -> str:
     """Snapshot the values as of batch ``upto`` (inclusive) beside the store; returns its path.
 
@@ -123,7 +137,7 @@ def compact_counters(spark: SparkSession, store: str, upto: int) -> str:
     deleted; readers use the newest complete snapshot.
     """
     stored = _stored(spark, store, before=upto + 1)
-    target = f"{store.rstrip('/')}_snapshots/upto={upto}"
+    target = f"{store.rstrip('/')}_snapshots/upto={upto}.{uuid.uuid4().hex[:12]}"
     latest = stored.groupBy("key").agg(
         F.max_by("value", "batch_id").alias("value"), F.max("batch_id").alias("batch_id")
     )

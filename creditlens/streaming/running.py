@@ -149,6 +149,7 @@ def running_totals_writer(
     out_path: str,
     store: str,
     initial: DataFrame | None = None,
+    compact: int | None = 100,
 ):
     """A ``foreachBatch`` function computing per-event running totals with window functions.
 
@@ -160,7 +161,7 @@ def running_totals_writer(
     A replayed batch reads the same earlier totals and writes the same rows
     and totals again; :func:`read_running_totals` drops the repeats.
     """
-    from creditlens.streaming.counters import read_counters_before, write_counters
+    from creditlens.streaming.counters import compact_every, read_counters_before, write_counters
 
     def process(batch: DataFrame, batch_id: int) -> None:
         before = read_counters_before(spark, store, batch_id).select(
@@ -189,6 +190,7 @@ def running_totals_writer(
             )
             last = rows.groupBy(key).agg(F.max_by("total", F.struct(*order)).alias("total"))
             write_counters(last, batch_id, store, key, "total")
+            compact_every(spark, store, batch_id, compact)
         finally:
             rows.unpersist()
             batch.unpersist()

@@ -342,3 +342,17 @@ def test_compacted_store_reads_the_same(spark, work):
     assert as_dict(counters.read_counters_before(spark, store, 2)) == before_2 == {"click1": 3, "click6": 1}
     assert as_dict(counters.read_counters_before(spark, store, 4)) == before
     assert as_dict(counters.read_counters(spark, store, "click[0-9]*")) == before
+
+
+def test_writer_snapshots_every_few_batches(spark, work):
+    store = f"{work}/store"
+    write = counters.counter_writer(store, "key", "clicks", compact=2)
+    values = [("click1", 1), ("click1", 2), ("click6", 7), ("click1", 4), ("click2", 3)]
+    for i, (k, v) in enumerate(values):
+        write(spark.createDataFrame([(k, v)], "key string, clicks bigint"), i)
+    # Batch 2 is replayed after a snapshot of it exists; the values stay the same.
+    write(spark.createDataFrame([("click6", 7)], "key string, clicks bigint"), 2)
+    snapshots = os.listdir(f"{store}_snapshots")
+    assert sorted(s.split(".")[0] for s in snapshots) == ["upto=2", "upto=2", "upto=4"]
+    assert as_dict(counters.read_counters(spark, store)) == {"click1": 4, "click6": 7, "click2": 3}
+    assert as_dict(counters.read_counters_before(spark, store, 3)) == {"click1": 2, "click6": 7}
