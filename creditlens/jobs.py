@@ -369,6 +369,20 @@ def page_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _finish(query, purpose: str) -> None:
+    """Wait for a draining stream, raise its failure, and log what its decoding set aside."""
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+    undecodable = messages = 0
+    for progress in query.recentProgress:
+        for metrics in (progress.observedMetrics or {}).values():
+            undecodable += int(metrics["undecodable"] or 0)
+            messages += int(metrics["messages"] or 0)
+    if messages:
+        log.info("%s: %d of %d messages did not decode and were skipped", purpose, undecodable, messages)
+
+
 def _topic_stream(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The message table as a stream: a folder of part files, or one file picked out of its folder."""
     path = table_path(data_dir, table)
@@ -383,9 +397,7 @@ def _drain_counters(spark, totals: DataFrame, key: str, value: str, purpose: str
     query = consumers.start_counter_stream(
         totals, key, value, store, f"{work}/checkpoint", trigger={"availableNow": True}, transform=transform
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    _finish(query, purpose)
     return store
 
 
@@ -422,9 +434,7 @@ def _drain_spend_by_age(spark: SparkSession, data_dir: str, purpose: str) -> str
         f"{work}/checkpoint",
         trigger={"availableNow": True},
     )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    _finish(query, purpose)
     return store
 
 
