@@ -134,6 +134,14 @@ def mix_sources(
     )
 
 
+def with_mixture(docs: DataFrame, entropy_share: float = 0.97, max_repeats: float = 4.0, seed: int = 0) -> DataFrame:
+    """``docs`` as often as the mixture takes each document; all columns pass through."""
+    mixed = mix_sources(docs, entropy_share, max_repeats, seed=seed)
+    times = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").cast("int").alias("_times"))
+    taken = docs.join(times, docs["doc_id"] == F.col("_id"))
+    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).drop("_id", "_times", "_copy")
+
+
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mixture of all documents by source."""
     return mix_sources(read_table(spark, data_dir, "documents").select("doc_id", "source", "text"))
