@@ -20,7 +20,7 @@ WHITESPACE = " \t\r\n"
 
 _INTEGER_PATTERN = r"^[+-]?[0-9]+$"
 _DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_TIMESTAMP_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 
 GRAINS = ("day", "week", "month")
 
@@ -64,8 +64,7 @@ def fixed_decimals_text(c, decimals: int) -> Column:
     integer and fraction digits, since a decimal cast to string may use an
     exponent (zero at scale ten reads ``0E-10``).
     """
-    # 18 integer digits and ten decimals keep every step below exact.
-    r = F.round(_col(c).cast(DecimalType(28, 10)), decimals)
+    r = F.round(_col(c).cast(DecimalType(38, 10)), decimals)
     a = F.abs(r)
     whole = F.floor(a)
     digits = F.concat(

@@ -341,15 +341,15 @@ def _decode(spark: SparkSession, data_dir: str, table: str, decoder, columns, pu
     events = decoder(codec.unique_messages(messages))
     seen = Observation(f"{purpose}-undecodable")
     target = f"{new_work_dir(spark, purpose)}/events"
+    events = events.withColumnRenamed("_ok", "decoded")
     (
-        events.observe(seen, F.count_if(~F.col("_ok")).alias("undecodable"))
-        .withColumnRenamed("_ok", "decoded")
+        events.observe(seen, F.count_if(~F.col("decoded")).alias("undecodable"))
         .write.mode("errorifexists")
         .partitionBy("decoded")
         .parquet(target)
     )
     log.info("%s: %d undecodable messages set aside in %s/decoded=false", table, seen.get["undecodable"], target)
-    return spark.read.parquet(target).where(F.col("decoded") == F.lit("true")).select(*columns)
+    return spark.read.schema(events.schema).parquet(target).where("decoded").select(*columns)
 
 
 def decode_click_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,11 +371,16 @@ def page_click_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _finish(query, purpose: str) -> None:
     """Wait for a draining stream, raise its failure, and log what its decoding set aside."""
-    query.awaitTermination()
+    batches = {}
+    ended = False
+    while not ended:
+        # Spark keeps the latest updates only, so they are gathered on the way.
+        ended = query.awaitTermination(2)
+        batches.update((progress.batchId, progress) for progress in query.recentProgress)
     if query.exception() is not None:
         raise query.exception()
     undecodable = messages = 0
-    for progress in query.recentProgress:
+    for progress in batches.values():
         for metrics in (progress.observedMetrics or {}).values():
             undecodable += int(metrics["undecodable"] or 0)
             messages += int(metrics["messages"] or 0)
@@ -448,7 +453,7 @@ def stream_spend_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_click_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = consumers.page_click_totals(_topic_stream(spark, data_dir, "click_messages"))
     store = _drain_counters(spark, totals, "key", "clicks", "page-click-arrays")
-    current = counters.read_counters(spark, store, "click[0-9]*")
+    current = counters.read_counters(spark, store, "click[0-9]*").withColumn("value", F.col("value").cast(LongType()))
     return dashboard.counter_arrays(current.select("key", F.col("value").cast(LongType()).alias("value")))
 
 
@@ -487,9 +492,10 @@ def _drain_running(spark: SparkSession, events: DataFrame, key: str, value, tota
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    schema = f"partition int, offset bigint, {key} string, total {total_type.simpleString()}"
     if not counters.path_exists(spark, out):
-        return spark.createDataFrame([], f"partition int, offset bigint, {key} string, total {total_type.simpleString()}")
-    return running.read_running_totals(spark, out, _EVENT_ID, key).select(
+        return spark.createDataFrame([], schema)
+    return running.read_running_totals(spark, out, _EVENT_ID, key, schema).select(
         "partition", "offset", key, F.col("total").cast(total_type).alias("total")
     )
 

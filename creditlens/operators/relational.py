@@ -13,27 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def filter_positive(df: DataFrame, column: str) -> DataFrame:
-    """Rows with ``column > 0``; nulls drop out."""
-    return df.where(F.col(column) > 0)
-
-
-def filter_not_null(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.col(c).isNotNull()
-    return df.where(cond)
-
-
-def filter_on_total(totals: DataFrame, column: str, minimum) -> DataFrame:
-    """Strict threshold on an aggregate, as ``HAVING total > minimum``."""
-    return totals.where(F.col(column) > F.lit(minimum))
-
-
-def filter_equals(df: DataFrame, column: str, value) -> DataFrame:
-    return df.where(F.col(column) == F.lit(value))
-
-
 def join_users(facts: DataFrame, users: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Inner equi-join on uid with the named user columns.
 
@@ -57,12 +36,6 @@ def exclude_users(users: DataFrame, *facts: DataFrame) -> DataFrame:
     return out
 
 
-def sum_by(df: DataFrame, keys: Sequence[str], value: Column | str, name: str) -> DataFrame:
-    """``sum(value)`` per group; null when every value of a group is null."""
-    value = F.col(value) if isinstance(value, str) else value
-    return df.groupBy(*keys).agg(F.sum(value).alias(name))
-
-
 def order_nulls_last(columns: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in columns]
 
@@ -76,22 +49,3 @@ def earliest_rows(df: DataFrame, order: Sequence[str], n: int | None) -> DataFra
     """
     ordered = df.orderBy(*order_nulls_last(order))
     return ordered if n is None else ordered.limit(n)
-
-
-def union_labelled(frames: dict[str, DataFrame], label: str = "label") -> DataFrame:
-    """Distinct union of frames, each tagged with its own label."""
-    tagged = [df.withColumn(label, F.lit(name)) for name, df in frames.items()]
-    out = tagged[0]
-    for df in tagged[1:]:
-        out = out.unionByName(df, allowMissingColumns=True)
-    return out.distinct()
-
-
-def preview_rows(df: DataFrame, n: int = 10) -> DataFrame:
-    """``n`` rows for a look at a result, in a fixed order so the preview is repeatable."""
-    return df.orderBy(*order_nulls_last(df.columns)).limit(n)
-
-
-def sorted_axis(df: DataFrame, column: str) -> DataFrame:
-    """Sorted distinct non-null values of a report axis."""
-    return df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column)

@@ -28,14 +28,14 @@ def click_to_loan_conversion(clicks: DataFrame, loans: DataFrame, days: int = 7)
     )
     borrowed = (
         loans.where(F.col("uid").isNotNull() & F.col("loan_time").isNotNull())
-        .select("uid", "loan_time")
-        .distinct()
-        .select("uid", "loan_time", F.explode(F.sequence(F.lit(0), F.lit(days))).alias("back"))
-        .withColumn("day", F.date_sub(F.to_date("loan_time"), F.col("back")))
+        .groupBy("uid", F.to_date("loan_time").alias("loan_day"))
+        .agg(F.min("loan_time").alias("first_loan"), F.max("loan_time").alias("last_loan"))
+        .withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days))))
+        .withColumn("day", F.date_sub("loan_day", F.col("back")))
     )
-    window_start = F.col("loan_time") - F.expr(f"INTERVAL {days} DAYS")
+    window_start = F.col("first_loan") - F.expr(f"INTERVAL {days} DAYS")
     qualifies = (
-        F.when(F.col("back") == 0, F.col("first_click") <= F.col("loan_time"))
+        F.when(F.col("back") == 0, F.col("first_click") <= F.col("last_loan"))
         .when(F.col("back") == days, F.col("last_click") >= window_start)
         .otherwise(F.lit(True))
     )
@@ -43,7 +43,7 @@ def click_to_loan_conversion(clicks: DataFrame, loans: DataFrame, days: int = 7)
     # left join keeps visitors without loans, so one pass over the per-day
     # clicks gives both counts.
     hits = per_day.join(borrowed, ["uid", "day"], "left").select(
-        "uid", "pid", (F.col("loan_time").isNotNull() & qualifies).cast("int").alias("hit")
+        "uid", "pid", (F.col("last_loan").isNotNull() & qualifies).cast("int").alias("hit")
     )
     per_visitor = hits.groupBy("uid", "pid").agg(F.max("hit").alias("hit"))
     return (

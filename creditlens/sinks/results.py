@@ -31,6 +31,9 @@ _TAGGED_ON_DISK = StructType(
 )
 
 
+_RUNS = "type string, run string"
+
+
 def _run_id() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
 
@@ -84,11 +87,21 @@ def no_discount_no_loan_rows(counts: DataFrame) -> DataFrame:
     return to_tagged(counts.select("age", "sex", "count_value"), TAGS["no_discount_no_loan"])
 
 
+def _runs_path(target: str) -> str:
+    return f"{target.rstrip('/')}_runs"
+
+
+def _record_run(spark: SparkSession, tags: list[str], run: str, target: str) -> None:
+    """Note beside the table that a run is complete: one without rows replaces earlier rows, too."""
+    spark.createDataFrame([(tag, run) for tag in tags], _RUNS).coalesce(1).write.mode("append").parquet(_runs_path(target))
+
+
 def write_tagged_results(df: DataFrame, tag: str, target: str) -> str:
     """Store one analysis under ``tag``; returns the run id. Write errors propagate."""
     run = _run_id()
     rows = to_tagged(df, tag).drop("type")
     rows.write.mode("errorifexists").parquet(f"{target.rstrip('/')}/type={tag}/run={run}")
+    _record_run(df.sparkSession, [tag], run, target)
     return run
 
 
@@ -100,6 +113,7 @@ def write_tagged_results_together(frames: dict[str, DataFrame], target: str) ->
     for t in tagged[1:]:
         rows = rows.unionByName(t)
     rows.withColumn("run", F.lit(run)).write.mode("append").partitionBy("type", "run").parquet(target)
+    _record_run(rows.sparkSession, list(frames), run, target)
     return run
 
 
@@ -108,10 +122,8 @@ def read_tagged_results(spark: SparkSession, target: str, tag: str | None = None
     stored = spark.read.schema(_TAGGED_ON_DISK).parquet(target)
     if tag is not None:
         stored = stored.where(F.col("type") == F.lit(tag))
-    latest = F.max("run").over(Window.partitionBy("type"))
-    return stored.withColumn("_latest", latest).where(F.col("run") == F.col("_latest")).select(
-        *[f.name for f in schemas.TAGGED_RESULTS.fields]
-    )
+    latest = spark.read.schema(_RUNS).parquet(_runs_path(target)).groupBy("type").agg(F.max("run").alias("run"))
+    return stored.join(latest, ["type", "run"], "left_semi").select(*[f.name for f in schemas.TAGGED_RESULTS.fields])
 
 
 def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = None, batchsize: int = 1000) -> None:

@@ -32,9 +32,11 @@ def load_catalog_table(spark: SparkSession, df: DataFrame, table: str, location_
     qualified = f"{database}.{table}"
     if not spark.catalog.databaseExists(database):
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location_root.rstrip('/')}/{database}.db'")
-    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
     location = f"{location_root.rstrip('/')}/{table}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").format("parquet").option("path", location).saveAsTable(qualified)
+    # The old table stays readable until the new files are complete.
+    df.write.mode("errorifexists").parquet(location)
+    spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+    spark.catalog.createTable(qualified, path=location, source="parquet", schema=df.schema)
     return qualified
 
 

@@ -30,20 +30,14 @@ MESSAGE_ID = ["partition", "offset"]
 _DIGITS = r"^[0-9]+$"
 
 
-def unique_messages(messages: DataFrame, within: str | None = None) -> DataFrame:
+def unique_messages(messages: DataFrame) -> DataFrame:
     """One row per ``(partition, offset)``; copies of a message are identical rows.
 
-    On a batch, Spark plans this as an aggregate with a map-side step, so even
-    a message copied millions of times is collapsed before the shuffle. On a
-    stream the seen ids are kept in the state store for all time (exact).
-    ``within`` (for example ``"2 days"``) bounds that state instead: ids are
-    forgotten once ``msg_time`` falls that far behind the newest message, and
-    messages arriving later than that are dropped as late, so use it only when
-    copies and stragglers are known to arrive within the interval.
+    A batch drops equal rows, which Spark aggregates by hash and collapses
+    before the shuffle even for a message copied millions of times. On a stream
+    the seen ids are kept in the state store for all time.
     """
-    if within is None:
-        return messages.dropDuplicates(MESSAGE_ID)
-    return messages.withWatermark("msg_time", within).dropDuplicatesWithinWatermark(MESSAGE_ID)
+    return messages.dropDuplicates(MESSAGE_ID) if messages.isStreaming else messages.distinct()
 
 
 def time_text(c: Column) -> Column:

@@ -30,6 +30,12 @@ from pyspark.sql.types import DecimalType, LongType, StringType, StructField, St
 from creditlens.functions.columns import matches_glob
 
 
+# Counts and amounts are stored alike, so every reader knows the type beforehand.
+STORED = StructType(
+    [StructField("key", StringType()), StructField("value", DecimalType(38, 10)), StructField("batch_id", LongType())]
+)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -48,7 +54,7 @@ def write_counters(batch: DataFrame, batch_id: int, store: str, key: str, value:
     """Append one micro-batch's changed totals as absolute values."""
     v = F.col(value) if transform is None else transform(F.col(value))
     (
-        batch.select(F.col(key).alias("key"), v.alias("value"))
+        batch.select(F.col(key).alias("key"), v.cast(DecimalType(38, 10)).alias("value"))
         .withColumn("batch_id", F.lit(batch_id).cast(LongType()))
         .write.mode("append")
         .partitionBy("batch_id")
@@ -72,42 +78,41 @@ def counter_writer(
     return write
 
 
-def _latest_snapshot(spark: SparkSession, store: str) -> tuple[int, str] | None:
+def _latest_snapshot(spark: SparkSession, store: str, before: int | None = None) -> tuple[int, str] | None:
+    """The newest complete snapshot, of those that hold only batches before ``before``."""
     root = f"{store.rstrip('/')}_snapshots"
     if not path_exists(spark, root):
         return None
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(root)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    best = None
+    found = []
     for status in fs.listStatus(hpath):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith("upto=") and path_exists(spark, f"{root}/{name}/_SUCCESS"):
+        if status.isDirectory() and name.startswith("upto="):
             upto = int(name[len("upto="):].split(".")[0])
-            if best is None or upto > best[0]:
-                best = (upto, f"{root}/{name}")
-    return best
+            if before is None or upto < before:
+                found.append((upto, f"{root}/{name}"))
+    return next((s for s in sorted(found, reverse=True) if path_exists(spark, f"{s[1]}/_SUCCESS")), None)
+
 
+def _stored(spark: SparkSession, store: str, before: int | None = None) -> DataFrame:
+    """Stored ``(key, value, batch_id)`` rows: the newest snapshot plus the batches after it.
 
-def _stored(spark: SparkSession, store: str, before: int | None = None) -> DataFrame | None:
-    """Stored ``(key, value, batch_id)`` rows: the newest snapshot plus the batches after it."""
-    parts = []
-    snapshot = _latest_snapshot(spark, store)
-    if snapshot is not None and (before is None or snapshot[0] < before):
-        parts.append(spark.read.parquet(snapshot[1]).select("key", "value", "batch_id"))
+    The schema is declared: a store whose batches were all empty has no file to infer it from.
+    """
+    rows = spark.createDataFrame([], STORED)
+    snapshot = _latest_snapshot(spark, store, before)
+    if snapshot is not None:
+        rows = spark.read.schema(STORED).parquet(snapshot[1])
     if path_exists(spark, store):
-        rows = spark.read.parquet(store)
-        if snapshot is not None and (before is None or snapshot[0] < before):
-            rows = rows.where(F.col("batch_id") > F.lit(snapshot[0]))
+        later = spark.read.schema(STORED).parquet(store)
+        if snapshot is not None:
+            later = later.where(F.col("batch_id") > snapshot[0])
         if before is not None:
-            rows = rows.where(F.col("batch_id") < F.lit(before))
-        parts.append(rows.select("key", "value", F.col("batch_id").cast(LongType()).alias("batch_id")))
-    if not parts:
-        return None
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            later = later.where(F.col("batch_id") < before)
+        rows = rows.unionByName(later) if snapshot is not None else later
+    return rows
 
 
 def read_counters(spark: SparkSession, store: str, glob: str | None = None) -> DataFrame:
@@ -116,9 +121,6 @@ def read_counters(spark: SparkSession, store: str, glob: str | None = None) -> D
     A key's current value is the one written by the highest batch id.
     """
     stored = _stored(spark, store)
-    if stored is None:
-        empty = StructType([StructField("key", StringType()), StructField("value", LongType())])
-        return spark.createDataFrame([], empty)
     if glob is not None:
         stored = stored.where(matches_glob(F.col("key"), glob))
     return stored.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
@@ -148,9 +150,6 @@ def compact_counters(spark: SparkSession, store: str, upto: int) -> str:
 def read_counters_before(spark: SparkSession, store: str, batch_id: int) -> DataFrame:
     """Values of every counter as they stood after the batches before ``batch_id``."""
     stored = _stored(spark, store, before=batch_id)
-    if stored is None:
-        empty = StructType([StructField("key", StringType()), StructField("value", DecimalType(38, 10))])
-        return spark.createDataFrame([], empty)
     return stored.groupBy("key").agg(F.max_by("value", "batch_id").alias("value"))
 
 

@@ -55,15 +55,17 @@ def running_totals(
     per_bucket = df.groupBy(key, "_b").agg(F.sum("_v").alias("_bt"))
     earlier = Window.partitionBy(key).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     shifts = per_bucket.select(key, "_b", F.coalesce(F.sum("_bt").over(earlier), F.lit(0)).alias("_shift"))
-    out = local.join(shifts, [key, "_b"])
     # Each part is cast to the total's type first: adding wide decimals would
     # otherwise cost scale (38 digits of precision are all Spark keeps).
-    total = F.col("_local").cast(total_type) + F.col("_shift").cast(total_type)
+    shift = F.col("_shift").cast(total_type)
     if initial is not None:
+        # Starting totals meet one row per key and bucket, never the events.
         seeds = initial.select(F.col(initial.columns[0]).alias(key), F.col(initial.columns[1]).alias("_seed"))
-        out = out.join(seeds, key, "left")
-        total = total + F.coalesce(F.col("_seed").cast(total_type), F.lit(0).cast(total_type))
-    return out.withColumn("total", total.cast(total_type)).drop("_v", "_b", "_local", "_shift", "_seed")
+        shifts = shifts.join(seeds, key, "left")
+        shift = shift + F.coalesce(F.col("_seed").cast(total_type), F.lit(0).cast(total_type))
+    shifts = shifts.select(key, "_b", shift.cast(total_type).alias("_shift"))
+    total = F.col("_local").cast(total_type) + F.col("_shift")
+    return local.join(shifts, [key, "_b"]).withColumn("total", total.cast(total_type)).drop("_v", "_b", "_local", "_shift")
 
 
 def _cumulate(kind: str):
@@ -198,6 +200,9 @@ def running_totals_writer(
     return process
 
 
-def read_running_totals(spark, out_path: str, ids: Sequence[str], key: str) -> DataFrame:
-    """Rows written by :func:`running_totals_writer`, one per event."""
-    return spark.read.parquet(out_path).dropDuplicates(list(ids)).select(*ids, key, "total")
+def read_running_totals(spark, out_path: str, ids: Sequence[str], key: str, schema: str | None = None) -> DataFrame:
+    """Rows written by :func:`running_totals_writer`, one per event.
+
+    With a ``schema`` the folder may hold no rows at all.
+    """
+    return (spark.read.schema(schema) if schema else spark.read).parquet(out_path).dropDuplicates(list(ids)).select(*ids, key, "total")

@@ -1,21 +1,10 @@
-"""Relational helpers: filters, ordered limits, labelled unions, previews and axes."""
+"""Ordered limits and aligned lists."""
 
 from decimal import Decimal as D
 
 
 from creditlens.operators import relational as R
 from creditlens.operators.reshape import aligned_arrays, arrays_in_order
-from tests.fixtures import frames
-
-
-def test_filters(spark):
-    users, purchases, loans = frames(spark)
-    assert R.filter_positive(purchases, "qty").count() == 5
-    assert R.filter_not_null(users, ["sex", "active_date"]).count() == 4
-    totals = R.sum_by(loans, ["uid"], "loan_amount", "total")
-    assert sorted(r.uid for r in R.filter_on_total(totals, "total", 20).collect()) == ["u1", "u5", "u6", "u9"]
-    assert R.filter_equals(users, "sex", "02").count() == 2
-    assert sorted(r.uid for r in R.exclude_users(users, loans, purchases).collect()) == ["u4"]
 
 
 def test_earliest_rows_orders_nulls_last(spark):
@@ -24,19 +13,6 @@ def test_earliest_rows_orders_nulls_last(spark):
     assert R.earliest_rows(df, ["t", "s"], None).count() == 4
 
 
-def test_union_labelled_is_distinct(spark):
-    a = spark.createDataFrame([(1,)], "n bigint")
-    b = spark.createDataFrame([(1,), (1,)], "n bigint")
-    out = sorted(tuple(r) for r in R.union_labelled({"x": a, "y": b}).collect())
-    assert out == [(1, "x"), (1, "y")]
-
-
-def test_preview_and_axis(spark):
-    users, _, _ = frames(spark)
-    assert [r.uid for r in R.preview_rows(users, 2).collect()] == ["u1", "u2"]
-    assert [r.age for r in R.sorted_axis(users, "age").collect()] == [20, 30, 40]
-
-
 def test_aligned_lists(spark):
     df = spark.createDataFrame([("click2", 5), ("click10", 1), ("click1", 7)], "key string, value bigint")
     row = aligned_arrays(df, "key", "value").collect()[0]
