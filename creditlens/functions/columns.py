@@ -75,7 +75,8 @@ def fixed_decimals_text(c, decimals: int) -> Column:
         return F.when(r.isNotNull(), digits)
     # Narrow types keep the product exact: (decimals+1, decimals) x (decimals+1, 0).
     scale = F.lit(10**decimals).cast(DecimalType(decimals + 1, 0))
-    fraction = ((a - whole).cast(DecimalType(decimals + 1, decimals)) * scale).cast(DecimalType(38, 0)).cast("string")
+    # The remainder by one keeps every decimal; a difference of wide decimals would not.
+    fraction = ((a % F.lit(1).cast(DecimalType(1, 0))).cast(DecimalType(decimals + 1, decimals)) * scale).cast(DecimalType(38, 0)).cast("string")
     return F.when(r.isNotNull(), F.concat(digits, F.lit("."), F.lpad(fraction, decimals, "0")))
 
 
