@@ -26,6 +26,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,7 @@ from creditlens.llm.common import read_table, record_batch, text_bytes
 from creditlens.session import new_work_dir
 
 _BLOCK_IDS = 1 << 20  # Ids after which a block ends; a longer document has a block of its own.
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 1_000_000
 _SCHEMA = (
     "part int, part_start long, n_ids long, doc_ids binary, lengths binary, vocabulary binary, control binary, data binary"
 )
@@ -77,47 +78,32 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return values
 
 
-class WordEncoder:
-    """Token ids of texts, encoding every distinct word once.
+class WordEncoder(dict):
+    """Token ids of words as bytes, encoded when a word is first looked up.
 
     Works for tokenizers that drop white space, where the ids of a text are those
-    of its words in turn.
+    of its words in turn. When the words fill half of the cache, they become its
+    older half: words still in use move over from there, the others make room.
     """
 
     def __init__(self, tokenizer_json: str):
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.mark = special[0].encode() if special else None
-        self.mark_id = self.tokenizer.token_to_id(special[0]) if special else None
-        self.ids: dict[bytes, bytes] = {}
-
-    def _one(self, text: bytes) -> bytes:
-        return np.array(self.tokenizer.encode(text.decode(), add_special_tokens=False).ids, "<u4").tobytes()
-
-    def _learn(self, words: set[bytes]) -> None:
-        """Encode those of a document's words that are unknown, all but a few in one call."""
-        if len(self.ids) > _CACHED_WORDS:
-            self.ids.clear()
-        new = [w for w in words if w not in self.ids]
-        if self.mark is None:
-            self.ids.update((w, self._one(w)) for w in new)
-            return
-        # A special token between the words shows where the ids of each one end.
-        plain = [w for w in new if self.mark not in w]
-        data, start = self._one(self.mark.join([*plain, b""])), 0
-        for word, end in zip(plain, (np.flatnonzero(np.frombuffer(data, "<u4") == self.mark_id) * 4).tolist()):
-            self.ids[word] = data[start:end]
-            start = end + 4
-        self.ids.update((w, self._one(w)) for w in new if self.mark in w)
+        self.older: dict[bytes, bytes] = {}
+
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            ids = pack_ids(f"<{len(found)}I", *found)
+        if len(self) >= _CACHED_WORDS // 2:
+            self.older = dict(self)
+            self.clear()
+        self[word] = ids
+        return ids
 
     def encode(self, text: bytes) -> np.ndarray:
-        words = text.split()
-        try:
-            data = b"".join(map(self.ids.__getitem__, words))
-        except KeyError:
-            self._learn(set(words))
-            data = b"".join(map(self.ids.__getitem__, words))
-        return np.frombuffer(data, "<u4")
+        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
 
 
 _encoders: dict[int, WordEncoder] = {}

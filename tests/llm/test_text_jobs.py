@@ -213,3 +213,18 @@ def test_automaton_scores_like_the_counts(spark, docs, rows, order):
         expected = sum(np.log10(p(tuple(padded[j : j + order]))) for j in range(len(own)))
         assert out[i].score == pytest.approx(expected, rel=1e-9)
         assert (out[i].n_tokens, out[i].train_tokens) == (len(own), total)
+
+
+def test_word_encoder_with_a_full_cache_gives_the_ids_of_whole_texts(monkeypatch, rows):
+    monkeypatch.setattr(token_files, "_CACHED_WORDS", 20)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.WordEncoder(file.read())
+    for text in [t or "" for _, t, *_ in rows] + ["It's <|endoftext|>here 12\u00a034 e\u0301t\u00e9"]:
+        assert encoder.encode(text.encode()).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert len(encoder) <= 10 and len(encoder.older) <= 10
+
+
+def test_quality_features_of_a_word_do_not_depend_on_its_neighbours():
+    found = lambda text: sorted(b for buckets, _ in quality._features(text) for b in buckets.tolist())
+    assert found(b"one  two\n") == sorted(found(b"one") + found(b"two")) and found(b" \n") == found(b"") == []
+    assert [n for _, n in quality._features(b"a b b b c")] == [2]
