@@ -70,7 +70,8 @@ def _document_frequencies(docs: DataFrame) -> tuple[int, np.ndarray]:
 def _sampled(docs: DataFrame, per_language: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
     """Language, buckets and term frequencies of about ``per_language`` documents of each language."""
     sizes = docs.groupBy("lang").count()
-    chosen = docs.join(sizes, "lang").where(
+    # One row for each language, as in the model itself.
+    chosen = docs.join(F.broadcast(sizes), "lang").where(
         F.expr("pmod(xxhash64(doc_id, 'sample'), 1000000007) / 1000000007") < per_language / F.col("count")
     )
     schema = pa.schema([("lang", pa.string()), ("buckets", pa.binary()), ("shares", pa.binary())])
