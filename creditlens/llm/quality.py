@@ -7,7 +7,7 @@ probability of either label. Vectors and layer are trained together by
 stochastic gradient descent on a bounded, labelled sample.
 
 Scoring needs no vectors: the layer applied to a mean is the mean of the layer
-applied to each feature, so every distinct word has one number that is added up.
+applied to each feature, so every feature has one number that is added up.
 """
 
 from __future__ import annotations
@@ -25,43 +25,51 @@ from creditlens.llm.common import in_fold, read_table, record_batch, text_bytes
 
 _BITS = 16
 _REPEAT = 1 << _BITS  # The feature of a word that repeats the one before it.
+_REPEAT_WEIGHT = 10
 _BIAS = _REPEAT + 1  # A feature that every document has once.
 _FEATURES = _BIAS + 1
-_CACHED_WORDS = 400_000
+_STEP = 1 << 20  # Bytes of a long text that are taken at a time; a word across the edge counts as two.
 
 
-def word_features(word: bytes) -> list[int]:
-    """Buckets of the word and of its n-grams of two to four bytes, edges marked. Case counts.
+def _features(text: bytes) -> Iterator[tuple[np.ndarray, int]]:
+    """Buckets of the words and of their n-grams of two to four bytes, and the number of repeated words.
 
-    Words beyond 40 bytes are seen through their first and last 20.
+    Case counts. The spaces around a word belong to its n-grams and mark its edges.
     """
-    if len(word) > 40:
-        word = word[:20] + word[-20:]
-    marked = b"<" + word + b">"
-    grams = [marked, *(marked[i : i + n] for n in (2, 3, 4) for i in range(len(marked) - n + 1))]
-    return [crc32(g) & (_REPEAT - 1) for g in grams]
+    for start in range(0, len(text), _STEP):
+        words = text[start : start + _STEP].split()
+        if not words:
+            continue
+        whole = np.fromiter(map(crc32, words), np.uint32, len(words))
+        codes = np.frombuffer(b" %b " % b" ".join(words), np.uint8).astype(np.uint32)
+        inside = codes != 32
+        two = codes[:-1] << 8 | codes[1:]
+        three = two[:-1] << 8 | codes[2:]
+        four = three[:-1] << 8 | codes[3:]
+        # N-grams with a space in the middle belong to two words.
+        hashes = np.concatenate([whole, two, three[inside[1:-1]], four[inside[1:-2] & inside[2:-1]]])
+        yield hashes * np.uint32(0x9E3779B1) >> np.uint32(32 - _BITS), int((whole[1:] == whole[:-1]).sum())
 
 
 def _counts(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     """Features of a text and the share of each."""
-    words = text.split()
     total = np.zeros(_FEATURES)
-    known: dict[bytes, int] = {}
-    for word in words:
-        known[word] = known.get(word, 0) + 1
-    for word, n in known.items():
-        np.add.at(total, word_features(word), n)
-    total[_REPEAT] = sum(map(bytes.__eq__, words, words[1:])) * 10
+    for buckets, repeats in _features(text):
+        total += np.bincount(buckets, minlength=_FEATURES)
+        total[_REPEAT] += repeats * _REPEAT_WEIGHT
     total[_BIAS] = 1
     used = np.flatnonzero(total)
     return used, total[used] / total.sum()
 
 
-def _sampled(labelled: DataFrame, per_label: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
-    sizes = labelled.groupBy("label").count()
-    chosen = labelled.join(F.broadcast(sizes), "label").where(
-        F.expr("pmod(xxhash64(doc_id, 'sample'), 1000000007) / 1000000007") < per_label / F.col("count")
-    )
+def _sampled(docs: DataFrame, labels: DataFrame, sizes: dict[int, int], per_label: int) -> list[tuple[int, np.ndarray, np.ndarray]]:
+    """Label, features and shares of about ``per_label`` documents of each label.
+
+    The sample is drawn from the labels, so no text is shuffled to find it.
+    """
+    share = F.when(F.col("label") == 1, per_label / sizes[1]).otherwise(per_label / sizes[0])
+    drawn = labels.where(F.expr("pmod(xxhash64(doc_id, 'sample'), 1000000007) / 1000000007") < share)
+    chosen = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     schema = pa.schema([("label", pa.int32()), ("at", pa.binary()), ("shares", pa.binary())])
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,41 +96,34 @@ class QualityModel:
         schema = pa.schema([("doc_id", pa.int64()), ("score", pa.float64())])
 
         def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known: dict[bytes, complex] = {}
             for batch in batches:
                 scores = []
                 for text in batch.column(1):
-                    words = text.as_py().split()
-                    if len(known) > _CACHED_WORDS:
-                        known.clear()
-                    for word in set(words):
-                        if word not in known:
-                            at = word_features(word)
-                            # Log-odds and number of features, added up together.
-                            known[word] = complex(features[at].sum(), len(at))
-                    repeats = sum(map(bytes.__eq__, words, words[1:])) * 10
-                    total = sum(map(known.__getitem__, words), complex(features[_BIAS] + repeats * features[_REPEAT], 1 + repeats))
-                    scores.append(float(1 / (1 + np.exp(-(total.real / total.imag + prior)))))
+                    total, count = features[_BIAS], 1
+                    for buckets, repeats in _features(text.as_py()):
+                        total += features[buckets].sum() + repeats * _REPEAT_WEIGHT * features[_REPEAT]
+                        count += len(buckets) + repeats * _REPEAT_WEIGHT
+                    scores.append(float(1 / (1 + np.exp(-(total / count + prior)))))
                 yield record_batch(schema, doc_id=batch.column(0), score=scores)
 
         return docs.select("doc_id", text_bytes().alias("text")).mapInArrow(rate, "doc_id long, score double")
 
 
 def train_quality_model(
-    labelled: DataFrame, per_label: int = 1500, dimensions: int = 16, rate: float = 2.0, epochs: int = 6, seed: int = 0
+    docs: DataFrame, labels: DataFrame, per_label: int = 1500, dimensions: int = 16, rate: float = 2.0, epochs: int = 6, seed: int = 0
 ) -> QualityModel:
-    """Learn from ``doc_id``, ``text`` and ``label`` (0 or 1; other rows are left out).
+    """Learn from ``doc_id, text`` and the labels ``doc_id, label`` (0 or 1; other rows are left out).
 
     ``per_label`` bounds the sampled documents of each label. The scores are
     corrected for the labels' true shares. With fewer than two labels every
     document gets the share of label 1.
     """
-    labelled = labelled.where("label IN (0, 1)")
-    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    labels = labels.where("label IN (0, 1)").select("doc_id", "label").distinct()
+    sizes = {r["label"]: r["count"] for r in labels.groupBy("label").count().collect()}
     prior = float(np.log((sizes.get(1, 0) + 1) / (sizes.get(0, 0) + 1)))
     if len(sizes) < 2:
         return QualityModel(np.zeros(_FEATURES), prior)
-    rows = _sampled(labelled, per_label)
+    rows = _sampled(docs, labels, sizes, per_label)
     random = np.random.default_rng(seed)
     vectors = random.uniform(-1, 1, (_FEATURES, dimensions)) / dimensions
     layer = np.zeros((dimensions, 2))
@@ -147,5 +148,5 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").cast("int").alias("label"))
     held_out = in_fold("doc_id", 4, 2)
-    scores = train_quality_model(docs.join(labels.where(~held_out), "doc_id")).score(docs)
+    scores = train_quality_model(docs, labels.where(~held_out)).score(docs)
     return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))

@@ -175,7 +175,8 @@ def test_language_is_recognised_on_held_out_texts(docs, spark, empty):
 def test_quality_on_held_out_texts(spark, docs):
     texts = lambda seeds: [(2 * i + good, text_of("en", 40, i) if good else text_of("en", 40, i).replace(" ", "$$$ "), good) for i in seeds for good in (0, 1)]
     schema = "doc_id long, text string, label int"
-    model = quality.train_quality_model(spark.createDataFrame(texts(range(80)), schema))
+    known = spark.createDataFrame(texts(range(80)), schema)
+    model = quality.train_quality_model(known, known)
     held_out = spark.createDataFrame(texts(range(100, 130)), schema)
     scores = model.score(held_out).join(held_out, "doc_id").groupBy("label").agg(F.min("score"), F.max("score")).collect()
     low, high = sorted(scores, key=lambda r: r.label)
