@@ -61,14 +61,22 @@ def monthly_loan_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_user.monthly_loan_totals(loans)
 
 
-def borrowers_outspending_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+def borrowers_outspending_loans(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """With a ``target``, the list is also appended to the per-user result table there."""
     purchases, loans = _load(spark, data_dir, "purchases", "loans")
-    return per_user.borrowers_outspending_loans(purchases, loans)
+    users = per_user.borrowers_outspending_loans(purchases, loans)
+    if target:
+        results.append_user_results(users, target)
+    return users
 
 
-def zero_discount_zero_loan_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def zero_discount_zero_loan_users(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """With a ``target``, the list is also appended to the per-user result table there."""
     purchases, loans = _load(spark, data_dir, "purchases", "loans")
-    return per_user.zero_discount_zero_loan_users(purchases, loans)
+    users = per_user.zero_discount_zero_loan_users(purchases, loans)
+    if target:
+        results.append_user_results(users, target, "discount_sum")
+    return users
 
 
 # ---- segments --------------------------------------------------------------------
@@ -84,14 +92,22 @@ def spend_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.spend_by_age(users, purchases)
 
 
-def loan_stats_by_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+def loan_stats_by_age_sex(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """With a ``target``, the statistics also replace those in the tagged result table there."""
     users, loans = _load(spark, data_dir, "users", "loans")
+    if target:
+        stats = segments.loan_stats_by_age_sex(users, loans, exact_mean=True)
+        results.write_tagged_results(results.loan_stats_rows(stats), results.TAGS["loan_stats"], target)
     return segments.loan_stats_by_age_sex(users, loans)
 
 
-def no_discount_no_loan_by_age_sex(spark: SparkSession, data_dir: str) -> DataFrame:
+def no_discount_no_loan_by_age_sex(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """With a ``target``, the counts also replace those in the tagged result table there."""
     users, purchases, loans = _load(spark, data_dir, "users", "purchases", "loans")
-    return segments.no_discount_no_loan_by_age_sex(users, purchases, loans)
+    counts = segments.no_discount_no_loan_by_age_sex(users, purchases, loans)
+    if target:
+        results.write_tagged_results(results.no_discount_no_loan_rows(counts), results.TAGS["no_discount_no_loan"], target)
+    return counts
 
 
 def plannum_mix_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +123,13 @@ def ledger_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- activation --------------------------------------------------------------------
 
 
-def borrowers_after_activation(spark: SparkSession, data_dir: str) -> DataFrame:
+def borrowers_after_activation(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """With a ``target``, the counts also replace those in the tagged result table there."""
     users, loans = _load(spark, data_dir, "users", "loans")
-    return activation.borrowers_after_activation(users, loans)
+    counts = activation.borrowers_after_activation(users, loans)
+    if target:
+        results.write_tagged_results(results.activation_rows(counts), results.TAGS["activation"], target)
+    return counts
 
 
 def borrowers_after_activation_month_end(spark: SparkSession, data_dir: str) -> DataFrame:

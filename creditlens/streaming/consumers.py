@@ -28,7 +28,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from creditlens import schemas
 from creditlens.streaming.codec import decode_clicks, decode_orders, unique_messages
-from creditlens.streaming.counters import compact_every, counter_writer, read_counters_before, write_counters
+from creditlens.streaming.counters import (
+    compact_every,
+    counter_writer,
+    read_counters_before,
+    with_adaptive_plans,
+    write_counters,
+)
 
 DEFAULT_TRIGGER = {"processingTime": "10 seconds"}
 
@@ -133,6 +139,7 @@ def spend_by_age_writer(spark: SparkSession, users: DataFrame, store: str, compa
     totals stays a small read.
     """
 
+    @with_adaptive_plans
     def process(batch: DataFrame, batch_id: int) -> None:
         delta = spend_by_age_batch(batch, users)
         previous = read_counters_before(spark, store, batch_id).withColumnRenamed("value", "before")

@@ -50,6 +50,22 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def with_adaptive_plans(process: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
+    """Run a ``foreachBatch`` function with adaptive execution, which Spark turns off in a stream's session."""
+    name = "spark.sql.adaptive.enabled"
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        conf = batch.sparkSession.conf
+        before = conf.get(name)
+        conf.set(name, "true")
+        try:
+            process(batch, batch_id)
+        finally:
+            conf.set(name, before)
+
+    return run
+
+
 def write_counters(batch: DataFrame, batch_id: int, store: str, key: str, value: str, transform: Callable[[Column], Column] | None = None) -> None:
     """Append one micro-batch's changed totals as absolute values."""
     v = F.col(value) if transform is None else transform(F.col(value))

@@ -163,8 +163,9 @@ def running_totals_writer(
     A replayed batch reads the same earlier totals and writes the same rows
     and totals again; :func:`read_running_totals` drops the repeats.
     """
-    from creditlens.streaming.counters import compact_every, read_counters_before, write_counters
+    from creditlens.streaming.counters import compact_every, read_counters_before, with_adaptive_plans, write_counters
 
+    @with_adaptive_plans
     def process(batch: DataFrame, batch_id: int) -> None:
         before = read_counters_before(spark, store, batch_id).select(
             F.col("key").alias(key), F.col("value").cast(total_type).alias("_before")

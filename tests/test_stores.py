@@ -57,6 +57,34 @@ def test_a_rerun_without_rows_replaces_the_earlier_ones(spark, tmp_path):
     assert results.read_tagged_results(spark, target, "3").count() == 0
 
 
+def test_analyses_are_stored_where_the_caller_says(spark, sf0001, tmp_path):
+    lists, tagged = str(tmp_path / "lists"), str(tmp_path / "tagged")
+    stored = sum(job(spark, sf0001, lists).count() for job in (jobs.borrowers_outspending_loans, jobs.zero_discount_zero_loan_users))
+    assert results.read_user_results(spark, lists).count() == stored > 0
+    analyses = {"1": jobs.loan_stats_by_age_sex, "2": jobs.borrowers_after_activation, "3": jobs.no_discount_no_loan_by_age_sex}
+    for tag, job in analyses.items():
+        for _ in range(2):  # The second run replaces the first.
+            rows = job(spark, sf0001, tagged).count()
+        assert results.read_tagged_results(spark, tagged, tag).count() == rows > 0
+    together = jobs.tagged_results_table(spark, sf0001)
+    assert sorted(map(str, results.read_tagged_results(spark, tagged).collect())) == sorted(map(str, together.collect()))
+
+
+def test_micro_batches_are_planned_adaptively(spark, tmp_path):
+    name, seen = "spark.sql.adaptive.enabled", []
+    source = str(tmp_path / "numbers")
+    spark.range(20).repartition(2).write.parquet(source)
+
+    def process(batch, batch_id):
+        plan = batch.groupBy((F.col("id") % 3).alias("k")).count()._jdf.queryExecution().executedPlan().toString()
+        seen.append("AdaptiveSparkPlan" in plan)
+
+    numbers = spark.readStream.schema("id long").option("maxFilesPerTrigger", 1).parquet(source)
+    query = numbers.writeStream.foreachBatch(counters.with_adaptive_plans(process)).option("checkpointLocation", str(tmp_path / "at"))
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert seen == [True, True] and spark.conf.get(name) == "true"
+
+
 def test_a_load_that_fails_leaves_the_old_table(spark, tmp_path):
     name = load_catalog_table(spark, spark.range(3), "reloaded", str(tmp_path))
     broken = spark.range(2).select(F.raise_error(F.lit("unreadable")).cast("bigint").alias("id"))
