@@ -24,12 +24,14 @@ control, data  the coded ranks
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from struct import pack as pack_ids
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +41,9 @@ from creditlens.llm.common import read_table, record_batch, text_bytes
 from creditlens.session import new_work_dir
 
 _BLOCK_IDS = 1 << 20  # Ids after which a block ends; a longer document has a block of its own.
+_STRETCH_BYTES = 8_000_000  # Text that is cut into words at a time; a longer document is a stretch of its own.
 _CACHED_WORDS = 1_000_000
+_MARKS = string.punctuation.replace("'", "")  # An apostrophe can belong to the letters around it.
 _SCHEMA = (
     "part int, part_start long, n_ids long, doc_ids binary, lengths binary, vocabulary binary, control binary, data binary"
 )
@@ -78,23 +82,50 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return values
 
 
+def _cuts_after_letters(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer lower-cases words and parts their letters from the marks that follow.
+
+    No added token may begin with a letter, as it could reach across the cut.
+    """
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
+        return False
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str("Word,."))
+    added = tokenizer.get_added_tokens_decoder().values()
+    return [piece for piece, _ in pieces] == ["word", ",."] and not any(t.content[:1].isalpha() for t in added)
+
+
 class WordEncoder(dict):
     """Token ids of words as bytes, encoded when a word is first looked up.
 
     Works for tokenizers that drop white space, where the ids of a text are those
     of its words in turn. When the words fill half of the cache, they become its
     older half: words still in use move over from there, the others make room.
+
+    If the tokenizer parts letters from marks, ``Word,`` is put together from
+    ``word`` and ``,``. Plain lower-case letters need no normalising or cutting
+    and go straight to the tokenizer's model, which takes a third of the time.
+    Only such parts are kept, not the words put together from them.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
+        self.cuts = _cuts_after_letters(self.tokenizer)
         self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        letters = text.rstrip(_MARKS) if self.cuts else ""
+        plain = letters.lower().isalpha()
+        if plain and len(letters) < len(text):
+            return self[letters.encode()] + self[text[len(letters) :].encode()]
+        plain = plain and text.isascii()
+        if plain and not text.islower():
+            return self[word.lower()]
         ids = self.older.get(word)
         if ids is None:
-            found = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
+            found = [t.id for t in self.model.tokenize(text)] if plain else self.tokenizer.encode(text, add_special_tokens=False).ids
             ids = pack_ids(f"<{len(found)}I", *found)
         if len(self) >= _CACHED_WORDS // 2:
             self.older = dict(self)
@@ -102,8 +133,23 @@ class WordEncoder(dict):
         self[word] = ids
         return ids
 
-    def encode(self, text: bytes) -> np.ndarray:
-        return np.frombuffer(b"".join(map(self.__getitem__, text.split())), "<u4")
+    def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Token ids of each text. Every distinct word of a stretch of texts is looked up once."""
+        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // _STRETCH_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
+        for first, last in zip(cuts, cuts[1:]):
+            words = pc.ascii_split_whitespace(texts[first:last].cast(pa.string()))
+            coded = words.flatten().dictionary_encode()
+            known = [self[word] for word in coded.dictionary.cast(pa.binary()).to_pylist()]
+            lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
+            starts = np.cumsum(lengths) - lengths
+            order = coded.indices.to_numpy()
+            ends = np.r_[0, np.cumsum(lengths[order])]
+            shift = np.repeat(starts[order] - ends[:-1], lengths[order])
+            ids = np.frombuffer(b"".join(known), "<u4")[shift + np.arange(len(shift))]
+            offsets = words.offsets.to_numpy()
+            bounds = ends[offsets - offsets[0]].tolist()
+            yield from (ids[a:b] for a, b in zip(bounds, bounds[1:]))
 
 
 _encoders: dict[int, WordEncoder] = {}
@@ -153,9 +199,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         doc_ids: list[int] = []
         ids: list[np.ndarray] = []
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            for doc_id, found in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1))):
                 doc_ids.append(doc_id)
-                ids.append(np.concatenate([encoder.encode(text.as_py()), end]))
+                ids.append(np.concatenate([found, end]))
                 size += len(ids[-1])
                 if size >= _BLOCK_IDS:
                     yield _block(part, start, doc_ids, ids)

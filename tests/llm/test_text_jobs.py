@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -220,8 +221,11 @@ def test_word_encoder_with_a_full_cache_gives_the_ids_of_whole_texts(monkeypatch
     monkeypatch.setattr(token_files, "_CACHED_WORDS", 20)
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
         encoder = token_files.WordEncoder(file.read())
-    for text in [t or "" for _, t, *_ in rows] + ["It's <|endoftext|>here 12\u00a034 e\u0301t\u00e9"]:
-        assert encoder.encode(text.encode()).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    monkeypatch.setattr(token_files, "_STRETCH_BYTES", 1000)
+    odd = ["It's <|endoftext|>here 12\u00a034 e\u0301t\u00e9", "\u0130, I'LL (Don't) \u00c9t\u00e9!? x\u2014, e\u0301,", "a\x0bb\x1cc\x85d", " ,, "]
+    texts = [t or "" for _, t, *_ in rows] + odd
+    for text, ids in zip(texts, encoder.encode(pa.array([t.encode() for t in texts])), strict=True):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
     assert len(encoder) <= 10 and len(encoder.older) <= 10
 
 
