@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,13 @@ def text_bytes(column: str | Column = "text") -> Column:
     return whole_text(column).cast("binary")
 
 
+def stretches(texts: pa.Array, size: int) -> list[tuple[int, int]]:
+    """Cut an array of texts into ranges of about ``size`` bytes; a longer text is in a range of its own or ends one."""
+    filled = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // size
+    cuts = [0, *(np.flatnonzero(np.diff(filled)) + 1).tolist(), len(texts)]
+    return list(zip(cuts, cuts[1:])) if len(texts) else []
+
+
 def words_of(data: bytes) -> list[bytes]:
     """Lower-case A-Z and split at ASCII white space.
 

@@ -29,8 +29,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from creditlens.llm.common import read_table, stored, text_bytes, words_of
+from creditlens.llm.common import read_table, stored, stretches, text_bytes, words_of
 
+_BATCH_BYTES = 6_000_000  # Text whose n-grams are cut at a time, or one longer document.
 _PIECES = 3  # Fragments in which the overlap of a pair is counted.
 
 
@@ -49,6 +50,8 @@ def ngram_hashes(text: bytes, size: int) -> np.ndarray:
 
 _PIECE = "fragment int, doc_ids binary, sizes binary, counts binary, hashes binary"
 _PIECE_ARROW = pa.schema([("fragment", pa.int32())] + [(n, pa.binary()) for n in ("doc_ids", "sizes", "counts", "hashes")])
+_FOUND = _PIECE.replace("fragment", "part")
+_FOUND_ARROW = pa.schema([_PIECE_ARROW.field(0).with_name("part"), *list(_PIECE_ARROW)[1:]])
 _SHARED = "doc_id long, size long, shared array<long>"
 _SHARED_ARROW = pa.schema([("doc_id", pa.int64()), ("size", pa.int64()), ("shared", pa.list_(pa.int64()))])
 _NOBODY = np.iinfo(np.int64).min  # Stands for documents that already know that an n-gram is shared.
@@ -72,9 +75,7 @@ def _cut(size: int, fragments: int):
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(i, j - i) for b in batches for i, j in stretches(b.column(1), _BATCH_BYTES)):
             doc_ids = batch.column(0).to_numpy().astype(np.int64)
             sets = [ngram_hashes(text.as_py(), size) for text in batch.column(1)]
             sizes = np.array([len(s) for s in sets])
@@ -98,38 +99,69 @@ def _cut(size: int, fragments: int):
     return cut
 
 
-def _shared_in_fragment(table: pa.Table) -> pa.Table:
-    """The n-grams of a fragment that several documents have, per document."""
-    read = lambda name, kind: np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
-    doc_ids, counts, hashes = read("doc_ids", np.int64), read("counts", np.int32), read("hashes", np.int64)
-    if table["fragment"][0].as_py() < 0:
-        sizes = pa.array(read("sizes", np.int64))
-    else:
-        owners = np.repeat(doc_ids, counts)
-        order = np.argsort(hashes, kind="stable")
-        equal = np.r_[False, hashes[order][1:] == hashes[order][:-1], False]
-        # A note stands for several documents: it may be alone with one of them.
-        shared = np.zeros(len(hashes), bool)
-        shared[order] = equal[1:] | equal[:-1]
-        shared &= owners != _NOBODY
-        hashes, owners = hashes[shared], owners[shared]
-        order = np.argsort(owners, kind="stable")
-        hashes, owners = hashes[order], owners[order]
-        doc_ids, counts = np.unique(owners, return_counts=True)
-        sizes = pa.nulls(len(doc_ids), pa.int64())
-    offsets = np.r_[0, np.cumsum(counts)].astype(np.int32)
-    return pa.Table.from_arrays([pa.array(doc_ids), sizes, pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes))], schema=_SHARED_ARROW)
+def _joined(table: pa.Table, name: str, kind: type) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_py(), kind) for x in table[name]])
+
+
+def _shared_in_fragment(parts: int):
+    """The n-grams of a fragment that several documents have, one row for each of ``parts`` parts of the documents."""
+
+    def shared_in_fragment(table: pa.Table) -> pa.Table:
+        doc_ids, counts, hashes = (_joined(table, *c) for c in (("doc_ids", np.int64), ("counts", np.int32), ("hashes", np.int64)))
+        if table["fragment"][0].as_py() < 0:
+            sizes = _joined(table, "sizes", np.int64)
+        else:
+            owners = np.repeat(doc_ids, counts)
+            order = np.argsort(hashes, kind="stable")
+            equal = np.r_[False, hashes[order][1:] == hashes[order][:-1], False]
+            # A note stands for several documents: it may be alone with one of them.
+            shared = np.zeros(len(hashes), bool)
+            shared[order] = equal[1:] | equal[:-1]
+            shared &= owners != _NOBODY
+            hashes, owners = hashes[shared], owners[shared]
+            order = np.argsort(owners, kind="stable")
+            hashes = hashes[order]
+            doc_ids, counts = np.unique(owners, return_counts=True)
+            sizes = np.full(len(doc_ids), -1)
+        # Multiplying first spreads ids that have a common divisor.
+        part = ((doc_ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+        hashes = hashes[np.argsort(np.repeat(part, counts), kind="stable")]
+        order = np.argsort(part, kind="stable")
+        doc_ids, sizes, counts = doc_ids[order], sizes[order], counts[order]
+        bounds = np.searchsorted(part[order], np.arange(parts + 1))
+        ends = np.r_[0, np.cumsum(counts)]
+        rows = [
+            _piece(p, doc_ids[a:b], hashes[ends[a] : ends[b]], sizes[a:b], counts[a:b])
+            for p, (a, b) in enumerate(zip(bounds, bounds[1:]))
+            if a < b
+        ]
+        columns = zip(*rows) if rows else [[]] * len(_FOUND_ARROW)
+        return pa.Table.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _FOUND_ARROW)], schema=_FOUND_ARROW)
+
+    return shared_in_fragment
+
+
+def _shared_per_document(table: pa.Table) -> pa.Table:
+    """Put together what all fragments found for a part of the documents."""
+    found, sizes, counts = (_joined(table, *c) for c in (("doc_ids", np.int64), ("sizes", np.int64), ("counts", np.int32)))
+    doc_ids, at = np.unique(found, return_inverse=True)
+    size = np.full(len(doc_ids), -1)
+    np.maximum.at(size, at, sizes)
+    hashes = _joined(table, "hashes", np.int64)[np.argsort(np.repeat(at, counts), kind="stable")]
+    offsets = np.r_[0, np.cumsum(np.bincount(at, counts, len(doc_ids)).astype(np.int64))].astype(np.int32)
+    shared = pa.ListArray.from_arrays(pa.array(offsets), pa.array(hashes))
+    return pa.Table.from_arrays([pa.array(doc_ids), pa.array(size), shared], schema=_SHARED_ARROW)
 
 
 def shared_ngrams(docs: DataFrame, size: int) -> DataFrame:
     """Per document: the number of its distinct n-grams, and those that other documents have too (``size, shared``).
 
-    The number of fragments is that of the session's shuffle partitions.
+    There are as many fragments, and parts of the documents to gather them in, as the session has shuffle partitions.
     """
     fragments = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     pieces = docs.select("doc_id", text_bytes().alias("text")).mapInArrow(_cut(size, fragments), _PIECE)
-    found = pieces.groupBy("fragment").applyInArrow(_shared_in_fragment, _SHARED)
-    return found.groupBy("doc_id").agg(F.max("size").alias("size"), F.flatten(F.collect_list("shared")).alias("shared"))
+    found = pieces.groupBy("fragment").applyInArrow(_shared_in_fragment(fragments), _FOUND)
+    return found.groupBy("part").applyInArrow(_shared_per_document, _SHARED)
 
 
 def _similar(overlap: Column, a: Column, b: Column, percent: int) -> Column:

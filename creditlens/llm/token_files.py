@@ -37,11 +37,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from creditlens.llm.common import read_table, record_batch, text_bytes
+from creditlens.llm.common import read_table, record_batch, stretches, text_bytes
 from creditlens.session import new_work_dir
 
 _BLOCK_IDS = 1 << 20  # Ids after which a block ends; a longer document has a block of its own.
-_STRETCH_BYTES = 8_000_000  # Text that is cut into words at a time; a longer document is a stretch of its own.
+_STRETCH_BYTES = 8_000_000  # Text that is cut into words at a time, or one longer document.
 _CACHED_WORDS = 1_000_000
 _MARKS = string.punctuation.replace("'", "")  # An apostrophe can belong to the letters around it.
 _SCHEMA = (
@@ -135,9 +135,7 @@ class WordEncoder(dict):
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Token ids of each text. Every distinct word of a stretch of texts is looked up once."""
-        sizes = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64) // _STRETCH_BYTES
-        cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(texts)]
-        for first, last in zip(cuts, cuts[1:]):
+        for first, last in stretches(texts, _STRETCH_BYTES):
             words = pc.ascii_split_whitespace(texts[first:last].cast(pa.string()))
             coded = words.flatten().dictionary_encode()
             known = [self[word] for word in coded.dictionary.cast(pa.binary()).to_pylist()]
