@@ -1,24 +1,29 @@
 """Find personal data: fixed patterns first, then identifiers that stand in the same contexts.
 
 Email addresses, network addresses, card and phone numbers are found by their
-form. They are the seeds. The words before and the shape of what follows make a
-lexical pattern; Spark scores patterns and the values found with them against
-each other, round by round: a pattern is as good as the values it finds, a value
-as good as the best pattern that finds it. Values that no form describes but
-that reliable patterns find become spans of kind ``other``.
-
-The text is read once. What leaves that pass is small: the spans found by form,
-and the candidate values with their contexts.
+form. They are the seeds. A context is the two words before a value or the two
+words after it, whatever the value looks like. Spark scores contexts and the
+values found in them against each other: a context is as good as the values it
+holds, a value as good as its best context. Values of reliable contexts are then
+looked up in the whole text: ordinary words are told by standing mostly
+elsewhere, the others lead to further contexts, round by round. What stands in a
+reliable context and has no known form, such as a name, a customer id or a
+national phone number, becomes a span of kind ``other``.
+
+Each step reads the text once and returns only what belongs to the contexts or
+values it looks for.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Container, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from creditlens.llm.common import read_table, record_batch, stored, whole_text
 
@@ -29,14 +34,16 @@ _EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_NUMBER = re.compile(r"[0-9]{4}")
+_WORD = re.compile(r"\S+")
 _EDGES = "\"'`,;:!?.()[]{}<>*|#%&$="
 
-_SCHEMA = "doc_id long, start long, end long, kind string, value string, context string"
-_ARROW = pa.schema(
+_VALUE_WORDS = 6  # A value of several words is at most this long.
+
+_SPANS = pa.schema(
     [("doc_id", pa.int64()), ("start", pa.int64()), ("end", pa.int64())]
-    + [(n, pa.string()) for n in ("kind", "value", "context")]
+    + [(n, pa.string()) for n in ("kind", "value", "before", "after")]
 )
+_SIGHTINGS = pa.schema([("context", pa.string()), ("value", pa.string()), ("seed", pa.float64()), ("times", pa.int64())])
 
 
 def _luhn(digits: str) -> bool:
@@ -67,82 +74,243 @@ def spans_by_form(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def _context(text: str, start: int) -> str:
-    """The two words before a position, in lower case."""
-    before = text[max(0, start - 80) : start].lower().split()
-    return " ".join(before[-2:])
-
-
-def candidates(text: str) -> Iterator[tuple[int, int, str, str, str]]:
-    """Spans by form, then other words with four digits in a row; each with its value and context."""
-    spans = spans_by_form(text)
-    for start, end, kind in spans:
-        yield start, end, kind, text[start:end], _context(text, start)
-    at = done = 0
-    for m in _NUMBER.finditer(text):
-        if m.start() < done:
-            continue
-        while at < len(spans) and spans[at][1] <= m.start():
-            at += 1
-        start, end = m.span()
-        while start > done and not text[start - 1].isspace():
-            start -= 1
-        while end < len(text) and not text[end].isspace():
-            end += 1
-        done = end
-        word = text[start:end]
-        start += len(word) - len(word.lstrip(_EDGES))
-        end = start + len(word.strip(_EDGES))
-        if not any(s < end and start < e for s, e, _ in spans[max(0, at - 4) : at + 8]):
-            yield start, end, "other", text[start:end], _context(text, start)
-
-
-def find_candidates(docs: DataFrame) -> DataFrame:
-    """Candidate spans of all documents: ``doc_id, start, end, kind, value, context``."""
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [(i, *c) for i, text in zip(batch.column(0).to_pylist(), batch.column(1)) for c in candidates(text.as_py())]
-            columns = zip(*rows) if rows else [[]] * len(_ARROW)
-            yield record_batch(_ARROW, **dict(zip(_ARROW.names, columns)))
-
-    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(find, _SCHEMA)
-
-
-def reliable_patterns(found: DataFrame, rounds: int = 3, min_values: int = 5, min_score: float = 0.6) -> DataFrame:
-    """Contexts (``context, shape``) that reliably precede personal data.
-
-    The graph joins each pattern with the distinct values it finds. Seeds score
-    1, other values start at 0. In each round a pattern's score is the mean of its
-    values', a value's the best of its patterns', and seeds stay at 1. A pattern
-    counts only with ``min_values`` distinct values and a context of two words.
+# A context's text has a space on the side of the value.
+def _before(words: list[str]) -> str | None:
+    return " ".join([*words[-2:], ""]).lower() if len(words) > 1 else None
+
+
+def _after(words: list[str]) -> str | None:
+    return " ".join(["", *words[:2]]).lower() if len(words) > 1 else None
+
+
+def _contexts(text: str, start: int, end: int) -> tuple[str | None, str | None]:
+    """The two words before and the two after the words that a span touches; None where there are fewer."""
+    while start and not text[start - 1].isspace():
+        start -= 1
+    while end < len(text) and not text[end].isspace():
+        end += 1
+    return _before(text[max(0, start - 200) : start].split()), _after(text[end : end + 200].split())
+
+
+def _goes_on(left: str, right: str) -> bool:
+    """Whether two neighbouring words belong to one value: groups of digits, a code and its number, or capitalised names."""
+    first, second = left.lstrip("+" + _EDGES)[:1], right.lstrip("+" + _EDGES)[:1]
+    if left[-1] in ",;:.!?" or not (first.isupper() or first.isdigit()):
+        return False
+    return second.isdigit() or (second.isupper() and not any(map(str.isdigit, left)))
+
+
+def _bare(value: str) -> tuple[int, int]:
+    """Where a value starts and ends without the marks around it; the brackets of an area code stay."""
+    start, end = len(value) - len(value.lstrip(_EDGES)), len(value.rstrip(_EDGES))
+    inner = value[start:end]
+    return start - (value[start - 1 : start] == "(" and ")" in inner and "(" not in inner.split(")")[0]), end
+
+
+def values_in(words: list[str], contexts: Container[str], pairs: Container[tuple[str, str]]) -> Iterator[tuple[str, int, int]]:
+    """``(context, first word, end word)`` of every value in one of the contexts, whose word pairs are ``pairs``."""
+    lower = [w.lower() for w in words]
+    for i in [i for i, pair in enumerate(zip(lower, lower[1:])) if pair in pairs]:
+        context = _before(lower[i : i + 2])
+        if context in contexts and i + 2 < len(words):
+            end = i + 3
+            while end < min(len(words), i + 2 + _VALUE_WORDS) and _goes_on(words[end - 1], words[end]):
+                end += 1
+            yield context, i + 2, end
+        context = _after(lower[i : i + 2])
+        if context in contexts and i:
+            start = i - 1
+            while start > max(0, i - _VALUE_WORDS) and _goes_on(words[start - 1], words[start]):
+                start -= 1
+            yield context, start, i
+
+
+def _pairs(contexts: Iterable[str]) -> set[tuple[str, ...]]:
+    return {tuple(c.strip(" ").split(" ")) for c in contexts}
+
+
+def _scan(docs: DataFrame, find: Callable[[Iterator[tuple[int, str]]], Iterator[list[tuple]]], schema: pa.Schema) -> DataFrame:
+    """Run ``find`` over the ``(doc_id, text)`` of each partition; it yields lists of rows."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = ((i, t.as_py()) for batch in batches for i, t in zip(batch.column(0).to_pylist(), batch.column(1)))
+        for rows in find(texts):
+            if rows:
+                yield record_batch(schema, **dict(zip(schema.names, zip(*rows))))
+
+    return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, from_arrow_schema(schema))
+
+
+def find_by_form(docs: DataFrame) -> DataFrame:
+    """Spans found by form, with their contexts: ``doc_id, start, end, kind, value, before, after``."""
+
+    def find(texts: Iterator[tuple[int, str]]) -> Iterator[list[tuple]]:
+        for doc_id, text in texts:
+            yield [(doc_id, s, e, kind, text[s:e], *_contexts(text, s, e)) for s, e, kind in spans_by_form(text)]
+
+    return _scan(docs, find, _SPANS)
+
+
+def values_of_contexts(docs: DataFrame, most: dict[str, int]) -> DataFrame:
+    """The distinct values in each context: ``context, value, seed, times``.
+
+    A context with more than ``most`` values is left out: too few of them are known.
+    """
+    pairs = _pairs(most)
+
+    def find(texts: Iterator[tuple[int, str]]) -> Iterator[list[tuple]]:
+        held: dict[str, Counter | None] = {}
+        for _, text in texts:
+            words = text.split()
+            for context, start, end in values_in(words, most, pairs):
+                values = held.setdefault(context, Counter())
+                if values is None:
+                    continue
+                value = " ".join(words[start:end])
+                a, b = _bare(value)
+                if a < b:
+                    values[value[a:b]] += 1
+                if len(values) > most[context]:
+                    held[context] = None
+        for context, values in held.items():
+            yield [(context, None, 0.0, 0)] if values is None else [(context, v, float(bool(spans_by_form(v))), n) for v, n in values.items()]
+
+    found = _scan(docs, find, _SIGHTINGS).groupBy("context", "value").agg(F.max("seed").alias("seed"), F.sum("times").alias("times"))
+    found = stored(found, "context-values")
+    limits = docs.sparkSession.createDataFrame(list(most.items()), "context string, most long")
+    sizes = found.groupBy("context").agg(F.count("*").alias("n"), F.max(F.col("value").isNull()).alias("over"))
+    return found.join(sizes.join(limits, "context").where("NOT over AND n <= most").select("context"), "context", "left_semi")
+
+
+def contexts_of_values(docs: DataFrame, most: dict[str, int]) -> DataFrame:
+    """All contexts of each value that occurs at most ``most`` times, and a null one: ``context, value``."""
+    by_first: dict[str, list[list[str]]] = {}
+    for value in most:
+        words = [w.strip(_EDGES) for w in value.split(" ")]
+        by_first.setdefault(words[0], []).append([value, *words])
+
+    def find(texts: Iterator[tuple[int, str]]) -> Iterator[list[tuple]]:
+        times: Counter = Counter()
+        held: dict[str, set[str | None]] = {}
+        for _, text in texts:
+            words = text.split()
+            bare = [w.strip(_EDGES) for w in words]
+            for i in [i for i, w in enumerate(bare) if w in by_first]:
+                for value, *parts in by_first[bare[i]]:
+                    end = i + len(parts)
+                    if bare[i:end] != parts:
+                        continue
+                    times[value] += 1
+                    if times[value] <= most[value]:
+                        held.setdefault(value, set()).update((_before(words[max(0, i - 2) : i]), _after(words[end : end + 2])))
+                    else:
+                        held.pop(value, None)
+        yield [(None, value, 0.0, n) for value, n in times.items()]
+        for value, contexts in held.items():
+            yield [(c, value, 0.0, 0) for c in contexts if c]
+
+    seen = stored(_scan(docs, find, _SIGHTINGS), "value-contexts")
+    limits = docs.sparkSession.createDataFrame(list(most.items()), "value string, most long")
+    rare = seen.groupBy("value").agg(F.sum("times").alias("n")).join(limits, "value").where("n <= most")
+    return seen.join(F.broadcast(rare), "value", "left_semi").select("context", "value").distinct()
+
+
+def reliable_contexts(edges: DataFrame, rounds: int = 3, min_values: int = 5, min_score: float = 0.6) -> DataFrame:
+    """Contexts (``context, score``) that reliably hold personal data.
+
+    ``edges`` joins each context with its distinct values (``context, value,
+    seed``). Seeds score 1, other values start at 0, and those with a null seed
+    stay there. In each round a context's score is the mean of its values', a
+    value's the best of its contexts'. A context counts only with ``min_values``
+    distinct values.
     """
-    edges = found.where(F.size(F.split("context", " ")) == 2).groupBy("context", "shape", "value").agg(
-        F.max(F.when(F.col("kind") != "other", 1.0).otherwise(0.0)).alias("seed")
-    )
-    sizes = edges.groupBy("context", "shape").count()
-    # Patterns with too few values can't become reliable and support no others.
-    edges = stored(edges.join(sizes.where(F.col("count") >= min_values).drop("count"), ["context", "shape"]), "pattern-graph")
-    values = edges.groupBy("value").agg(F.max("seed").alias("score"))
+    sizes = edges.groupBy("context").count().where(F.col("count") >= min_values)
+    edges = stored(edges.join(sizes, "context", "left_semi"), "context-graph")
+    score = lambda values: edges.join(values, "value").groupBy("context").agg(F.avg("score").alias("score"))
+    values = edges.groupBy("value").agg(F.coalesce(F.max("seed"), F.lit(0.0)).alias("score"))
     for _ in range(rounds):
-        patterns = edges.join(values, "value").groupBy("context", "shape").agg(F.avg("score").alias("score"))
+        best = F.max(F.when(F.col("seed").isNotNull() & (F.col("score") >= min_score / 2), F.col("score")).otherwise(0.0))
         values = stored(
-            edges.join(patterns, ["context", "shape"])
-            .groupBy("value")
-            .agg(F.greatest(F.max("seed"), F.max(F.when(F.col("score") >= min_score / 2, F.col("score")).otherwise(0.0))).alias("score")),
-            "value-scores",
+            edges.join(score(values), "context").groupBy("value").agg(F.greatest(F.max("seed"), best).alias("score")), "value-scores"
         )
-    patterns = edges.join(values, "value").groupBy("context", "shape").agg(F.avg("score").alias("score"))
-    return patterns.where(F.col("score") >= min_score)
+    return score(values).where(F.col("score") >= min_score)
+
+
+def spans_in_contexts(docs: DataFrame, contexts: set[str], ordinary: set[str]) -> DataFrame:
+    """Spans of kind ``other``: values in the contexts that no form describes and that are no ordinary words."""
+    pairs = _pairs(contexts)
+
+    def find(texts: Iterator[tuple[int, str]]) -> Iterator[list[tuple]]:
+        for doc_id, text in texts:
+            # Where both sides find a value, the words before tell better where it starts.
+            found = sorted(values_in(text.split(), contexts, pairs), key=lambda f: (f[0].startswith(" "), f[1]))
+            if not found:
+                continue
+            at, rows = [m.span() for m in _WORD.finditer(text)], []
+            taken = bytearray(len(text))
+            for start, end, _ in spans_by_form(text):
+                taken[start:end] = b"\1" * (end - start)
+            for _, first, last in found:
+                start, end = at[first][0], at[last - 1][1]
+                a, b = _bare(text[start:end])
+                start, end = start + a, start + b
+                value = text[start:end]
+                if start < end and " ".join(value.split()) not in ordinary and not any(taken[start:end]):
+                    taken[start:end] = b"\1" * (end - start)
+                    rows.append((doc_id, start, end, "other", value, None, None))
+            yield rows
+
+    return _scan(docs, find, _SPANS)
 
 
-def find_personal_data(docs: DataFrame, rounds: int = 3, min_values: int = 5, min_score: float = 0.6) -> DataFrame:
-    """One row for each span: ``doc_id, start, end, kind, value``, positions in code points, the end exclusive."""
-    # What a value is made of, not how long it is: digits as 9, letters as a.
-    shape = F.regexp_replace(F.regexp_replace("value", r"\d+", "9"), r"\p{L}+", "a")
-    found = stored(find_candidates(docs).withColumn("shape", F.substring(shape, 1, 40)), "candidates")
-    patterns = reliable_patterns(found, rounds, min_values, min_score).select("context", "shape")
-    spans = found.where("kind != 'other'").unionByName(found.where("kind = 'other'").join(patterns, ["context", "shape"], "left_semi"))
+def find_personal_data(
+    docs: DataFrame, rounds: int = 3, min_values: int = 5, min_score: float = 0.6, min_share: float = 0.02
+) -> DataFrame:
+    """One row for each span: ``doc_id, start, end, kind, value``, positions in code points, the end exclusive.
+
+    A value of which less than ``min_share`` of all occurrences stand in reliable
+    contexts is an ordinary word.
+    """
+    spans = stored(find_by_form(docs), "spans-by-form")
+    seeds = spans.select(F.explode(F.array("before", "after")).alias("context"), "value").where("context IS NOT NULL").distinct()
+    known, edges, sightings, reliable = seeds, None, None, None
+    tried, looked_up, ordinary = {}, set(), set()
+
+    def score() -> DataFrame:
+        dull = docs.sparkSession.createDataFrame([(v,) for v in ordinary], "value string").withColumn("dull", F.lit(True))
+        graph = edges.join(F.broadcast(dull), "value", "left").withColumn("seed", F.when(F.col("dull").isNull(), F.col("seed"))).drop("dull")
+        return stored(reliable_contexts(graph, rounds, min_values, min_score), "reliable-contexts")
+
+    for _ in range(rounds):
+        # With fewer known values than this, a context can't reach half the score.
+        counts = known.groupBy("context").count().where(F.col("count") >= min_values * min_score / 2)
+        counts = counts if edges is None else counts.join(edges.select("context").distinct(), "context", "left_anti")
+        most = {r["context"]: max(min_values, int(2 * r["count"] / min_score)) for r in counts.toLocalIterator()}
+        most = {c: n for c, n in most.items() if n > tried.get(c, 0)}
+        if not most:
+            break
+        tried |= most
+        found = values_of_contexts(docs, most)
+        edges = stored(found if edges is None else edges.unionByName(found), "context-edges")
+        reliable = score()
+        # An occurrence can stand in a context on either side; it counts once.
+        on_side = lambda after: F.sum(F.when(F.startswith("context", F.lit(" ")) == after, F.col("times")).otherwise(0))
+        others = edges.where("seed = 0").join(reliable, "context", "left_semi").groupBy("value")
+        others = others.agg(F.greatest(on_side(True), on_side(False)).alias("times"))
+        times = {r["value"]: int(r["times"] / min_share) for r in others.toLocalIterator() if r["value"] not in looked_up}
+        if not times:
+            break
+        looked_up |= times.keys()
+        seen = stored(contexts_of_values(docs, times), "sightings")
+        sightings = seen if sightings is None else sightings.unionByName(seen)
+        ordinary |= times.keys() - {r["value"] for r in seen.select("value").distinct().toLocalIterator()}
+        # Ordinary words don't speak for the contexts that hold them.
+        reliable = score()
+        held = F.broadcast(edges.join(reliable, "context", "left_semi").select("value").distinct())
+        known = seeds.unionByName(sightings.where("context IS NOT NULL").join(held, "value", "left_semi")).distinct()
+    contexts = {r["context"] for r in reliable.toLocalIterator()} if reliable is not None else set()
+    if contexts:
+        spans = spans.unionByName(stored(spans_in_contexts(docs, contexts, ordinary), "spans-in-contexts"))
     return spans.select("doc_id", "start", "end", "kind", "value")
 
 

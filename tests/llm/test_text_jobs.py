@@ -162,6 +162,22 @@ def test_personal_data_by_form_and_by_context(spark, empty):
     assert personal_data.find_personal_data(empty).count() == 0
 
 
+def test_contexts_of_seeds_lead_to_identifiers_of_any_form(spark):
+    # All people, ids and addresses are made up for the test.
+    texts = [f"please write to user{i}@mail.example.com about the matter {i}" for i in range(12)]
+    names = ["Anna Example", "Jon Sample", "Mia Test", "Leo Model", "Eva Muster"]
+    others = ["(555) 010 9999", "KX-7Q", *names]
+    texts += [f"please write to {v} about the matter" for v in others]
+    # The names lead on to a context without any seed, and that to one more name.
+    texts += [f"yesterday our client {v} came in" for v in [*names, "Ida Beispiel"]]
+    # A word that mostly stands elsewhere is none, even in a reliable context.
+    texts += ["please write to them about the matter", "we saw them and " * 60, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = personal_data.find_personal_data(docs).where("kind = 'other'").collect()
+    assert sorted(r.value for r in found) == sorted([*others, *names, "Ida Beispiel"])
+    assert all(texts[r.doc_id][r.start : r.end] == r.value for r in found)
+
+
 def test_language_is_recognised_on_held_out_texts(docs, spark, empty):
     train = spark.createDataFrame([(i, text_of(lang, 40, i), lang) for i in range(60) for lang in ("en", "de")], "doc_id long, text string, lang string")
     model = language_id.train_language_model(train)
