@@ -120,7 +120,10 @@ def mix_sources(
     before = F.coalesce(F.sum("block_tokens").over(permuted.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     left = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.col("passes") - F.col("pass"))) * F.col("size")
     blocks = blocks.withColumn("before", before).withColumn("room", F.round(left - F.col("before"), 3))
-    blocks = stored(blocks.where((F.col("room") > 0) | (F.col("size") == 0)).drop("passes", "size"), "mixture-blocks")
+    # The first pass also takes the blocks without tokens, wherever they lie: they need no room.
+    empty = (F.col("block_tokens") == 0) & (F.col("pass") == 0)
+    blocks = blocks.withColumn("room", F.when(empty, F.greatest("room", F.lit(0.0))).otherwise(F.col("room")))
+    blocks = stored(blocks.where((F.col("room") > 0) | empty).drop("passes", "size"), "mixture-blocks")
 
     taken = placed.join(blocks, ["of", "block"])
     whole = taken.where("room >= block_tokens")

@@ -135,6 +135,13 @@ def test_mixture_keeps_every_document_and_flattens_sources(spark, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_mixture_keeps_blocks_without_words(spark):
+    docs = spark.createDataFrame([(i, "a b c" if i == 7 else None, "void") for i in range(200)], "doc_id long, text string, source string")
+    out = mixing.mix_sources(docs, block_docs=10)
+    assert sorted(r.doc_id for r in out.collect()) == list(range(200))
+    assert out.where("mix_at BETWEEN 0 AND 1").count() == 200
+
+
 def test_benchmark_passages_are_found_in_any_order(spark, empty):
     item = text_of("en", 40, 5).split()
     swapped = " ".join(["before", *item[20:], "between", *item[:20], "after"])
