@@ -86,15 +86,17 @@ def _matches(docs: DataFrame, items: list[tuple[int, bytes]], min_tile: int) ->
     """Tiling figures of every document that shares a run of ``min_tile`` words with one of the items."""
     vocabulary: dict[bytes, int] = {}
     coded = {}
-    for item_id, text in items:
+    # Ids can be null or shared, so an item is known by its place in the block.
+    for at, (_, text) in enumerate(items):
         words = words_of(text)
         if words:
-            coded[item_id] = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words])
+            coded[at] = np.array([vocabulary.setdefault(w, len(vocabulary) + 1) for w in words])
     holders = defaultdict(set)
-    for item_id, ids in coded.items():
+    item_ids = [item_id for item_id, _ in items]
+    for at, ids in coded.items():
         # An item shorter than a tile is sought as a whole.
         for h in window_hashes(ids, min(min_tile, len(ids))).tolist():
-            holders[h].add(item_id)
+            holders[h].add(at)
     seeds = np.sort(np.fromiter(holders, np.uint64, len(holders)))
     widths = sorted({min(min_tile, len(ids)) for ids in coded.values()})
 
@@ -110,11 +112,11 @@ def _matches(docs: DataFrame, items: list[tuple[int, bytes]], min_tile: int) ->
                     at = np.minimum(np.searchsorted(seeds, hashes), len(seeds) - 1)
                     for h in np.unique(hashes[seeds[at] == hashes]).tolist():
                         candidates |= holders[h]
-                for item_id in sorted(candidates):
-                    item = coded[item_id]
+                for place in sorted(candidates):
+                    item = coded[place]
                     tiles = tile(ids, item, min(min_tile, len(item)))
                     if tiles:
-                        rows.append((doc_id, item_id, len(item), sum(t[2] for t in tiles), len(tiles)))
+                        rows.append((doc_id, item_ids[place], len(item), sum(t[2] for t in tiles), len(tiles)))
             yield record_batch(_ARROW, **dict(zip(_ARROW.names, zip(*rows) if rows else repeat([]))))
 
     if not coded:
@@ -135,7 +137,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, min_tile: int = 5,
     blocks = -(-total // _BLOCK_BYTES) or 1
     found = []
     for i in range(blocks):
-        block = sized.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == i)
+        block = sized.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == i)
         found.append(_matches(docs, [(r["item_id"], bytes(r["text"])) for r in block.toLocalIterator()], min_tile))
     pairs = reduce(DataFrame.unionAll, found)
     return pairs.withColumn("coverage", F.col("matched_words") / F.col("item_words")).where(F.col("coverage") >= min_coverage)

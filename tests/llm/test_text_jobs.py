@@ -154,6 +154,15 @@ def test_benchmark_passages_are_found_in_any_order(spark, empty):
     assert [r.doc_id for r in decontamination.without_benchmark(docs, benchmark).orderBy("doc_id").collect()] == [2, 3, 4]
 
 
+def test_benchmark_items_may_share_an_id_or_have_none(spark):
+    texts = [text_of("en", 30, seed) for seed in range(4)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(4, " ".join(texts))], "doc_id long, text string")
+    benchmark = spark.createDataFrame(list(zip([0, 0, None, None], texts)), "item_id long, text string")
+    out = decontamination.benchmark_overlaps(docs, benchmark, min_coverage=1.0).collect()
+    pairs = sorted((r.doc_id, -1 if r.item_id is None else r.item_id) for r in out)
+    assert pairs == [(0, 0), (1, 0), (2, -1), (3, -1), (4, -1), (4, -1), (4, 0), (4, 0)]
+
+
 def test_personal_data_by_form_and_by_context(spark, empty):
     form = "write a.b@mail.example.com or +1 (555) 010-0000, host 10.0.0.255 not 10.0.0.256, card 4111 1111 1111 1111"
     assert [(form[a:b], k) for a, b, k in personal_data.spans_by_form(form)] == [
