@@ -15,8 +15,8 @@ symbols inside, whatever surrounds them.
 3. *Verify the rest.* Windows across the ends of such symbols, and those in
    short passages, are compared by the names of their two halves.
 
-Blocks of documents ask for each name once, so a passage that a third of all
-documents hold reaches the task that answers once for each block.
+A task sends every name once for each stretch of text it reads, so a passage that
+a third of all documents hold isn't that many rows where names are compared.
 """
 
 from __future__ import annotations
@@ -27,26 +27,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
 from creditlens.llm.common import read_table, stored, stretches, text_bytes, whole_text
-from creditlens.llm.token_files import pack, unpack
 
-_BLOCK_BYTES = 8_000_000  # Text in a block of documents; a longer document has a block of its own.
+_STRETCH_BYTES = 8_000_000  # Text that is parsed at a time, or one longer document.
 _LONG_ROUNDS = (9, 15)  # Rounds whose symbols are looked up to settle long passages; each shortens by about a quarter.
 
-_BLOCK = "block long, doc_ids array<long>, texts array<long>, sizes array<long>, vocabulary binary, control binary, data binary"
-_LONGS = pa.list_(pa.int64())
-_BLOCK_ARROW = (
-    [("block", pa.int64()), ("doc_ids", _LONGS), ("texts", _LONGS), ("sizes", _LONGS)]
-    + [(n, pa.binary()) for n in ("vocabulary", "control", "data")]
-)
-_PLACE = pa.struct([("doc_id", pa.int64()), ("text", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
-_PLACES = "array<struct<doc_id: long, text: long, start: int, end: int>>"
+_PLACE = {"doc_id": pa.int64(), "text": pa.int32(), "start": pa.int32(), "end": pa.int32()}
+_PLACE_FIELDS = "doc_id long, text int, start int, end int"
 
 
 def _mixed(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
@@ -159,125 +151,124 @@ def parse(words: np.ndarray, sizes: np.ndarray, window: int) -> Parsed:
     return Parsed(doc, start, names[left], names[right], anchor, long_names, long_first, long_count)
 
 
-def _grouped(keys: tuple[np.ndarray, ...], by: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Order by the keys, then ``by``; and where each group of equal keys begins in that order."""
-    order = np.lexsort((by, *keys))
-    changes = np.zeros(max(len(order) - 1, 0), bool)
-    for key in keys:
-        changes |= key[order][1:] != key[order][:-1]
-    return order, np.flatnonzero(np.r_[True, changes]) if len(order) else order
-
-
-def _lists(values: pa.Array, starts: np.ndarray) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(np.r_[starts, len(values)].astype(np.int32)), values)
-
-
-def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of the distinct words of some texts, the number of each word in turn, and the words of each text."""
+def _word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of every word of some texts, one text after another, and the number of words of each."""
     split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
     coded = split.flatten().dictionary_encode()
     distinct = coded.dictionary.cast(pa.large_binary()).to_pylist()
-    vocabulary = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))
+    hashes = np.fromiter(map(xxh64_intdigest, distinct), np.uint64, len(distinct))
     codes = coded.indices.to_numpy()
     # White space at a text's ends leaves empty words.
     filled = codes != distinct.index(b"") if b"" in distinct else np.ones(len(codes), bool)
     ends = np.r_[0, np.cumsum(filled)][split.offsets.to_numpy() - split.offsets[0].as_py()]
-    return vocabulary, codes[filled], np.diff(ends)
+    return hashes[codes[filled]], np.diff(ends)
 
 
-def _names_of_blocks(docs: DataFrame, window: int) -> DataFrame:
-    """Store blocks of documents: their words as numbers, and the distinct names they ask for.
+def _gathered(keys: dict[str, np.ndarray], places: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """One row for each distinct key with its place of the smallest ``doc_id``, and a list of its other places in ``more``."""
+    order = np.lexsort((places["doc_id"], *keys.values()))
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for key in keys.values():
+        new[1:] |= key[order][1:] != key[order][:-1]
+    first, rest = order[new], order[~new]
+    ends = np.cumsum(~new)[np.flatnonzero(np.r_[new[1:], len(new) > 0])] if len(new) else order
+    offsets = np.r_[0, ends].astype(np.int32)
+    fields = [pa.field(n, _PLACE[n]) for n in places]
+    others = pa.StructArray.from_arrays([pa.array(v[rest], _PLACE[n]) for n, v in places.items()], fields=fields)
+    columns = {n: pa.array(k[first].view(np.int64)) for n, k in keys.items()}
+    columns |= {n: pa.array(v[first], _PLACE[n]) for n, v in places.items()}
+    columns["more"] = pa.ListArray.from_arrays(pa.array(offsets), others, mask=pa.array(np.diff(offsets) == 0))
+    return pa.RecordBatch.from_pydict(columns)
 
-    Each name comes with the smallest and largest id of the block's documents that have it.
-    """
-    arrow = pa.schema(_BLOCK_ARROW + [("names", _LONGS), ("smallest", _LONGS), ("largest", _LONGS)])
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        number = TaskContext.get().partitionId() << 32
+def _all_places(*fields: str) -> Column:
+    """Every place of a row that ``_gathered`` made."""
+    return F.explode(F.concat(F.array(F.struct(*fields)), F.coalesce("more", F.array().cast(f"array<{_struct(*fields)}>"))))
+
+
+def _struct(*fields: str) -> str:
+    kinds = dict(f.split() for f in _PLACE_FIELDS.split(", "))
+    return f"struct<{', '.join(f'{n}: {kinds[n]}' for n in fields)}>"
+
+
+def _names(window: int):
+    """The distinct names that stand for windows or cover long passages, with the documents that have them."""
+
+    def names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for begin, end in stretches(batch.column(2), _BLOCK_BYTES):
+            for begin, end in stretches(batch.column(1), _STRETCH_BYTES):
                 part = batch.slice(begin, end - begin)
-                vocabulary, codes, sizes = _word_codes(part.column(2))
-                parsed = parse(vocabulary[codes], sizes, window)
+                parsed = parse(*_word_hashes(part.column(1)), window)
                 new = np.ones(len(parsed.doc), bool)
                 new[1:] = (parsed.anchor[1:] != parsed.anchor[:-1]) | (parsed.doc[1:] != parsed.doc[:-1])
-                names = np.r_[parsed.anchor[new], parsed.long_names]
-                ids = part.column(0).to_numpy()[np.r_[parsed.doc[new], parsed.doc[parsed.long_first]]]
-                order, starts = _grouped((names,), ids)
-                control, data = pack(codes)
-                columns = {
-                    "block": number,
-                    "doc_ids": part.column(0),
-                    "texts": part.column(1),
-                    "sizes": sizes,
-                    "vocabulary": vocabulary.tobytes(),
-                    "control": control,
-                    "data": data,
-                    "names": names[order][starts].view(np.int64),
-                    "smallest": ids[order][starts],
-                    "largest": ids[order][np.r_[starts[1:], len(order)] - 1] if len(order) else ids,
-                }
-                yield pa.RecordBatch.from_arrays([pa.array([columns[f.name]], f.type) for f in arrow], schema=arrow)
-                number += 1
-
-    schema = f"{_BLOCK}, names array<long>, smallest array<long>, largest array<long>"
-    return stored(docs.mapInArrow(cut, schema), "passage-blocks")
+                doc = np.r_[parsed.doc[new], parsed.doc[parsed.long_first]]
+                yield _gathered({"name": np.r_[parsed.anchor[new], parsed.long_names]}, {"doc_id": part.column(0).to_numpy()[doc]})
+
+    return names
 
 
 def _open_windows(window: int):
-    """Places that shared long symbols settle (``first`` is null), and the windows still to be compared."""
-    arrow = pa.schema([("first", pa.int64()), ("second", pa.int64()), ("smallest", pa.int64()), ("places", pa.list_(_PLACE))])
+    """Places of the windows still to be compared, by the names of their halves, and of passages already settled.
 
-    def rows(first, second, smallest, places, starts) -> pa.RecordBatch:
-        columns = [pa.array(first, pa.int64()), pa.array(second, pa.int64()), pa.array(smallest, pa.int64())]
-        return pa.RecordBatch.from_arrays([*columns, _lists(places, starts)], schema=arrow)
+    ``owner`` is the smallest document known to have them.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                row = {n: batch.column(n)[i] for n in batch.schema.names}
-                sizes, doc_ids, texts = (row[n].values.to_numpy() for n in ("sizes", "doc_ids", "texts"))
-                codes = unpack(row["control"].as_py(), row["data"].as_py(), int(sizes.sum()))
-                parsed = parse(np.frombuffer(row["vocabulary"].as_py(), np.uint64)[codes], sizes, window)
-                shared, smallest = (row[n].values.to_numpy() for n in ("shared", "first_doc"))
-
-                def found(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-                    at = np.minimum(np.searchsorted(shared, names.view(np.int64)), len(shared) - 1)
-                    return shared[at] == names.view(np.int64), smallest[at]
-
-                def places(doc: np.ndarray, start: np.ndarray, count: np.ndarray | int = 1) -> pa.Array:
-                    ends = (start + count + window - 1).astype(np.int32)
-                    return pa.StructArray.from_arrays(
-                        [pa.array(x) for x in (doc_ids[doc], texts[doc], start.astype(np.int32), ends)], fields=list(_PLACE)
-                    )
-
-                known, owner = found(parsed.long_names)
-                settled = np.flatnonzero(known & (owner < doc_ids[parsed.doc[parsed.long_first]]))
-                begin, count = parsed.long_first[settled], parsed.long_count[settled]
-                if len(settled):
-                    yield rows([None], [None], [None], places(parsed.doc[begin], parsed.start[begin], count), np.array([0]))
-                depth = np.zeros(len(parsed.doc) + 1, int)
-                np.add.at(depth, begin, 1)
-                np.add.at(depth, begin + count, -1)
-                left = np.flatnonzero(found(parsed.anchor)[0] & (np.cumsum(depth[:-1]) == 0))
-                if len(left):
-                    doc, first, second = parsed.doc[left], parsed.first[left], parsed.second[left]
-                    order, starts = _grouped((second, first), doc_ids[doc])
-                    at = order[starts]
-                    yield rows(
-                        first[at].view(np.int64), second[at].view(np.int64), doc_ids[doc[at]],
-                        places(doc[order], parsed.start[left][order]), starts,
-                    )
+        for batch in (b.slice(i, j - i) for b in batches for i, j in stretches(b.column(1), _STRETCH_BYTES)):
+            parsed = parse(*_word_hashes(batch.column(1)), window)
+            doc_ids, texts, answers = batch.column(0).to_numpy(), batch.column(2).to_numpy(), batch.column(3)
+            shared, owners = (answers.flatten().field(i).to_numpy() for i in (0, 1))
+            order = np.argsort(shared, kind="stable")
+            shared, owners = shared[order], owners[order]
+
+            def found(names: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+                at = np.minimum(np.searchsorted(shared, names.view(np.int64)), len(shared) - 1)
+                return shared[at] == names.view(np.int64), owners[at]
+
+            known, owner = found(parsed.long_names)
+            settled = np.flatnonzero(known & (owner < doc_ids[parsed.doc[parsed.long_first]]))
+            begin, count = parsed.long_first[settled], parsed.long_count[settled]
+            depth = np.zeros(len(parsed.doc) + 1, int)
+            np.add.at(depth, begin, 1)
+            np.add.at(depth, begin + count, -1)
+            left = np.flatnonzero(found(parsed.anchor)[0] & (np.cumsum(depth[:-1]) == 0))
+
+            at = np.r_[begin, left]
+            doc, start = parsed.doc[at], parsed.start[at]
+            end = start + window - 1 + np.r_[count, np.ones(len(left), int)]
+            keys = {"first": np.r_[parsed.long_names[settled], parsed.first[left]], "second": np.r_[np.zeros(len(settled), np.uint64), parsed.second[left]]}
+            rows = _gathered(keys, {"doc_id": doc_ids[doc], "text": texts[doc], "start": start, "end": end})
+            # The owner of a settled passage may lie outside this stretch.
+            settled_owner = dict(zip(parsed.long_names[settled].view(np.int64).tolist(), owner[settled].tolist()))
+            lowest = rows.column("doc_id").to_numpy().copy()
+            for i in np.flatnonzero(rows.column("second").to_numpy() == 0).tolist():
+                lowest[i] = settled_owner.get(rows.column("first")[i].as_py(), lowest[i])
+            yield rows.append_column("owner", pa.array(lowest))
 
     return compare
 
 
+def _with_joined_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Order each document's places and join those that touch or overlap."""
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    for batch in batches:
+        joined = []
+        for places in batch.column(2):
+            start, end = (places.values.field(i).to_numpy() for i in (0, 1))
+            order = np.argsort(start)
+            start, end = start[order], np.maximum.accumulate(end[order])
+            new = np.flatnonzero(start[1:] > end[:-1]) + 1
+            joined.append([{"start": a, "end": b} for a, b in zip(start[np.r_[0, new]].tolist(), end[np.r_[new - 1, -1]].tolist())])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(joined, kind)], ["doc_id", "text", "places"])
+
+
 def repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     """``(doc_id, text, places)``: stretches of words whose every window an earlier document has, too.
 
-    ``text`` is the ``xxhash64`` of the document's text and tells rows with the
+    ``text`` is Spark's ``hash`` of the document's text and tells rows with the
     same id apart. Places are pairs ``start, end`` of word numbers, end
-    exclusive, in no order; they may overlap. A window is ``window`` (4 or more)
+    exclusive, in ascending order. A window is ``window`` (4 or more)
     consecutive words; it counts as repeated if it also starts in a document
     with a smaller ``doc_id``. Documents without repeated windows give no row,
     and rows without an id are left out.
@@ -285,34 +276,30 @@ def repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     if window < 4:
         raise ValueError("a window needs at least 4 words")
     texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("hash"), text_bytes().alias("text")
+        F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("bytes"), F.hash(whole_text()).alias("text")
     )
-    blocks = _names_of_blocks(texts, window)
-    asked = blocks.select("block", F.explode(F.arrays_zip("names", "smallest", "largest")).alias("a")).select("block", "a.*")
-    everywhere = Window.partitionBy("names")
+    names = texts.select("doc_id", "bytes").mapInArrow(_names(window), f"name long, doc_id long, more array<{_struct('doc_id')}>")
+    everywhere = Window.partitionBy("name")
+    last = F.coalesce(F.element_at("more", -1)["doc_id"], F.col("doc_id"))
     shared = (
-        asked.select("block", "names", F.min("smallest").over(everywhere).alias("low"), F.max("largest").over(everywhere).alias("high"))
-        .where("low < high")
-        .groupBy("block")
-        .agg(F.array_sort(F.collect_list(F.struct("names", "low"))).alias("s"))
-        .select("block", F.col("s.names").alias("shared"), F.col("s.low").alias("first_doc"))
+        names.select("*", F.min("doc_id").over(everywhere).alias("owner"), F.max(last).over(everywhere).alias("last"))
+        .where("owner < last")
+        .select("name", "owner", _all_places("doc_id").alias("p"))
+        .groupBy("p.doc_id")
+        .agg(F.collect_list(F.struct("name", "owner")).alias("shared"))
     )
-    compared = stored(
-        blocks.drop("names", "smallest", "largest")
-        .join(shared, "block")
-        .mapInArrow(_open_windows(window), f"first long, second long, smallest long, places {_PLACES}"),
-        "open-windows",
+    fields = [f.split()[0] for f in _PLACE_FIELDS.split(", ")]
+    windows = texts.join(shared, "doc_id").select("doc_id", "bytes", "text", "shared").mapInArrow(
+        _open_windows(window), f"first long, second long, {_PLACE_FIELDS}, more array<{_struct(*fields)}>, owner long"
     )
-    settled = compared.where(F.col("first").isNull()).select(F.explode("places").alias("p")).select("p.*")
-    owner = F.min("smallest").over(Window.partitionBy("first", "second"))
-    confirmed = (
-        compared.where(F.col("first").isNotNull())
-        .select(owner.alias("owner"), "places")
-        .select("owner", F.explode("places").alias("p"))
+    places = (
+        windows.withColumn("owner", F.min("owner").over(Window.partitionBy("first", "second")))
+        .select("owner", _all_places(*fields).alias("p"))
         .where("p.doc_id > owner")
-        .select("p.*")
+        .groupBy("p.doc_id", "p.text")
+        .agg(F.collect_list(F.struct("p.start", "p.end")).alias("places"))
     )
-    return settled.unionAll(confirmed).groupBy("doc_id", "text").agg(F.collect_list(F.struct("start", "end")).alias("places"))
+    return places.mapInArrow(_with_joined_places, "doc_id long, text int, places array<struct<start: int, end: int>>")
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -325,8 +312,9 @@ def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     ``n_removed``.
     """
     docs = docs.drop("n_words", "n_removed")
-    places = repeated_passages(docs, window).select(F.col("doc_id").alias("_id"), F.col("text").alias("_hash"), F.col("places").alias("_places"))
-    joined = docs.join(places, (F.col("doc_id") == F.col("_id")) & (F.xxhash64(whole_text("text")) == F.col("_hash")), "left")
+    # Stored, so that Spark knows how small they are before it moves the texts.
+    places = stored(repeated_passages(docs, window), "repeated-passages").select(F.col("doc_id").alias("_id"), F.col("text").alias("_hash"), F.col("places").alias("_places"))
+    joined = docs.join(places, (F.col("doc_id") == F.col("_id")) & (F.hash(whole_text("text")) == F.col("_hash")), "left")
     names = docs.columns
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

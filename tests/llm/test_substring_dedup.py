@@ -49,9 +49,9 @@ def expected(rows, window):
     return sorted(out)
 
 
-@pytest.mark.parametrize("window, block_bytes", [(13, 8_000_000), (13, 2_000), (4, 8_000_000), (6, 3_000)])
-def test_repeated_windows_go(spark, monkeypatch, window, block_bytes):
-    monkeypatch.setattr(substring_dedup, "_BLOCK_BYTES", block_bytes)
+@pytest.mark.parametrize("window, stretch_bytes", [(13, 8_000_000), (13, 2_000), (4, 8_000_000), (6, 3_000)])
+def test_repeated_windows_go(spark, monkeypatch, window, stretch_bytes):
+    monkeypatch.setattr(substring_dedup, "_STRETCH_BYTES", stretch_bytes)
     rows = table()
     docs = spark.createDataFrame([(i, t, "old", "x") for i, t in rows], SCHEMA).repartition(4)
     out = substring_dedup.without_repeated_passages(docs, window)
