@@ -41,8 +41,8 @@ from creditlens.llm.common import read_table, record_batch, stretches, text_byte
 from creditlens.session import new_work_dir
 
 _BLOCK_IDS = 1 << 20  # Ids after which a block ends; a longer document has a block of its own.
-_STRETCH_BYTES = 8_000_000  # Text that is cut into words at a time, or one longer document.
-_CACHED_WORDS = 1_000_000
+_STRETCH_BYTES = 2_000_000  # Text that is cut into words at a time, or one longer document.
+_CACHED_WORDS = 500_000  # About 80 MB, given back when the task ends.
 _MARKS = string.punctuation.replace("'", "")  # An apostrophe can belong to the letters around it.
 _SCHEMA = (
     "part int, part_start long, n_ids long, doc_ids binary, lengths binary, vocabulary binary, control binary, data binary"
@@ -150,17 +150,6 @@ class WordEncoder(dict):
             yield from (ids[a:b] for a, b in zip(bounds, bounds[1:]))
 
 
-_encoders: dict[int, WordEncoder] = {}
-
-
-def _encoder(tokenizer_json: str) -> WordEncoder:
-    """This Python worker's encoder, kept between tasks with the words it knows."""
-    key = hash(tokenizer_json)
-    if key not in _encoders:
-        _encoders[key] = WordEncoder(tokenizer_json)
-    return _encoders[key]
-
-
 def _block(part: int, start: int, doc_ids: list[int], ids: list[np.ndarray]) -> pa.RecordBatch:
     flat = np.concatenate(ids)
     counts = np.bincount(flat)
@@ -191,7 +180,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         tokenizer_json = file.read()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part = _encoder(tokenizer_json), TaskContext.get().partitionId()
+        encoder, part = WordEncoder(tokenizer_json), TaskContext.get().partitionId()
         end = np.array([end_id], "<u4")
         start = size = 0
         doc_ids: list[int] = []

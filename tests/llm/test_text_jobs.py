@@ -265,3 +265,18 @@ def test_quality_features_of_a_word_do_not_depend_on_its_neighbours():
     found = lambda text: sorted(b for buckets, _ in quality._features(text) for b in buckets.tolist())
     assert found(b"one  two\n") == sorted(found(b"one") + found(b"two")) and found(b" \n") == found(b"") == []
     assert [n for _, n in quality._features(b"a b b b c")] == [2]
+
+
+def test_the_pipeline_turns_clean_documents_into_token_files(spark, tmp_path):
+    """Each stage takes effect: copies, benchmark passages and texts without letters go, all others are in the files."""
+    import corpus_pipeline
+
+    item = text_of("en", 40, 900)
+    rows = [(i, text_of("de" if i % 2 else "en", 60 + i % 9, i), "de" if i % 2 else "en", f"s{i % 3}") for i in range(240)]
+    rows += [(1000, rows[6][1], "en", "s1"), (1001, text_of("en", 30, 901) + " " + item, "en", "s1"), (1002, "12 34 --", None, "s1"), (1003, None, None, None)]
+    docs = spark.createDataFrame([(i, t, lang, s, len(t or "")) for i, t, lang, s in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    kept = [r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert {1000, 1001, 1002, 1003}.isdisjoint(kept)
+    assert len({i for i in kept if i < 240}) >= 235
