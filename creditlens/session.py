@@ -42,23 +42,19 @@ def build_session(app_name: str = "creditlens", master: str | None = None, conf:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Set on the session only when it is unset and Spark runs in local mode.
+    A folder of its own is made only when the setting is unset and Spark runs
+    in local mode. The Spark context remembers it for the next caller.
     """
+    context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+    if context.getCheckpointDir() is None:
+        if not root and not context.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set; a cluster job needs a shared folder for its "
                 "checkpoints and result tables"
             )
-        root = tempfile.mkdtemp(prefix="creditlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="creditlens-"))
+    return (root or context.getCheckpointDir()).rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:

@@ -13,7 +13,7 @@ def spark(tmp_path_factory):
         conf={"spark.sql.shuffle.partitions": "8", "spark.default.parallelism": "8"},
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 
