@@ -11,6 +11,7 @@ Run one from the command line with ``python -m creditlens.jobs NAME DATA_DIR [OU
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import sys
 
@@ -19,12 +20,28 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
 from creditlens.functions.columns import truncate_amount
-from creditlens.plans import activation, conversion, dashboard, per_user, segments, timeseries
+from creditlens.plans import (
+    activation,
+    affinity,
+    cohorts,
+    conversion,
+    customers,
+    dashboard,
+    forecast,
+    per_user,
+    quality,
+    repayment,
+    segments,
+    timeseries,
+    visits,
+)
 from creditlens.session import new_work_dir
 from creditlens.sinks import results
-from creditlens.sources import catalog, jdbc, text
+from creditlens.sinks.database import ResultDatabase
+from creditlens.sources import accounts, catalog, jdbc, text
 from creditlens.sources.tables import load, table_path
 from creditlens.streaming import codec, consumers, counters, running
+from creditlens.streaming import dashboard as live
 
 log = logging.getLogger("creditlens.jobs")
 
@@ -147,6 +164,60 @@ def click_to_loan_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     return conversion.click_to_loan_conversion(clicks, loans)
 
 
+# ---- customers ---------------------------------------------------------------------
+
+
+def repayment_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loans with an amount but no usable time or plan are set aside and counted in the log."""
+    (loans,) = _load(spark, data_dir, "loans")
+    aside = loans.where((F.col("loan_amount") > 0) & ~repayment.is_repayable(loans))
+    target = f"{new_work_dir(spark, 'repayment')}/set_aside"
+    seen = Observation("set-aside")
+    aside.observe(seen, F.count(F.lit(1)).alias("loans")).write.parquet(target)
+    log.info("%d loans without a usable time or plan set aside in %s", seen.get["loans"], target)
+    return repayment.repayment_schedule(loans)
+
+
+def credit_limit_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    return repayment.credit_limit_review(*_load(spark, data_dir, "users", "loans"))
+
+
+def borrower_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.borrower_cohorts(*_load(spark, data_dir, "loans"))
+
+
+def active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.active_accounts(*_load(spark, data_dir, "page_clicks", "purchases", "loans"))
+
+
+def discount_repeat_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.discount_repeat_buyers(*_load(spark, data_dir, "purchases"))
+
+
+def spend_around_first_loan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cohorts.spend_around_first_loan(*_load(spark, data_dir, "purchases", "loans"))
+
+
+def page_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return visits.page_visits(*_load(spark, data_dir, "page_clicks"))
+
+
+def category_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return affinity.category_affinity(*_load(spark, data_dir, "purchases"))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customers.customer_segments(*_load(spark, data_dir, "users", "purchases", "loans", "page_clicks"))
+
+
+def credit_demand_forecast(
+    spark: SparkSession, data_dir: str, month: dt.date = dt.date(2023, 9, 1), first: dt.date = dt.date(2023, 3, 1)
+) -> DataFrame:
+    """Forecast for ``month``, from data that begin in ``first``; the fitted model is stored beside the result."""
+    history = forecast.History.of(*_load(spark, data_dir, "users", "loans", "purchases", "page_clicks"))
+    return forecast.credit_demand_forecast(history, month, first, f"{new_work_dir(spark, 'credit-demand')}/model")
+
+
 # ---- dashboard time series ---------------------------------------------------------
 
 
@@ -257,6 +328,27 @@ def load_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.load_warehouse(spark, inputs, new_work_dir(spark, "warehouse"), database="creditlens")
 
 
+def merge_user_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the account export into the accounts and put the result in the warehouse's account table.
+
+    Returns the new table with the ``origin`` of each row. Rejected lines are
+    stored with path, line number and text.
+    """
+    users, lines = _load(spark, data_dir, "users", "csv_lines")
+    work = new_work_dir(spark, "merge-users")
+    report = text.ingest_export(text.export_lines(lines, "users"), "users", f"{work}/export", f"{work}/rejected")
+    merged = accounts.merge_users(users, accounts.newest_records(spark.read.parquet(report.target)))
+    merged.write.parquet(f"{work}/accounts")
+    table = catalog.swap_catalog_table(spark, f"{work}/accounts", users.schema, "t_account", "creditlens")
+    log.info("%s updated; %d lines rejected, see %s", table, report.rejected, report.quarantine)
+    return spark.read.schema(merged.schema).parquet(f"{work}/accounts")
+
+
+def warehouse_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    names = ["users", "purchases", "loans", "page_clicks", "loan_sums"]
+    return quality.warehouse_quality_report(dict(zip(names, _load(spark, data_dir, *names))))
+
+
 def _embedded_database(spark: SparkSession, purpose: str) -> str:
     """URL of a new in-memory embedded database, visible only inside this Spark process."""
     name = new_work_dir(spark, purpose).rsplit("/", 1)[-1].replace("-", "_")
@@ -270,6 +362,20 @@ def export_users_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return jdbc.read_users(spark, url, "T_USER")
 
 
+def store_results_in_database(spark: SparkSession, data_dir: str, url: str | None = None, properties: dict | None = None) -> DataFrame:
+    """Run the five credit analyses, store them in the database's two result tables, and read both back.
+
+    Without a ``url``, an embedded database is used that ends with the session.
+    """
+    users, purchases, loans = _load(spark, data_dir, "users", "purchases", "loans")
+    database = ResultDatabase(spark, url or _embedded_database(spark, "results-db"), properties)
+    database.append_users(per_user.borrowers_outspending_loans(purchases, loans))
+    database.append_users(per_user.zero_discount_zero_loan_users(purchases, loans), "discount_sum")
+    for tag, rows in _tagged_analyses(users, purchases, loans).items():
+        database.replace_tagged(rows, tag)
+    return database.read()
+
+
 # ---- result tables ------------------------------------------------------------------
 
 
@@ -280,17 +386,19 @@ def per_user_results_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.read_user_results(spark, target)
 
 
+def _tagged_analyses(users: DataFrame, purchases: DataFrame, loans: DataFrame) -> dict[str, DataFrame]:
+    """The three analyses of the tagged table, by tag; each is computed only when it is written."""
+    return {
+        "1": results.loan_stats_rows(segments.loan_stats_by_age_sex(users, loans, exact_mean=True)),
+        "2": results.activation_rows(activation.borrowers_after_activation(users, loans)),
+        "3": results.no_discount_no_loan_rows(segments.no_discount_no_loan_by_age_sex(users, purchases, loans)),
+    }
+
+
 def _write_tagged(spark: SparkSession, data_dir: str, tags: tuple[str, ...]) -> str:
-    users, purchases, loans = _load(spark, data_dir, "users", "purchases", "loans")
+    analyses = _tagged_analyses(*_load(spark, data_dir, "users", "purchases", "loans"))
     target = f"{new_work_dir(spark, 'tagged-results')}/tagged_results"
-    frames = {}
-    if "1" in tags:
-        frames["1"] = results.loan_stats_rows(segments.loan_stats_by_age_sex(users, loans, exact_mean=True))
-    if "2" in tags:
-        frames["2"] = results.activation_rows(activation.borrowers_after_activation(users, loans))
-    if "3" in tags:
-        frames["3"] = results.no_discount_no_loan_rows(segments.no_discount_no_loan_by_age_sex(users, purchases, loans))
-    results.write_tagged_results_together(frames, target)
+    results.write_tagged_results_together({tag: analyses[tag] for tag in tags}, target)
     return target
 
 
@@ -470,6 +578,16 @@ def stream_spend_by_age(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def live_dashboard_counters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the dashboard service take in both topics and return its counters."""
+    work = new_work_dir(spark, "live-dashboard")
+    clicks, orders = (_topic_stream(spark, data_dir, t) for t in ("click_messages", "order_messages"))
+    (users,) = _load(spark, data_dir, "users")
+    service = live.start_dashboard(clicks, orders, users, f"{work}/counters", f"{work}/checkpoint", {"availableNow": True})
+    service.await_termination()
+    return live.read_dashboard(spark, f"{work}/counters")
+
+
 def page_click_arrays(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = consumers.page_click_totals(_topic_stream(spark, data_dir, "click_messages"))
     store = _drain_counters(spark, totals, "key", "clicks", "page-click-arrays")

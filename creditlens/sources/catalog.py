@@ -13,6 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from creditlens import schemas
 from creditlens.sources.tables import conform
@@ -40,6 +41,24 @@ def load_catalog_table(spark: SparkSession, df: DataFrame, table: str, location_
     return qualified
 
 
+def swap_catalog_table(spark: SparkSession, location: str, schema: StructType, table: str, database: str = "default") -> str:
+    """Point ``database.table`` to complete files at ``location``; returns the qualified name.
+
+    An existing table changes over in a single catalog operation, so readers see
+    the old rows or the new ones. Its old files stay where they are.
+    """
+    qualified = f"{database}.{table}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if not spark.catalog.tableExists(qualified):
+        spark.catalog.createTable(qualified, path=location, source="parquet", schema=schema)
+    elif [(f.name, f.dataType) for f in spark.table(qualified).schema] == [(f.name, f.dataType) for f in schema]:
+        spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{location}'")
+        spark.catalog.refreshTable(qualified)
+    else:
+        raise ValueError(f"{qualified} has other columns than the new rows: {spark.table(qualified).columns}")
+    return qualified
+
+
 def scan_catalog_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.table(table)
 

@@ -145,7 +145,8 @@ def spend_by_age_writer(spark: SparkSession, users: DataFrame, store: str, compa
         previous = read_counters_before(spark, store, batch_id).withColumnRenamed("value", "before")
         totals = delta.join(previous, "key", "left").select(
             "key",
-            (F.coalesce(F.col("before").cast("decimal(38,10)"), F.lit(0)) + F.col("delta"))
+            # Adding numbers of 38 digits would cost decimals.
+            (F.coalesce(F.col("before").cast("decimal(36,10)"), F.lit(0)) + F.col("delta").cast("decimal(36,10)"))
             .cast("decimal(38,10)")
             .alias("total"),
         )

@@ -22,11 +22,8 @@ def duckdb_result(data_dir: str, sql: str) -> list[tuple]:
 def _norm(v):
     if v is None:
         return None
-    if isinstance(v, (decimal.Decimal, float)):
-        f = float(v)
-        if math.isnan(f):
-            return "nan"
-        return round(f, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return "nan"
     if isinstance(v, dt.datetime):
         return v.isoformat(sep=" ")
     if isinstance(v, dt.date):
@@ -36,19 +33,23 @@ def _norm(v):
     return v
 
 
+def _order(v) -> tuple[bool, str]:
+    return (v is None, f"{v:.6f}" if isinstance(v, (float, decimal.Decimal)) else str(v))
+
+
 def normalized(rows) -> list[tuple]:
-    out = [tuple(_norm(v) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=lambda r: tuple(map(_order, r)))
 
 
 def assert_same_rows(spark_rows, expected_rows, rel=1e-9):
+    """Rows are equal in any order: decimals exactly, floating-point numbers but for rounding."""
     got = normalized(spark_rows)
     exp = normalized(expected_rows)
     assert len(got) == len(exp), f"{len(got)} rows, expected {len(exp)}"
     for g, e in zip(got, exp):
         assert len(g) == len(e), (g, e)
         for a, b in zip(g, e):
-            if isinstance(a, float) and isinstance(b, float):
-                assert math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, e)
+            if isinstance(a, float) or isinstance(b, float):
+                assert a is not None and b is not None and math.isclose(a, b, rel_tol=rel, abs_tol=1e-6), (g, e)
             else:
                 assert a == b, (g, e)
