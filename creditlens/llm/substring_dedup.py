@@ -37,8 +37,9 @@ from creditlens.llm.common import read_table, stored, stretches, text_bytes, who
 _STRETCH_BYTES = 8_000_000  # Text that is parsed at a time, or one longer document.
 _LONG_ROUNDS = (9, 15)  # Rounds whose symbols are looked up to settle long passages; each shortens by about a quarter.
 
-_PLACE = {"doc_id": pa.int64(), "text": pa.int32(), "start": pa.int32(), "end": pa.int32()}
-_PLACE_FIELDS = "doc_id long, text int, start int, end int"
+_ANCHOR_BITS = np.uint64(0xFFFFFFFFFFFF0000)  # Enough to tell most apart; a chance match is seen when windows are compared.
+_PLACE = {"doc_id": pa.int64(), "text": pa.int32(), "start": pa.int32(), "windows": pa.int32()}
+_PLACE_FIELDS = "doc_id long, text int, start int, windows int"
 
 
 def _mixed(a: np.ndarray, b: np.ndarray | int) -> np.ndarray:
@@ -136,6 +137,7 @@ def parse(words: np.ndarray, sizes: np.ndarray, window: int) -> Parsed:
     for i in range(inside):
         at = np.minimum(low + i, high - 1)
         np.minimum(anchor, symbols.names[at], out=anchor)
+    anchor &= _ANCHOR_BITS
 
     window_of = np.full(len(names) + 1, -1)
     window_of[left] = np.arange(len(left))
@@ -176,7 +178,7 @@ def _gathered(keys: dict[str, np.ndarray], places: dict[str, np.ndarray]) -> pa.
     offsets = np.r_[0, ends].astype(np.int32)
     fields = [pa.field(n, _PLACE[n]) for n in places]
     others = pa.StructArray.from_arrays([pa.array(v[rest], _PLACE[n]) for n, v in places.items()], fields=fields)
-    columns = {n: pa.array(k[first].view(np.int64)) for n, k in keys.items()}
+    columns = {n: pa.array(k[first].view(k.dtype.str.replace("u", "i"))) for n, k in keys.items()}
     columns |= {n: pa.array(v[first], _PLACE[n]) for n, v in places.items()}
     columns["more"] = pa.ListArray.from_arrays(pa.array(offsets), others, mask=pa.array(np.diff(offsets) == 0))
     return pa.RecordBatch.from_pydict(columns)
@@ -211,7 +213,7 @@ def _names(window: int):
 def _open_windows(window: int):
     """Places of the windows still to be compared, by the names of their halves, and of passages already settled.
 
-    ``owner`` is the smallest document known to have them.
+    ``owner`` is the smallest document that has a settled passage, and null for windows.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,15 +238,17 @@ def _open_windows(window: int):
 
             at = np.r_[begin, left]
             doc, start = parsed.doc[at], parsed.start[at]
-            end = start + window - 1 + np.r_[count, np.ones(len(left), int)]
-            keys = {"first": np.r_[parsed.long_names[settled], parsed.first[left]], "second": np.r_[np.zeros(len(settled), np.uint64), parsed.second[left]]}
-            rows = _gathered(keys, {"doc_id": doc_ids[doc], "text": texts[doc], "start": start, "end": end})
+            # Of the second half 32 bits will do; it is 0 for settled passages.
+            second = np.r_[np.zeros(len(settled), np.uint32), (parsed.second[left] >> np.uint64(32)).astype(np.uint32) | np.uint32(1)]
+            keys = {"first": np.r_[parsed.long_names[settled], parsed.first[left]], "second": second}
+            windows = np.r_[count, np.ones(len(left), int)]
+            rows = _gathered(keys, {"doc_id": doc_ids[doc], "text": texts[doc], "start": start, "windows": windows})
             # The owner of a settled passage may lie outside this stretch.
-            settled_owner = dict(zip(parsed.long_names[settled].view(np.int64).tolist(), owner[settled].tolist()))
-            lowest = rows.column("doc_id").to_numpy().copy()
+            owners_of = dict(zip(parsed.long_names[settled].view(np.int64).tolist(), owner[settled].tolist()))
+            known_owner: list[int | None] = [None] * rows.num_rows
             for i in np.flatnonzero(rows.column("second").to_numpy() == 0).tolist():
-                lowest[i] = settled_owner.get(rows.column("first")[i].as_py(), lowest[i])
-            yield rows.append_column("owner", pa.array(lowest))
+                known_owner[i] = owners_of[rows.column("first")[i].as_py()]
+            yield rows.append_column("owner", pa.array(known_owner, pa.int64()))
 
     return compare
 
@@ -290,14 +294,14 @@ def repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     )
     fields = [f.split()[0] for f in _PLACE_FIELDS.split(", ")]
     windows = texts.join(shared, "doc_id").select("doc_id", "bytes", "text", "shared").mapInArrow(
-        _open_windows(window), f"first long, second long, {_PLACE_FIELDS}, more array<{_struct(*fields)}>, owner long"
+        _open_windows(window), f"first long, second int, {_PLACE_FIELDS}, more array<{_struct(*fields)}>, owner long"
     )
     places = (
-        windows.withColumn("owner", F.min("owner").over(Window.partitionBy("first", "second")))
+        windows.withColumn("owner", F.min(F.coalesce("owner", "doc_id")).over(Window.partitionBy("first", "second")))
         .select("owner", _all_places(*fields).alias("p"))
         .where("p.doc_id > owner")
         .groupBy("p.doc_id", "p.text")
-        .agg(F.collect_list(F.struct("p.start", "p.end")).alias("places"))
+        .agg(F.collect_list(F.struct("p.start", (F.col("p.start") + F.col("p.windows") + (window - 1)).alias("end"))).alias("places"))
     )
     return places.mapInArrow(_with_joined_places, "doc_id long, text int, places array<struct<start: int, end: int>>")
 
