@@ -181,7 +181,8 @@ def _gathered(keys: dict[str, np.ndarray], places: dict[str, np.ndarray]) -> pa.
     columns = {n: pa.array(k[first].view(k.dtype.str.replace("u", "i"))) for n, k in keys.items()}
     columns |= {n: pa.array(v[first], _PLACE[n]) for n, v in places.items()}
     columns["more"] = pa.ListArray.from_arrays(pa.array(offsets), others, mask=pa.array(np.diff(offsets) == 0))
-    return pa.RecordBatch.from_pydict(columns)
+    # In the order of the texts, neighbours share most of their bytes, which then compress when rows are shuffled.
+    return pa.RecordBatch.from_pydict(columns).take(pa.array(np.argsort(first)))
 
 
 def _all_places(*fields: str) -> Column:
