@@ -129,7 +129,8 @@ def start_dashboard(
                 if undecodable:
                     log.warning("%s: %d messages of batch %d did not decode", name, undecodable, batch_id)
                 numbered = changes(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-                numbered.write.mode("append").parquet(store)
+                # A folder for each stream: two writers of one folder would clear away each other's unfinished files.
+                numbered.write.mode("append").parquet(f"{store.rstrip('/')}/stream={name}")
             finally:
                 batch.unpersist()
 

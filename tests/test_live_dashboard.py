@@ -87,5 +87,5 @@ def test_a_replayed_batch_counts_once(spark, tmp_path):
     store = str(tmp_path / "store")
     first = spark.createDataFrame([("n", "k", D(2), 0), ("n", "other", D(1), 0)], dashboard.CHANGES)
     for batch in (first, first.where("key = 'k'"), spark.createDataFrame([("n", "k", D(2), 1)], dashboard.CHANGES)):
-        batch.write.mode("append").parquet(store)
+        batch.write.mode("append").parquet(f"{store}/stream=clicks")
     assert {r.key: r.value for r in dashboard.read_dashboard(spark, store).collect()} == {"k": 4, "other": 1}
