@@ -28,6 +28,14 @@ def stored(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
     return df.sparkSession.read.schema(schema).parquet(path)
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores in front as it takes to clash with no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = "_" + name
+    return name
+
+
 def whole_text(column: str | Column = "text") -> Column:
     """The text, or an empty one for null."""
     return F.coalesce(F.col(column) if isinstance(column, str) else column, F.lit(""))

@@ -14,7 +14,7 @@ of them compared with all documents in one pass over the text.
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from functools import reduce
 from itertools import repeat
@@ -28,58 +28,67 @@ from creditlens.llm.common import read_table, record_batch, text_bytes, words_of
 
 _BLOCK_BYTES = 8_000_000  # Text of benchmark items that one pass over the documents compares.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))
 
 _SCHEMA = "doc_id long, item_id long, item_words long, matched_words long, tiles long"
 _ARROW = pa.schema([(n, pa.int64()) for n in ("doc_id", "item_id", "item_words", "matched_words", "tiles")])
 
 
 def window_hashes(ids: np.ndarray, width: int) -> np.ndarray:
-    """Karp-Rabin hashes of every window of ``width`` word ids."""
+    """Karp-Rabin hashes of every window of ``width`` word ids, in time that doesn't depend on the width.
+
+    Hashes are differences of a running sum whose terms weigh ``1 / base ** i``, brought to the same power.
+    """
     count = len(ids) - width + 1
-    hashes = np.zeros(max(count, 0), np.uint64)
-    for i in range(width if count > 0 else 0):
-        hashes = hashes * _BASE + ids[i : i + count].astype(np.uint64)
-    return hashes
+    if count <= 0:
+        return np.zeros(0, np.uint64)
+    power = lambda base, n: np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, base)]))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(ids.astype(np.uint64) * power(_INVERSE, len(ids)))])
+    return (sums[width:] - sums[:count]) * power(_BASE, count)
 
 
-def _longest_runs(doc: np.ndarray, item: np.ndarray, width: int) -> tuple[int, list[tuple[int, int]]]:
-    """Length of the longest run that both share, at least ``width``, and where it lies in either.
+def _longest_run(doc: np.ndarray, item: np.ndarray, width: int, below: int) -> int:
+    """Length of the longest run that both share, from ``width`` to less than ``below``, or 0.
 
     Marked words are negative and differ on both sides, so no run holds one. The
     window width doubles as long as windows agree and is then closed in on.
     """
-
-    def common(size: int) -> list[tuple[int, int]]:
-        places = defaultdict(list)
-        for j, h in enumerate(window_hashes(item, size).tolist()):
-            places[h].append(j)
-        hashes = window_hashes(doc, size)
-        hits = np.flatnonzero(np.isin(hashes, np.fromiter(places, np.uint64, len(places))))
-        pairs = ((i, j) for i in hits.tolist() for j in places[int(hashes[i])])
-        return [(i, j) for i, j in pairs if np.array_equal(doc[i : i + size], item[j : j + size])]
-
-    runs, length, absent = common(width), width, min(len(doc), len(item)) + 1
-    while runs and length + 1 < absent:
-        size = min(2 * length, (length + absent) // 2)
-        longer = common(size)
-        if longer:
-            length, runs = size, longer
+    shared = lambda size: bool(np.isin(window_hashes(doc, size), window_hashes(item, size)).any())
+    if width >= below or not shared(width):
+        return 0
+    length = width
+    while length + 1 < below:
+        size = min(2 * length, (length + below) // 2)
+        if shared(size):
+            length = size
         else:
-            absent = size
-    return length, runs
+            below = size
+    return length
 
 
 def tile(doc: np.ndarray, item: np.ndarray, min_tile: int) -> list[tuple[int, int, int]]:
     """Tiles ``(start in doc, start in item, length)`` of two arrays of word ids, longest first."""
     doc, item, tiles = doc.astype(np.int64), item.astype(np.int64), []
-    while True:
-        length, runs = _longest_runs(doc, item, min_tile)
-        if not runs:
-            return tiles
-        for i, j in runs:
-            if (doc[i : i + length] >= 0).all() and (item[j : j + length] >= 0).all():
-                doc[i : i + length], item[j : j + length] = -1, -2
+    below = min(len(doc), len(item)) + 1
+    while length := _longest_run(doc, item, min_tile, below):
+        places = defaultdict(deque)
+        for j, h in enumerate(window_hashes(item, length).tolist()):
+            places[h].append(j)
+        hashes = window_hashes(doc, length)
+        free = 0  # Tiles of this length are found from left to right; the last one ends here.
+        for i in np.flatnonzero(np.isin(hashes, np.fromiter(places, np.uint64, len(places)))).tolist():
+            if i < free:
+                continue
+            # Equal windows are as good as each other, and a place that is marked once stays so.
+            own = places[int(hashes[i])]
+            while own and item[own[0] : own[0] + length].min() < 0:
+                own.popleft()
+            if own and np.array_equal(doc[i : i + length], item[own[0] : own[0] + length]):
+                j, free = own.popleft(), i + length
+                doc[i:free], item[j : j + length] = -1, -2
                 tiles.append((i, j, length))
+        below = length
+    return tiles
 
 
 def _matches(docs: DataFrame, items: list[tuple[int, bytes]], min_tile: int) -> DataFrame:

@@ -196,5 +196,8 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_known_language(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """``docs`` whose language the model recognises with at least ``min_score``; all columns pass through."""
-    known = model.predict(docs, *docs.columns).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
-    return known.select(*docs.columns)
+    # Numbered names can't clash with those of the prediction.
+    names = {f"column_{i}": c for i, c in enumerate(docs.columns)}
+    numbered = docs.select(F.col("text").alias("text"), *(F.col(f"`{c}`").alias(n) for n, c in names.items()))
+    known = model.predict(numbered, *names).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    return known.select(*(F.col(n).alias(c) for n, c in names.items()))

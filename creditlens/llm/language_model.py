@@ -21,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -31,8 +32,12 @@ _BLOCK_BYTES = 4_000_000  # Text after which a block ends; a longer document has
 _START, _END = np.uint64(1), np.uint64(2)  # Stand for the edges of a text; no word is given these hashes.
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes], list[bool]]]:
-    """Consecutive documents until a block is full. Equal input gives equal blocks."""
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, list[int], list[bytes], list[bool]]]:
+    """Consecutive documents until a block is full, each block with a number of its own.
+
+    Equal input gives equal blocks. Numbers come from the partition, as ids may repeat.
+    """
+    number = TaskContext.get().partitionId() << 32
     doc_ids, texts, train, size = [], [], [], 0
     for batch in batches:
         for doc_id, text, learn in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
@@ -41,10 +46,11 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list
             train.append(learn)
             size += len(texts[-1])
             if size >= _BLOCK_BYTES:
-                yield doc_ids, texts, train
+                yield number, doc_ids, texts, train
+                number += 1
                 doc_ids, texts, train, size = [], [], [], 0
     if doc_ids:
-        yield doc_ids, texts, train
+        yield number, doc_ids, texts, train
 
 
 @dataclass
@@ -95,7 +101,7 @@ def _ask(order: int, parts: int):
     """The distinct n-grams of each block by hash range, with their counts in its training documents."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts, train in _blocks(batches):
+        for block, _, texts, train in _blocks(batches):
             grams = _grams(texts, order)
             learn = np.repeat(np.array(train), grams.lengths)
             for n, (hashes, at) in enumerate(zip(grams.hashes, grams.at)):
@@ -104,7 +110,7 @@ def _ask(order: int, parts: int):
                 cuts = np.searchsorted(target, np.arange(parts + 1, dtype=np.uint64))
                 rows = [(p, hashes[a:b].tobytes(), counts[a:b].tobytes()) for p, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
                 part, asked, counted = zip(*rows)
-                yield record_batch(_ASK_ARROW, n=[n] * len(rows), part=part, block=[doc_ids[0]] * len(rows), hashes=asked, counts=counted)
+                yield record_batch(_ASK_ARROW, n=[n] * len(rows), part=part, block=[block] * len(rows), hashes=asked, counts=counted)
 
     return ask
 
@@ -191,7 +197,8 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, prior: float = 1
     ``train_tokens`` in all. ``base_score`` adds 0.1 to each word's count and looks
     at no history; ``score`` is the automaton's. Both are log10 probabilities over
     the known words and one more outcome for all unknown ones. The model gives
-    that outcome the share of training tokens that occur once.
+    that outcome the share of training tokens that occur once. Repeated rows are
+    documents of their own: each is scored, and each in training is counted.
 
     ``docs`` is read twice and has to give the same rows in the same order both
     times, as tables in files do. ``order`` is the longest n-gram.
@@ -204,8 +211,8 @@ def score_texts(docs: DataFrame, train: Column, order: int = 2, prior: float = 1
     unknown = (once + 1) / (n_tokens + 2)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, texts, _ in _blocks(batches):
-            yield record_batch(packed, block=[doc_ids[0]], doc_ids=[doc_ids], texts=[texts])
+        for block, doc_ids, texts, _ in _blocks(batches):
+            yield record_batch(packed, block=[block], doc_ids=[doc_ids], texts=[texts])
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         doc_ids, texts = block["doc_ids"][0].as_py(), block["texts"][0].as_py()

@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import read_table, stored, whole_text
+from creditlens.llm.common import read_table, stored, unused, whole_text
 from creditlens.session import new_work_dir
 
 HASH = ["h1", "h2"]
@@ -33,10 +33,12 @@ class HashRuns:
         self.fanout = fanout
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.levels: list[list[DataFrame]] = []
+        self.tables: list[str] = []
 
     def _write(self, hashes: DataFrame) -> DataFrame:
         path = new_work_dir(self.spark, "line-run")
         name = "line_run_" + path.rsplit("-", 1)[-1]
+        self.tables.append(name)
         (
             hashes.select(*HASH)
             .repartition(self.buckets, *HASH)
@@ -47,6 +49,12 @@ class HashRuns:
         )
         return self.spark.table(name)
 
+    def close(self) -> None:
+        """Take the runs out of the session's catalog. Their files stay in the shared folder."""
+        for name in self.tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.tables, self.levels = [], []
+
     def add(self, hashes: DataFrame) -> None:
         """Store distinct new hashes as a run and compact every level that is full."""
         run, level = self._write(hashes), 0
@@ -83,6 +91,7 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanou
     ``docs`` needs ``doc_id`` and ``text``. Lines of fewer than ``min_chars``
     code points are never dropped. A line repeated within the smallest document
     that holds it stays there every time. Documents that lose nothing give no row.
+    Rows that share a ``doc_id`` count as one document.
     """
     spark = docs.sparkSession
     cuts = docs.stat.approxQuantile("doc_id", [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
@@ -95,16 +104,19 @@ def repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4, fanou
     lines = stored(lines, "lines", "batch")
     runs = HashRuns(spark, fanout)
     dropped = []
-    for i in range(len(set(cuts)) + 1):
-        batch_lines = lines.where(F.col("batch") == i).drop("batch")
-        holders = batch_lines.groupBy(*HASH).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-        holders = stored(runs.marked(holders), "line-holders")
-        repeats = holders.where(F.col("seen") | (F.col("first") != F.col("last")))
-        dropped.append(
-            batch_lines.join(repeats, HASH).where(F.col("seen") | (F.col("doc_id") != F.col("first"))).select("doc_id", "pos")
-        )
-        if i < len(set(cuts)):
-            runs.add(holders.where(~F.col("seen")))
+    try:
+        for i in range(len(set(cuts)) + 1):
+            batch_lines = lines.where(F.col("batch") == i).drop("batch")
+            holders = batch_lines.groupBy(*HASH).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+            holders = stored(runs.marked(holders), "line-holders")
+            repeats = holders.where(F.col("seen") | (F.col("first") != F.col("last")))
+            dropped.append(
+                batch_lines.join(repeats, HASH).where(F.col("seen") | (F.col("doc_id") != F.col("first"))).select("doc_id", "pos")
+            )
+            if i < len(set(cuts)):
+                runs.add(holders.where(~F.col("seen")))
+    finally:
+        runs.close()
     positions = reduce(DataFrame.unionAll, dropped)
     return positions.groupBy("doc_id").agg(F.array_sort(F.collect_list("pos")).alias("dropped"))
 
@@ -115,26 +127,26 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 10, batches: int = 4,
     A null text becomes an empty one, with one empty line. Lines that stay keep
     their order and are joined by line feeds. Other columns pass through.
     """
-    gone = repeated_lines(docs, min_chars, batches, fanout).withColumnRenamed("doc_id", "_id")
-    lines = F.split(whole_text(), "\n", -1)
+    key, dropped, lines, cuts = (unused(docs, name) for name in ("_id", "_dropped", "_lines", "_cuts"))
+    gone = repeated_lines(docs, min_chars, batches, fanout).toDF(key, dropped)
     joined = (
-        docs.join(gone, docs["doc_id"] == gone["_id"], "left")
-        .withColumn("_lines", lines)
-        .withColumn("_cuts", F.concat(F.array(F.lit(-1)), F.coalesce("dropped", F.array().cast("array<int>")), F.array(F.size("_lines"))))
+        docs.join(gone, F.col("doc_id") == F.col(key), "left")
+        .withColumn(lines, F.split(whole_text(), "\n", -1))
+        .withColumn(cuts, F.concat(F.array(F.lit(-1)), F.coalesce(dropped, F.array().cast("array<int>")), F.array(F.size(lines))))
     )
     # The kept lines are the stretches between neighbouring cuts.
     kept = F.flatten(
         F.transform(
-            F.sequence(F.lit(1), F.size("_cuts") - 1),
-            lambda i: F.slice("_lines", F.get("_cuts", i - 1) + 2, F.get("_cuts", i) - F.get("_cuts", i - 1) - 1),
+            F.sequence(F.lit(1), F.size(cuts) - 1),
+            lambda i: F.slice(lines, F.get(cuts, i - 1) + 2, F.get(cuts, i) - F.get(cuts, i - 1) - 1),
         )
     )
-    text = F.when(F.col("dropped").isNull(), whole_text()).otherwise(F.array_join(kept, "\n"))
+    text = F.when(F.col(dropped).isNull(), whole_text()).otherwise(F.array_join(kept, "\n"))
     return (
-        joined.withColumn("n_lines", F.size("_lines").cast("long"))
-        .withColumn("n_dropped", F.coalesce(F.size("dropped"), F.lit(0)).cast("long"))
+        joined.withColumn("n_lines", F.size(lines).cast("long"))
+        .withColumn("n_dropped", F.coalesce(F.size(dropped), F.lit(0)).cast("long"))
         .withColumn("text", text)
-        .drop("_id", "_lines", "_cuts", "dropped")
+        .drop(key, lines, cuts, dropped)
     )
 
 

@@ -16,7 +16,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from creditlens.llm.common import read_table, stored, whole_text
+from creditlens.llm.common import read_table, stored, unused, whole_text
 
 _LEVELS = 5  # Bisection steps that one aggregation evaluates together.
 
@@ -37,23 +37,23 @@ def _weight_figures(shares: DataFrame, exponents: list[float]) -> dict[float, tu
     return {r["a"]: (r["z"], math.log(r["z"]) - r["zl"] / r["z"], r["most"] / r["least"]) for r in rows}
 
 
-def _bisect(shares: DataFrame, holds, low: float = 0.0, high: float = 1.0, rounds: int = 6) -> float:
-    """The largest exponent in [low, high] for which ``holds`` is true, given that it is true below it.
+def _bisect(shares: DataFrame, holds, low: float = 0.0, high: float = 1.0, rounds: int = 6) -> tuple[float, float]:
+    """Neighbouring exponents in [low, high]: the last for which ``holds`` is true, and the first for which it isn't.
 
-    All midpoints that the next few halvings can reach are evaluated in one job.
+    Both are the same end of the range where ``holds`` never changes. All midpoints that the next few halvings can reach are evaluated in one job.
     """
     for _ in range(rounds):
         cells = 2**_LEVELS
         grid = [low + (high - low) * i / cells for i in range(cells + 1)]
         figures = _weight_figures(shares, grid)
         left, right = 0, cells
-        if holds(figures[grid[right]]):
-            return grid[right]
+        if holds(figures[high]) or not holds(figures[low]):
+            return (high, high) if holds(figures[high]) else (low, low)
         while right - left > 1:
             middle = (left + right) // 2
             left, right = (middle, right) if holds(figures[grid[middle]]) else (left, middle)
         low, high = grid[left], grid[right]
-    return low
+    return low, high
 
 
 def temperature_exponent(shares: DataFrame, entropy_share: float, max_spread: float) -> float:
@@ -67,8 +67,8 @@ def temperature_exponent(shares: DataFrame, entropy_share: float, max_spread: fl
     if n < 2:
         return 1.0
     wanted = entropy_share * math.log(n) - 1e-12
-    by_entropy = _bisect(shares, lambda f: f[1] >= wanted)
-    by_spread = _bisect(shares, lambda f: f[2] > max_spread)
+    by_entropy, _ = _bisect(shares, lambda f: f[1] >= wanted)
+    _, by_spread = _bisect(shares, lambda f: f[2] > max_spread)
     return max(by_entropy, by_spread)
 
 
@@ -138,11 +138,18 @@ def mix_sources(
 
 
 def with_mixture(docs: DataFrame, entropy_share: float = 0.97, max_repeats: float = 4.0, seed: int = 0) -> DataFrame:
-    """``docs`` as often as the mixture takes each document; all columns pass through."""
+    """``docs`` as often as the mixture takes each document; all columns pass through.
+
+    Rows that share a ``doc_id`` are each taken as often as the one of them that
+    the mixture takes most.
+    """
     mixed = mix_sources(docs, entropy_share, max_repeats, seed=seed)
-    times = mixed.groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").cast("int").alias("_times"))
-    taken = docs.join(times, docs["doc_id"] == F.col("_id"))
-    return taken.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("_times")))).drop("_id", "_times", "_copy")
+    key, times, copy = (unused(docs, name) for name in ("_id", "_times", "_copy"))
+    # The first pass takes every row once, so it tells how many rows share the id.
+    often = F.ceil(F.count("*") / F.count_if(F.col("pass") == 0)).cast("int")
+    taken = mixed.groupBy(F.col("doc_id").alias(key)).agg(often.alias(times))
+    taken = docs.join(taken, F.col("doc_id").eqNullSafe(F.col(key)))
+    return taken.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(times)))).select(*(f"`{c}`" for c in docs.columns))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:

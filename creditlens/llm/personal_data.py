@@ -17,6 +17,7 @@ values it looks for.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
 from collections.abc import Callable, Container, Iterable, Iterator
 
@@ -30,8 +31,11 @@ from creditlens.llm.common import read_table, record_batch, stored, whole_text
 # Kinds in the order in which spans with the same start are listed.
 KINDS = ["email", "ip", "card", "phone", "other"]
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An email address is sought from its @: the host to the right, then the name to the left.
+_HOST = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
+_NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+# Only the first of several digits can start an address, so long numbers are read once.
+_IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _WORD = re.compile(r"\S+")
@@ -58,11 +62,22 @@ def _digits(text: str) -> str:
     return "".join(c for c in text if "0" <= c <= "9")
 
 
+def _emails(text: str) -> Iterator[tuple[int, int]]:
+    last = 0
+    for host in _HOST.finditer(text):
+        start = host.start()
+        while start > last and text[start - 1] in _NAME:
+            start -= 1
+        if start < host.start():
+            yield start, host.end()
+            last = host.end()
+
+
 def spans_by_form(text: str) -> list[tuple[int, int, str]]:
     """``(start, end, kind)`` of everything in the text whose form alone tells what it is."""
     found = []
     if "@" in text:
-        found += [(*m.span(), "email") for m in _EMAIL.finditer(text)]
+        found += [(*span, "email") for span in _emails(text)]
     for m in _IP.finditer(text):
         if all(len(p.lstrip("0")) < 4 and int(p[-3:]) <= 255 for p in m[0].split(".")):
             found.append((*m.span(), "ip"))
@@ -83,13 +98,13 @@ def _after(words: list[str]) -> str | None:
     return " ".join(["", *words[:2]]).lower() if len(words) > 1 else None
 
 
-def _contexts(text: str, start: int, end: int) -> tuple[str | None, str | None]:
-    """The two words before and the two after the words that a span touches; None where there are fewer."""
-    while start and not text[start - 1].isspace():
-        start -= 1
-    while end < len(text) and not text[end].isspace():
-        end += 1
-    return _before(text[max(0, start - 200) : start].split()), _after(text[end : end + 200].split())
+def _contexts(text: str, spans: list[tuple[int, int, str]]) -> Iterator[tuple[str | None, str | None]]:
+    """The two words before and the two after the words that each span touches; None where there are fewer."""
+    words = [m.span() for m in _WORD.finditer(text)] if spans else []
+    starts = [start for start, _ in words]
+    for start, end, _ in spans:
+        first, last = bisect_right(starts, start) - 1, bisect_left(starts, end)
+        yield tuple(side([text[a:b] for a, b in near]) for side, near in ((_before, words[max(0, first - 2) : first]), (_after, words[last : last + 2])))
 
 
 def _goes_on(left: str, right: str) -> bool:
@@ -146,7 +161,8 @@ def find_by_form(docs: DataFrame) -> DataFrame:
 
     def find(texts: Iterator[tuple[int, str]]) -> Iterator[list[tuple]]:
         for doc_id, text in texts:
-            yield [(doc_id, s, e, kind, text[s:e], *_contexts(text, s, e)) for s, e, kind in spans_by_form(text)]
+            spans = spans_by_form(text)
+            yield [(doc_id, s, e, kind, text[s:e], *near) for (s, e, kind), near in zip(spans, _contexts(text, spans))]
 
     return _scan(docs, find, _SPANS)
 

@@ -78,6 +78,7 @@ def with_next_text(docs: DataFrame) -> DataFrame:
     last document of a group needs the first one of the next group below; those
     few texts are copied into the group beforehand.
     """
+    docs = docs.select("doc_id", "text")
     group = F.floor(F.col("doc_id") / _BLOCK)
     ends = docs.groupBy(group.alias("group")).agg(F.max("doc_id").alias("head"))
     ends = stored(ends, "id-groups")
