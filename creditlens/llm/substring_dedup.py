@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from creditlens.llm.common import read_table, stored, stretches, text_bytes, whole_text
+from creditlens.llm.common import read_table, stretches, text_bytes, unused, whole_text
 
 _STRETCH_BYTES = 8_000_000  # Text that is parsed at a time, or one longer document.
 _LONG_ROUNDS = (9, 15)  # Rounds whose symbols are looked up to settle long passages; each shortens by about a quarter.
@@ -218,7 +218,8 @@ def _open_windows(window: int):
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b.slice(i, j - i) for b in batches for i, j in stretches(b.column(1), _STRETCH_BYTES)):
+        asked = (b.filter(b.column(3).is_valid()) for b in batches)
+        for batch in (b.slice(i, j - i) for b in asked for i, j in stretches(b.column(1), _STRETCH_BYTES)):
             parsed = parse(*_word_hashes(batch.column(1)), window)
             doc_ids, texts, answers = batch.column(0).to_numpy(), batch.column(2).to_numpy(), batch.column(3)
             shared, owners = (answers.flatten().field(i).to_numpy() for i in (0, 1))
@@ -254,57 +255,47 @@ def _open_windows(window: int):
     return compare
 
 
-def _with_joined_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Order each document's places and join those that touch or overlap."""
-    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-    for batch in batches:
-        joined = []
-        for places in batch.column(2):
-            start, end = (places.values.field(i).to_numpy() for i in (0, 1))
-            order = np.argsort(start)
-            start, end = start[order], np.maximum.accumulate(end[order])
-            new = np.flatnonzero(start[1:] > end[:-1]) + 1
-            joined.append([{"start": a, "end": b} for a, b in zip(start[np.r_[0, new]].tolist(), end[np.r_[new - 1, -1]].tolist())])
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(joined, kind)], ["doc_id", "text", "places"])
-
-
 def repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
-    """``(doc_id, text, places)``: stretches of words whose every window an earlier document has, too.
-
-    ``text`` is Spark's ``hash`` of the document's text and tells rows with the
-    same id apart. Places are pairs ``start, end`` of word numbers, end
-    exclusive, in ascending order. A window is ``window`` (4 or more)
-    consecutive words; it counts as repeated if it also starts in a document
-    with a smaller ``doc_id``. Documents without repeated windows give no row,
-    and rows without an id are left out.
+    """One row for each ``doc_id`` that has repeated windows: ``doc_id, places array<struct<text, start, end>>``.
+
+    A window is ``window`` (4 or more) consecutive words; it counts as repeated
+    if it also starts in a document with a smaller ``doc_id``. Places are word
+    numbers, the end exclusive; they may overlap and are in no order. ``text`` is
+    Spark's ``hash`` of the text they lie in and tells rows with the same id
+    apart. Rows without an id are left out.
     """
     if window < 4:
         raise ValueError("a window needs at least 4 words")
-    texts = docs.where(F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("long").alias("doc_id"), text_bytes().alias("bytes"), F.hash(whole_text()).alias("text")
+    docs = docs.select("doc_id", "text")
+    names = (
+        docs.where(F.col("doc_id").isNotNull())
+        .select(F.col("doc_id").cast("long"), text_bytes().alias("bytes"))
+        .mapInArrow(_names(window), f"name long, doc_id long, more array<{_struct('doc_id')}>")
     )
-    names = texts.select("doc_id", "bytes").mapInArrow(_names(window), f"name long, doc_id long, more array<{_struct('doc_id')}>")
     everywhere = Window.partitionBy("name")
     last = F.coalesce(F.element_at("more", -1)["doc_id"], F.col("doc_id"))
     shared = (
         names.select("*", F.min("doc_id").over(everywhere).alias("owner"), F.max(last).over(everywhere).alias("last"))
         .where("owner < last")
         .select("name", "owner", _all_places("doc_id").alias("p"))
-        .groupBy("p.doc_id")
+        .groupBy(F.col("p.doc_id").alias("_id"))
         .agg(F.collect_list(F.struct("name", "owner")).alias("shared"))
     )
     fields = [f.split()[0] for f in _PLACE_FIELDS.split(", ")]
-    windows = texts.join(shared, "doc_id").select("doc_id", "bytes", "text", "shared").mapInArrow(
-        _open_windows(window), f"first long, second int, {_PLACE_FIELDS}, more array<{_struct(*fields)}>, owner long"
+    # A left join of the plain columns, as when the places are joined later: Spark then moves the texts once for both.
+    windows = (
+        docs.join(shared, F.col("doc_id") == F.col("_id"), "left")
+        .select(F.col("doc_id").cast("long"), text_bytes().alias("bytes"), F.hash(whole_text()).alias("text"), "shared")
+        .mapInArrow(_open_windows(window), f"first long, second int, {_PLACE_FIELDS}, more array<{_struct(*fields)}>, owner long")
     )
-    places = (
+    end = F.col("p.start") + F.col("p.windows") + (window - 1)
+    return (
         windows.withColumn("owner", F.min(F.coalesce("owner", "doc_id")).over(Window.partitionBy("first", "second")))
         .select("owner", _all_places(*fields).alias("p"))
         .where("p.doc_id > owner")
-        .groupBy("p.doc_id", "p.text")
-        .agg(F.collect_list(F.struct("p.start", (F.col("p.start") + F.col("p.windows") + (window - 1)).alias("end"))).alias("places"))
+        .groupBy("p.doc_id")
+        .agg(F.collect_list(F.struct("p.text", "p.start", end.alias("end"))).alias("places"))
     )
-    return places.mapInArrow(_with_joined_places, "doc_id long, text int, places array<struct<start: int, end: int>>")
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
@@ -317,19 +308,20 @@ def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
     ``n_removed``.
     """
     docs = docs.drop("n_words", "n_removed")
-    # Stored, so that Spark knows how small they are before it moves the texts.
-    places = stored(repeated_passages(docs, window), "repeated-passages").select(F.col("doc_id").alias("_id"), F.col("text").alias("_hash"), F.col("places").alias("_places"))
-    joined = docs.join(places, (F.col("doc_id") == F.col("_id")) & (F.hash(whole_text("text")) == F.col("_hash")), "left")
     names = docs.columns
+    key, found_at = unused(docs, "_id"), unused(docs, "_places")
+    joined = docs.join(repeated_passages(docs, window).toDF(key, found_at), F.col("doc_id") == F.col(key), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, n_words, n_removed = [], [], []
-            for text, found in zip(batch.column("_text"), batch.column("_places")):
+            own, hashes, places = batch.columns[-3:]
+            for text, hash_, found in zip(own, hashes.to_pylist(), places):
                 words = text.as_py().split()
                 n_words.append(len(words))
                 if found.is_valid:
-                    start, end = (found.values.field(i).to_numpy() for i in (0, 1))
+                    of, start, end = (found.values.field(i).to_numpy() for i in range(3))
+                    start, end = start[of == hash_], end[of == hash_]
                     change = np.zeros(len(words) + 1, int)
                     np.add.at(change, start, 1)
                     np.add.at(change, end, -1)
@@ -340,7 +332,8 @@ def without_repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
             yield pa.RecordBatch.from_pydict({n: kept[n] if n in kept else batch.column(n) for n in [*names, "n_words", "n_removed"]})
 
     schema = StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
-    return joined.select(*(n for n in names if n != "text"), text_bytes().alias("_text"), "_places").mapInArrow(cut, schema)
+    others = [F.col(f"`{n}`") for n in names if n != "text"]
+    return joined.select(*others, text_bytes().alias(unused(docs, "_text")), F.hash(whole_text()).alias(unused(docs, "_hash")), found_at).mapInArrow(cut, schema)
 
 
 def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
