@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from xxhash import xxh64_intdigest
 
-from creditlens.llm.common import read_table, stretches, text_bytes, unused, whole_text
+from creditlens.llm.common import read_table, stored, stretches, text_bytes, unused, whole_text
 
 _STRETCH_BYTES = 8_000_000  # Text that is parsed at a time, or one longer document.
 _LONG_ROUNDS = (9, 15)  # Rounds whose symbols are looked up to settle long passages; each shortens by about a quarter.
@@ -281,6 +281,7 @@ def repeated_passages(docs: DataFrame, window: int = 13) -> DataFrame:
         .groupBy(F.col("p.doc_id").alias("_id"))
         .agg(F.collect_list(F.struct("name", "owner")).alias("shared"))
     )
+    shared = stored(shared, "shared-names")  # Frees the disk that comparing all names took.
     fields = [f.split()[0] for f in _PLACE_FIELDS.split(", ")]
     # A left join of the plain columns, as when the places are joined later: Spark then moves the texts once for both.
     windows = (
