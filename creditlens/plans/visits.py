@@ -5,13 +5,56 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_BUSY = 10_000  # Clicks from which a user's clicks are spread over several tasks.
 
-def _number(window, pause: str, start: str, end: str) -> Column:
-    """Number of the visit that a row belongs to, in the window's order."""
-    late = F.col(start) > F.lag(end).over(window) + F.expr(f"INTERVAL {pause}")
+
+def _number(late: Column, window) -> Column:
+    """Number of the visit that a row belongs to, in the window's order; ``late`` rows begin a new one."""
     return F.sum(F.when(late, 1).otherwise(0)).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
 
+def _runs(clicks: DataFrame, pause: str, *key: str) -> DataFrame:
+    """Put clicks of the same ``key`` together as long as each comes at most ``pause`` after the one before."""
+    in_order = Window.partitionBy(*key).orderBy("click_time", F.col("pid").asc_nulls_last())
+    late = F.col("click_time") > F.col("before") + F.expr(f"INTERVAL {pause}")
+    # The first row of a moment has its smallest page id; the others have no say in entry and exit.
+    moment = F.when(F.col("before").isNull() | (F.col("click_time") > F.col("before")), F.col("click_time"))
+    return (
+        clicks.withColumn("before", F.lag("click_time").over(in_order))
+        .select(*key, "click_time", "pid", moment.alias("moment"), _number(late, in_order).alias("run"))
+        .groupBy(*key, "run")
+        .agg(
+            F.min("click_time").alias("visit_start"),
+            F.max("click_time").alias("visit_end"),
+            F.count("*").alias("n_clicks"),
+            F.collect_set("pid").alias("pids"),
+            F.min_by("pid", "moment").alias("entry_page"),
+            F.max_by("pid", "moment").alias("exit_page"),
+        )
+        .drop("run")
+    )
+
+
+def _joined(runs: DataFrame, pause: str) -> DataFrame:
+    """Join a user's runs that no long pause separates."""
+    in_order = Window.partitionBy("uid").orderBy("visit_start")
+    late = F.col("visit_start") > F.lag("visit_end").over(in_order) + F.expr(f"INTERVAL {pause}")
+    return (
+        runs.withColumn("late", late)
+        .withColumn("visit", _number(F.col("late"), in_order))
+        .groupBy("uid", "visit")
+        .agg(
+            F.min("visit_start").alias("start"),
+            F.max("visit_end").alias("end"),
+            F.sum("n_clicks").alias("n_clicks"),
+            F.array_distinct(F.flatten(F.collect_list("pids"))).alias("pids"),
+            F.min_by("entry_page", "visit_start").alias("entry_page"),
+            F.max_by("exit_page", "visit_end").alias("exit_page"),
+        )
+        .withColumnsRenamed({"start": "visit_start", "end": "visit_end"})
+    )
+
+
 def page_visits(clicks: DataFrame, pause: str = "30 MINUTES") -> DataFrame:
     """One row per visit, with its clicks, distinct pages, entry page and exit page.
 
@@ -19,41 +62,14 @@ def page_visits(clicks: DataFrame, pause: str = "30 MINUTES") -> DataFrame:
     ``pause`` later. Of several clicks at a visit's first or last moment, the
     smallest page id counts. Clicks without a user or time are left out.
 
-    Clicks are put together hour by hour first. What remains of a very active
-    user are a few rows for each hour, which are then joined across the hours.
+    A user's clicks are moved once, to one task. Those of very active users are
+    put together hour by hour first, and what remains is joined across the hours.
     """
-    hour = ["uid", "hour"]
-    moments = (
-        clicks.where(F.col("uid").isNotNull() & F.col("click_time").isNotNull())
-        .select("uid", "click_time", "pid", F.date_trunc("hour", "click_time").alias("hour"))
-        .repartition(*hour)
-        .groupBy(*hour, "click_time")
-        .agg(F.count("*").alias("n"), F.min("pid").alias("pid"), F.collect_set("pid").alias("pids"))
-    )
-    in_hour = Window.partitionBy(*hour).orderBy("click_time")
-    parts = (
-        moments.withColumn("part", _number(in_hour, pause, "click_time", "click_time"))
-        .groupBy(*hour, "part")
-        .agg(
-            F.min("click_time").alias("first"),
-            F.max("click_time").alias("last"),
-            F.sum("n").alias("n"),
-            F.min_by("pid", "click_time").alias("entry"),
-            F.max_by("pid", "click_time").alias("exit"),
-            F.array_distinct(F.flatten(F.collect_list("pids"))).alias("pids"),
-        )
-    )
-    of_user = Window.partitionBy("uid").orderBy("first")
-    return (
-        parts.withColumn("visit", _number(of_user, pause, "first", "last"))
-        .groupBy("uid", "visit")
-        .agg(
-            F.min("first").alias("visit_start"),
-            F.max("last").alias("visit_end"),
-            F.sum("n").alias("n_clicks"),
-            F.size(F.array_distinct(F.flatten(F.collect_list("pids")))).cast("long").alias("n_pages"),
-            F.min_by("entry", "first").alias("entry_page"),
-            F.max_by("exit", "last").alias("exit_page"),
-        )
-        .drop("visit")
+    clicks = clicks.where(F.col("uid").isNotNull() & F.col("click_time").isNotNull()).select("uid", "click_time", "pid")
+    busy = F.broadcast(clicks.groupBy("uid").count().where(F.col("count") >= _BUSY).select("uid"))
+    hourly = clicks.join(busy, "uid", "left_semi").withColumn("hour", F.date_trunc("hour", "click_time"))
+    visits = _runs(clicks.join(busy, "uid", "left_anti"), pause, "uid").unionByName(
+        _joined(_runs(hourly, pause, "uid", "hour"), pause).drop("visit")
     )
+    n_pages = F.size("pids").cast("long").alias("n_pages")
+    return visits.select("uid", "visit_start", "visit_end", "n_clicks", n_pages, "entry_page", "exit_page")

@@ -101,3 +101,17 @@ def test_a_visit_ends_after_more_than_half_an_hour(spark):
         ("a", at(119, 1), at(119, 1), 1, 1, "1", "1"),
         ("b", at(0), at(0), 1, 0, None, None),
     ]
+
+
+def test_clicks_are_moved_once_and_a_busy_user_is_spread_by_hour(spark, monkeypatch):
+    start = dt.datetime(2023, 3, 1, 22, 10)
+    clicks = [(u, start + dt.timedelta(minutes=i * i % 997), str(i % 7) if i % 5 else None) for u in ("a", "b", "c") for i in range(len(u) + ord(u) % 50)]
+    clicks = spark.createDataFrame(clicks, "uid string, click_time timestamp_ntz, pid string").repartition(3)
+    visited = visits.page_visits(clicks)
+    rows = sorted(visited.collect(), key=lambda r: r[:2])
+    plan = visited._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("Exchange hashpartitioning(uid") == 1
+    monkeypatch.setattr(visits, "_BUSY", 48)
+    assert sorted(visits.page_visits(clicks).collect(), key=lambda r: r[:2]) == rows
+    monkeypatch.setattr(visits, "_BUSY", 1)
+    assert sorted(visits.page_visits(clicks).collect(), key=lambda r: r[:2]) == rows and len(rows) > 9
