@@ -1,8 +1,10 @@
 -- The three offline analyses in the wide tagged layout.
 SELECT age, sex, cast(NULL AS VARCHAR) AS loan_start, cast(NULL AS BIGINT) AS count_value,
-       cast(round(avg_value, 10) AS DECIMAL(20,10)) AS avg_value, max_value, min_value, '1' AS type
+       -- Whole units of the tenth decimal, halves away from zero: a floating-point mean can miss a half.
+       cast(cast(sign(total) * ((2 * abs(total) + n) // (2 * n)) AS DECIMAL(20,0)) * 0.0000000001 AS DECIMAL(20,10)) AS avg_value,
+       max_value, min_value, '1' AS type
 FROM (
-    SELECT u.age, u.sex, cast(sum(l.loan_amount) AS DECIMAL(38,10)) / count(*) AS avg_value,
+    SELECT u.age, u.sex, count(*) AS n, sum(cast(l.loan_amount * 10000000000 AS HUGEINT)) AS total,
            max(l.loan_amount) AS max_value, min(l.loan_amount) AS min_value
     FROM loans l JOIN users u ON l.uid = u.uid
     GROUP BY u.age, u.sex
