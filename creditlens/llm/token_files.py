@@ -24,10 +24,12 @@ control, data  the coded ranks
 from __future__ import annotations
 
 import os
+import re
 import string
 import zlib
 from collections.abc import Iterator
 from struct import pack as pack_ids
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +45,6 @@ from creditlens.session import new_work_dir
 _BLOCK_IDS = 1 << 20  # Ids after which a block ends; a longer document has a block of its own.
 _STRETCH_BYTES = 2_000_000  # Text that is cut into words at a time, or one longer document.
 _CACHED_WORDS = 500_000  # About 80 MB, given back when the task ends.
-_MARKS = string.punctuation.replace("'", "")  # An apostrophe can belong to the letters around it.
 _SCHEMA = (
     "part int, part_start long, n_ids long, doc_ids binary, lengths binary, vocabulary binary, control binary, data binary"
 )
@@ -82,16 +83,30 @@ def unpack(control: bytes, data: bytes, count: int) -> np.ndarray:
     return values
 
 
-def _cuts_after_letters(tokenizer: Tokenizer) -> bool:
-    """Whether the tokenizer lower-cases words and parts their letters from the marks that follow.
+class _Spelling(dict):
+    """How the tokenizer writes a letter for its model, by code point; filled when a letter is first looked up."""
 
-    No added token may begin with a letter, as it could reach across the cut.
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+
+    def __missing__(self, letter: int) -> str:
+        normal = self.tokenizer.normalizer.normalize_str(chr(letter))
+        self[letter] = "".join(piece for piece, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+        return self[letter]
+
+
+def _parts_letters_from_marks(tokenizer: Tokenizer) -> bool:
+    """Whether the tokenizer lower-cases words, spells them letter by letter and parts them from the marks around them.
+
+    No added token may begin with a letter, as it could be part of a word.
     """
     if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
         return False
-    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str("Word,."))
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str("-Wörd,."))
     added = tokenizer.get_added_tokens_decoder().values()
-    return [piece for piece, _ in pieces] == ["word", ",."] and not any(t.content[:1].isalpha() for t in added)
+    parted = [piece for piece, _ in pieces] == ["-", "wörd".translate(_Spelling(tokenizer)), ",."]
+    return parted and not any(t.content[:1].isalpha() for t in added)
 
 
 class WordEncoder(dict):
@@ -101,31 +116,32 @@ class WordEncoder(dict):
     of its words in turn. When the words fill half of the cache, they become its
     older half: words still in use move over from there, the others make room.
 
-    If the tokenizer parts letters from marks, ``Word,`` is put together from
-    ``word`` and ``,``. Plain lower-case letters need no normalising or cutting
-    and go straight to the tokenizer's model, which takes a third of the time.
-    Only such parts are kept, not the words put together from them.
+    If the tokenizer parts letters from marks, so does ``encode`` before it looks
+    for distinct words: ``Word,`` and ``(word)`` then need only ``word`` and the
+    marks. Words of letters alone go straight to the tokenizer's model, which
+    takes half of the time.
     """
 
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.model = self.tokenizer.model
-        self.cuts = _cuts_after_letters(self.tokenizer)
+        self.parts = _parts_letters_from_marks(self.tokenizer)
+        self.spelling = _Spelling(self.tokenizer)
+        # An apostrophe can belong to the letters after it, and an added token must stay whole.
+        kept = {"'"}.union(*(t.content for t in self.tokenizer.get_added_tokens_decoder().values()))
+        self.marks = "".join(re.escape(c) for c in string.punctuation if c not in kept)
         self.older: dict[bytes, bytes] = {}
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode()
-        letters = text.rstrip(_MARKS) if self.cuts else ""
-        plain = letters.lower().isalpha()
-        if plain and len(letters) < len(text):
-            return self[letters.encode()] + self[text[len(letters) :].encode()]
-        plain = plain and text.isascii()
-        if plain and not text.islower():
-            return self[word.lower()]
         ids = self.older.get(word)
         if ids is None:
-            found = [t.id for t in self.model.tokenize(text)] if plain else self.tokenizer.encode(text, add_special_tokens=False).ids
+            text = word.decode()
+            # Lower-casing may turn a letter into a letter and an accent, which the tokenizer parts.
+            if self.parts and text.lower().isalpha() and is_normalized("NFC", text):
+                found = [t.id for t in self.model.tokenize(text.translate(self.spelling))]
+            else:
+                found = self.tokenizer.encode(text, add_special_tokens=False).ids
             ids = pack_ids(f"<{len(found)}I", *found)
         if len(self) >= _CACHED_WORDS // 2:
             self.older = dict(self)
@@ -133,12 +149,23 @@ class WordEncoder(dict):
         self[word] = ids
         return ids
 
+    def _words(self, texts: pa.Array) -> pa.ListArray:
+        """Words of each text, parted from the marks around them if the tokenizer does the same."""
+        if self.parts:
+            # Other letters can become a letter and an accent, which stays with the marks that follow.
+            texts = pc.replace_substring_regex(texts, rf"([A-Z\p{{Ll}}])([{self.marks}])", r"\1 \2")
+            texts = pc.replace_substring_regex(texts, rf"([{self.marks}])(\pL)", r"\1 \2")
+        return pc.ascii_split_whitespace(texts)
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Token ids of each text. Every distinct word of a stretch of texts is looked up once."""
         for first, last in stretches(texts, _STRETCH_BYTES):
-            words = pc.ascii_split_whitespace(texts[first:last].cast(pa.string()))
+            words = self._words(texts[first:last].cast(pa.string()))
             coded = words.flatten().dictionary_encode()
-            known = [self[word] for word in coded.dictionary.cast(pa.binary()).to_pylist()]
+            distinct = coded.dictionary
+            if self.parts:
+                distinct = pc.if_else(pc.ascii_is_alpha(distinct), pc.ascii_lower(distinct), distinct)
+            known = [self[word] for word in distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)]
             lengths = np.fromiter(map(len, known), np.int64, len(known)) // 4
             starts = np.cumsum(lengths) - lengths
             order = coded.indices.to_numpy()

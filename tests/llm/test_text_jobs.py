@@ -255,12 +255,28 @@ def test_word_encoder_with_a_full_cache_gives_the_ids_of_whole_texts(monkeypatch
         encoder = token_files.WordEncoder(file.read())
     monkeypatch.setattr(token_files, "_STRETCH_BYTES", 1000)
     odd = ["It's <|endoftext|>here 12\u00a034 e\u0301t\u00e9", "\u0130, I'LL (Don't) \u00c9t\u00e9!? x\u2014, e\u0301,", "a\x0bb\x1cc\x85d", " ,, "]
+    odd += ["x\u0130, (\u0130b) \u0958. (H\u0331) <|ENDOFTEXT|> a<|endoftext|>,b", "\u039f\u03a3, \u00e9t\u00e9-\u00c9T\u00c9 ('s) $'S"]
     texts = [t or "" for _, t, *_ in rows] + odd
     for text, ids in zip(texts, encoder.encode(pa.array([t.encode() for t in texts])), strict=True):
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
     assert len(encoder) <= 10 and len(encoder.older) <= 10
 
 
+def test_word_encoder_looks_up_each_word_once_whatever_marks_are_around_it():
+    missed = []
+
+    class Recording(token_files.WordEncoder):
+        def __missing__(self, word):
+            missed.append(word.decode())
+            return super().__missing__(word)
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = Recording(file.read())
+    for _ in range(2):
+        list(encoder.encode(pa.array([b"House, house. (House) HOUSE!", "old-house \u00e9t\u00e9, \u00e9t\u00e9".encode()])))
+    assert sorted(missed) == sorted(["house", "old", "\u00e9t\u00e9", ",", ".", "(", ")", "!", "-"])
+
+
 def test_quality_features_of_a_word_do_not_depend_on_its_neighbours():
     found = lambda text: sorted(b for buckets, _ in quality._features(text) for b in buckets.tolist())
     assert found(b"one  two\n") == sorted(found(b"one") + found(b"two")) and found(b" \n") == found(b"") == []
