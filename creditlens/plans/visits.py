page_visits: group clicks without spilling to disk

Symptom: Grouping 50 million clicks (0.5 GB of Parquet) into visits spilled 3,591 MB to disk, about 7 MB per input MB.
Evidence: The spill was all in the stage that forms visits. It collected a set of pages for each visit, for which Spark sorts all clicks twice more, and only 12 tasks shared 46 million clicks because merged shuffle partitions are sized by their compressed bytes.
Fix: Pages are counted with a distinct count, which streams over one more sort, and the number of tasks follows the number of clicks (about 300,000 each). Only very active users, whose hours are joined later, still get sets of pages.
Effect: at 1 GB of input CPU 783 -> 736 s, shuffle 0.79 -> 0.79 GB, spill 0.69 -> 0.00 GB, read 1.22 -> 1.22 GB, longest task 38 -> 11 s, peak JVM execution memory of a task 336 -> 101 MB; at 6 GB of input CPU 3500 -> 3159 s, shuffle 5.07 -> 5.09 GB, spill 18.63 -> 0.00 GB, read 7.32 -> 7.33 GB, longest task 43 -> 14 s, peak JVM execution memory of a task 369 -> 436 MB; with hot keys, at 1 GB of input CPU 704 -> 671 s, shuffle 0.76 -> 0.76 GB, spill 0.35 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 31 -> 8 s, peak JVM execution memory of a task 302 -> 84 MB.

@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from creditlens.session import stored
+
 _BUSY = 10_000  # Clicks from which a user's clicks are spread over several tasks.
+_PER_TASK = 300_000  # Clicks that a task sorts at once; they take much more room in memory than in a shuffle file.
+
+
+def _dealt(clicks: DataFrame, n: int, *key: str) -> DataFrame:
+    """Bring clicks of the same ``key`` together, in as many tasks as ``n`` clicks need."""
+    return clicks.repartition(max(clicks.sparkSession.sparkContext.defaultParallelism, n // _PER_TASK), *key)
 
 
 def _number(late: Column, window) -> Column:
@@ -13,8 +21,11 @@ def _number(late: Column, window) -> Column:
     return F.sum(F.when(late, 1).otherwise(0)).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
 
-def _runs(clicks: DataFrame, pause: str, *key: str) -> DataFrame:
-    """Put clicks of the same ``key`` together as long as each comes at most ``pause`` after the one before."""
+def _runs(clicks: DataFrame, pause: str, pages: Column, *key: str) -> DataFrame:
+    """Put clicks of the same ``key`` together as long as each comes at most ``pause`` after the one before.
+
+    ``pages`` says what to keep of the pages of each run.
+    """
     in_order = Window.partitionBy(*key).orderBy("click_time", F.col("pid").asc_nulls_last())
     late = F.col("click_time") > F.col("before") + F.expr(f"INTERVAL {pause}")
     # The first row of a moment has its smallest page id; the others have no say in entry and exit.
@@ -27,7 +38,7 @@ def _runs(clicks: DataFrame, pause: str, *key: str) -> DataFrame:
             F.min("click_time").alias("visit_start"),
             F.max("click_time").alias("visit_end"),
             F.count("*").alias("n_clicks"),
-            F.collect_set("pid").alias("pids"),
+            pages,
             F.min_by("pid", "moment").alias("entry_page"),
             F.max_by("pid", "moment").alias("exit_page"),
         )
@@ -66,10 +77,15 @@ def page_visits(clicks: DataFrame, pause: str = "30 MINUTES") -> DataFrame:
     put together hour by hour first, and what remains is joined across the hours.
     """
     clicks = clicks.where(F.col("uid").isNotNull() & F.col("click_time").isNotNull()).select("uid", "click_time", "pid")
-    busy = F.broadcast(clicks.groupBy("uid").count().where(F.col("count") >= _BUSY).select("uid"))
-    hourly = clicks.join(busy, "uid", "left_semi").withColumn("hour", F.date_trunc("hour", "click_time"))
-    visits = _runs(clicks.join(busy, "uid", "left_anti"), pause, "uid").unionByName(
-        _joined(_runs(hourly, pause, "uid", "hour"), pause).drop("visit")
-    )
-    n_pages = F.size("pids").cast("long").alias("n_pages")
-    return visits.select("uid", "visit_start", "visit_end", "n_clicks", n_pages, "entry_page", "exit_page")
+    counts = stored(clicks.groupBy("uid").count(), "clicks-per-user")
+    is_busy = F.col("count") >= _BUSY
+    totals = [F.coalesce(F.sum(F.when(part, F.col("count"))), F.lit(0)) for part in (~is_busy, is_busy)]
+    n_others, n_busy = counts.agg(*totals).first()
+    busy = F.broadcast(counts.where(is_busy).select("uid"))
+    others = _dealt(clicks.join(busy, "uid", "left_anti"), n_others, "uid")
+    hourly = _dealt(clicks.join(busy, "uid", "left_semi").withColumn("hour", F.date_trunc("hour", "click_time")), n_busy, "uid", "hour")
+    # Counting needs no set of pages for each visit; only runs that are joined later do.
+    visits = _runs(others, pause, F.count_distinct("pid").alias("n_pages"), "uid")
+    joined = _joined(_runs(hourly, pause, F.collect_set("pid").alias("pids"), "uid", "hour"), pause)
+    columns = ["uid", "visit_start", "visit_end", "n_clicks", "n_pages", "entry_page", "exit_page"]
+    return visits.select(columns).unionByName(joined.withColumn("n_pages", F.size("pids").cast("long")).select(columns))

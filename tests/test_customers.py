@@ -1,6 +1,7 @@
 """Accounts: merging exports, segments, and the forecast of loans. Rows built here are made up for the tests."""
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 import numpy as np
@@ -115,3 +116,16 @@ def test_clicks_are_moved_once_and_a_busy_user_is_spread_by_hour(spark, monkeypa
     assert sorted(visits.page_visits(clicks).collect(), key=lambda r: r[:2]) == rows
     monkeypatch.setattr(visits, "_BUSY", 1)
     assert sorted(visits.page_visits(clicks).collect(), key=lambda r: r[:2]) == rows and len(rows) > 9
+
+
+def test_tasks_hold_few_clicks_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(visits, "_PER_TASK", 10)
+    at = dt.datetime(2023, 3, 1)
+    clicks = spark.createDataFrame([(str(i % 150), at, p) for i in range(300) for p in ("1", None)], "uid string, click_time timestamp_ntz, pid string")
+    visited = visits.page_visits(clicks)
+    assert {tuple(r) for r in visited.collect()} == {(str(i), at, at, 4, 1, "1", "1") for i in range(150)}
+    plan = visited._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert re.search(r"Exchange hashpartitioning\(uid#\d+, 60\)", plan)
+    # A set of pages for each visit would make Spark hold and sort all clicks once more.
+    assert "collect_set" not in plan and plan.count(" Sort [") == 2
+    assert visits.page_visits(clicks.limit(0)).count() == 0
