op4_personal_data: look closely only at texts that hold a sought context

Symptom: Finding personal data took 469 task seconds per GB of documents, 394 of them Python CPU.
Evidence: Each search for contexts or values lower-cased, trimmed and compared every word one by one, although few texts hold what is sought. Contexts and values that had already proved too frequent were still looked up and compared to the end.
Fix: A text is lower-cased and split at once and left if it holds none of the word pairs; what is over its limit is no longer sought in that task; address and card patterns run only within stretches of digits.
Effect: at 0.6 GB of input CPU 510 -> 352 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.83 -> 1.83 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 7378 -> 4165 s, shuffle 0.22 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 31.51 -> 31.51 GB, longest task 72 -> 35 s, peak JVM execution memory of a task 71 -> 71 MB; with hot keys, at 0.6 GB of input CPU 395 -> 362 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.91 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -19,7 +19,7 @@ from __future__ import annotations
 import re
 from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Callable, Container, Iterable, Iterator
+from collections.abc import Callable, Container, Iterator, Set
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,8 @@ KINDS = ["email", "ip", "card", "phone", "other"]
 # An email address is sought from its @: the host to the right, then the name to the left.
 _HOST = re.compile(r"@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)+")
 _NAME = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+# Network addresses and card numbers stand in such stretches. The shortest address has seven characters.
+_NUMBERS = re.compile(r"[0-9][0-9\x20.-]{6,}+")
 # Only the first of several digits can start an address, so long numbers are read once.
 _IP = re.compile(r"[0-9](?<![0-9][0-9])[0-9]*+(\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
@@ -78,12 +80,13 @@ def spans_by_form(text: str) -> list[tuple[int, int, str]]:
     found = []
     if "@" in text:
         found += [(*span, "email") for span in _emails(text)]
-    for m in _IP.finditer(text):
-        if all(len(p.lstrip("0")) < 4 and int(p[-3:]) <= 255 for p in m[0].split(".")):
-            found.append((*m.span(), "ip"))
-    for m in _CARD.finditer(text):
-        if m.end() - m.start() >= 12 and 12 <= len(d := _digits(m[0])) <= 19 and _luhn(d):
-            found.append((*m.span(), "card"))
+    for numbers in _NUMBERS.finditer(text):
+        for m in _IP.finditer(text, *numbers.span()):
+            if all(len(p.lstrip("0")) < 4 and int(p[-3:]) <= 255 for p in m[0].split(".")):
+                found.append((*m.span(), "ip"))
+        for m in _CARD.finditer(text, *numbers.span()):
+            if m.end() - m.start() >= 12 and 12 <= len(d := _digits(m[0])) <= 19 and _luhn(d):
+                found.append((*m.span(), "card"))
     if "+" in text:
         found += [(*m.span(), "phone") for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
@@ -122,26 +125,33 @@ def _bare(value: str) -> tuple[int, int]:
     return start - (value[start - 1 : start] == "(" and ")" in inner and "(" not in inner.split(")")[0]), end
 
 
-def values_in(words: list[str], contexts: Container[str], pairs: Container[tuple[str, str]]) -> Iterator[tuple[str, int, int]]:
-    """``(context, first word, end word)`` of every value in one of the contexts, whose word pairs are ``pairs``."""
-    lower = [w.lower() for w in words]
+def values_in(text: str, contexts: Container[str], pairs: Set[tuple[str, ...]]) -> tuple[list[str], list[tuple[str, int, int]]]:
+    """The text's words, and ``(context, first word, end word)`` of every value in one of the contexts, whose word pairs are ``pairs``.
+
+    Both are empty for a text without any of the pairs.
+    """
+    lower, found = text.lower().split(), []
+    if pairs.isdisjoint(zip(lower, lower[1:])):
+        return [], found
+    words = text.split()
     for i in [i for i, pair in enumerate(zip(lower, lower[1:])) if pair in pairs]:
         context = _before(lower[i : i + 2])
         if context in contexts and i + 2 < len(words):
             end = i + 3
             while end < min(len(words), i + 2 + _VALUE_WORDS) and _goes_on(words[end - 1], words[end]):
                 end += 1
-            yield context, i + 2, end
+            found.append((context, i + 2, end))
         context = _after(lower[i : i + 2])
         if context in contexts and i:
             start = i - 1
             while start > max(0, i - _VALUE_WORDS) and _goes_on(words[start - 1], words[start]):
                 start -= 1
-            yield context, start, i
+            found.append((context, start, i))
+    return words, found
 
 
-def _pairs(contexts: Iterable[str]) -> set[tuple[str, ...]]:
-    return {tuple(c.strip(" ").split(" ")) for c in contexts}
+def _pair(context: str) -> tuple[str, ...]:
+    return tuple(context.strip(" ").split(" "))
 
 
 def _scan(docs: DataFrame, find: Callable[[Iterator[tuple[int, str]]], Iterator[list[tuple]]], schema: pa.Schema) -> DataFrame:
@@ -172,13 +182,13 @@ def values_of_contexts(docs: DataFrame, most: dict[str, int]) -> DataFrame:
 
     A context with more than ``most`` values is left out: too few of them are known.
     """
-    pairs = _pairs(most)
 
     def find(texts: Iterator[tuple[int, str]]) -> Iterator[list[tuple]]:
         held: dict[str, Counter | None] = {}
+        sought, pairs = set(most), set(map(_pair, most))
         for _, text in texts:
-            words = text.split()
-            for context, start, end in values_in(words, most, pairs):
+            words, found = values_in(text, sought, pairs)
+            for context, start, end in found:
                 values = held.setdefault(context, Counter())
                 if values is None:
                     continue
@@ -188,6 +198,9 @@ def values_of_contexts(docs: DataFrame, most: dict[str, int]) -> DataFrame:
                     values[value[a:b]] += 1
                 if len(values) > most[context]:
                     held[context] = None
+                    sought.remove(context)
+                    if sought.isdisjoint((_before(_pair(context)), _after(_pair(context)))):
+                        pairs.remove(_pair(context))
         for context, values in held.items():
             yield [(context, None, 0.0, 0)] if values is None else [(context, v, float(bool(spans_by_form(v))), n) for v, n in values.items()]
 
@@ -200,27 +213,29 @@ def values_of_contexts(docs: DataFrame, most: dict[str, int]) -> DataFrame:
 
 def contexts_of_values(docs: DataFrame, most: dict[str, int]) -> DataFrame:
     """All contexts of each value that occurs at most ``most`` times, and a null one: ``context, value``."""
-    by_first: dict[str, list[list[str]]] = {}
-    for value in most:
-        words = [w.strip(_EDGES) for w in value.split(" ")]
-        by_first.setdefault(words[0], []).append([value, *words])
 
     def find(texts: Iterator[tuple[int, str]]) -> Iterator[list[tuple]]:
+        by_first: dict[str, dict[str, list[str]]] = {}
+        for value in most:
+            words = [w.strip(_EDGES) for w in value.split(" ")]
+            by_first.setdefault(words[0], {})[value] = words
         times: Counter = Counter()
         held: dict[str, set[str | None]] = {}
         for _, text in texts:
             words = text.split()
-            bare = [w.strip(_EDGES) for w in words]
-            for i in [i for i, w in enumerate(bare) if w in by_first]:
-                for value, *parts in by_first[bare[i]]:
+            for i, first in [(i, first) for i, w in enumerate(words) if (first := w.strip(_EDGES)) in by_first]:
+                for value, parts in list(by_first.get(first, {}).items()):
                     end = i + len(parts)
-                    if bare[i:end] != parts:
+                    if [w.strip(_EDGES) for w in words[i:end]] != parts:
                         continue
                     times[value] += 1
                     if times[value] <= most[value]:
                         held.setdefault(value, set()).update((_before(words[max(0, i - 2) : i]), _after(words[end : end + 2])))
-                    else:
+                    else:  # Too frequent already, however often it comes from here on.
                         held.pop(value, None)
+                        del by_first[first][value]
+                        if not by_first[first]:
+                            del by_first[first]
         yield [(None, value, 0.0, n) for value, n in times.items()]
         for value, contexts in held.items():
             yield [(c, value, 0.0, 0) for c in contexts if c]
@@ -254,12 +269,12 @@ def reliable_contexts(edges: DataFrame, rounds: int = 3, min_values: int = 5, mi
 
 def spans_in_contexts(docs: DataFrame, contexts: set[str], ordinary: set[str]) -> DataFrame:
     """Spans of kind ``other``: values in the contexts that no form describes and that are no ordinary words."""
-    pairs = _pairs(contexts)
+    pairs = set(map(_pair, contexts))
 
     def find(texts: Iterator[tuple[int, str]]) -> Iterator[list[tuple]]:
         for doc_id, text in texts:
             # Where both sides find a value, the words before tell better where it starts.
-            found = sorted(values_in(text.split(), contexts, pairs), key=lambda f: (f[0].startswith(" "), f[1]))
+            found = sorted(values_in(text, contexts, pairs)[1], key=lambda f: (f[0].startswith(" "), f[1]))
             if not found:
                 continue
             at, rows = [m.span() for m in _WORD.finditer(text)], []

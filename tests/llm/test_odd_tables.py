@@ -74,6 +74,19 @@ def test_forms_equal_the_plain_patterns():
         assert {s for s in personal_data.spans_by_form(text) if s[2] in ("email", "ip")} == expected, text
 
 
+def test_cards_equal_the_plain_pattern():
+    card = re.compile(r"[0-9]([ -]?[0-9])+")
+    random.seed(4)
+    cards = 0
+    for _ in range(30000):
+        text = "".join(random.choices("10 -.x", [9, 9, 2, 2, 0.5, 0.5], k=random.randrange(10, 40)))
+        digits = {m.span(): re.sub("[ -]", "", m[0]) for m in card.finditer(text)}
+        expected = {(*span, "card") for span, d in digits.items() if 12 <= len(d) <= 19 and personal_data._luhn(d)}
+        assert {s for s in personal_data.spans_by_form(text) if s[2] == "card"} == expected, text
+        cards += len(expected)
+    assert cards > 100
+
+
 def test_long_runs_of_letters_and_digits_take_linear_time():
     began = time.monotonic()
     digits, letters, joined = "7" * 1_000_000, "x" * 1_000_000, "a@b.example;" * 50_000

@@ -194,6 +194,30 @@ def test_contexts_of_seeds_lead_to_identifiers_of_any_form(spark):
     assert all(texts[r.doc_id][r.start : r.end] == r.value for r in found)
 
 
+def test_a_scan_gives_up_what_is_too_frequent_and_keeps_the_rest(spark, monkeypatch):
+    # All people are made up for the test.
+    finders, scan = [], personal_data._scan
+    monkeypatch.setattr(personal_data, "_scan", lambda docs, find, schema: finders.append(find) or scan(docs, find, schema))
+    texts = [f"client number {i} was here" for i in range(9)] + ["Ida client number", "Anna\u2003CLIENT\n Number", "", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    # The same two words are given up before a value and still sought after one.
+    found = personal_data.values_of_contexts(docs, {"client number ": 3, " client number": 5, "was here ": 5}).collect()
+    assert {tuple(r) for r in found} == {(" client number", "Ida", 0.0, 1), (" client number", "Anna", 0.0, 1)}
+    texts = ["we met Anna Example, here today"] * 9 + ["we met Ida here today", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    found = personal_data.contexts_of_values(docs, {"Anna": 2, "Anna Example": 9, "Ida": 1}).collect()
+    assert {tuple(r) for r in found} == {(c, v) for c in ("we met ", " here today", None) for v in ("Anna Example", "Ida")}
+    times = {value: n for context, value, _, n in next(finders[1](enumerate(map(str, texts)))) if context is None}
+    assert times == {"Anna": 3, "Anna Example": 9, "Ida": 1}
+
+
+def test_values_stand_in_contexts_whatever_case_and_space(spark):
+    text = "ΟΔΟΣ\u2003İX\x1f77 end"
+    context = personal_data._before(text.split()[:2])
+    assert personal_data.values_in(text, {context}, {personal_data._pair(context)}) == (text.split(), [(context, 2, 3)])
+    assert personal_data.values_in("nothing of this here", {context}, {personal_data._pair(context)}) == ([], [])
+
+
 def test_language_is_recognised_on_held_out_texts(docs, spark, empty):
     train = spark.createDataFrame([(i, text_of(lang, 40, i), lang) for i in range(60) for lang in ("en", "de")], "doc_id long, text string, lang string")
     model = language_id.train_language_model(train)
